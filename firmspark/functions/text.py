@@ -19,6 +19,8 @@ ASCII_WS = r"[ \t\n\x0B\f\r]"
 WS_JA = r"[ \t\n\x0B\f\r　]"
 # Any Unicode white space (U+3000 included).
 WS_UNICODE = r"\p{IsWhite_Space}"
+# White space as Python's ``str.isspace`` sees it.
+PY_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 # Decimal digits, half- and full-width.
 DIGIT = r"[0-9０-９]"
 
@@ -93,11 +95,13 @@ def prefecture_in(c: str | Column, english: bool = False, english_map: dict | No
     return found
 
 
-def canonical_website(c: str | Column) -> Column:
-    """Trim; add https:// unless it has an http(s) scheme (any case); drop one
-    trailing '/'; lower-case the whole string."""
+def canonical_website(c: str | Column, case_sensitive_scheme: bool = False) -> Column:
+    """Trim; add https:// unless it has an http(s) scheme (any case, or only
+    lower case when ``case_sensitive_scheme``); drop one trailing '/';
+    lower-case the whole string."""
     t = trim_ws(col(c), WS_JA)
-    with_scheme = F.when(t.rlike(r"(?i)^https?://"), t).otherwise(F.concat(F.lit("https://"), t))
+    scheme = r"^https?://" if case_sensitive_scheme else r"(?i)^https?://"
+    with_scheme = F.when(t.rlike(scheme), t).otherwise(F.concat(F.lit("https://"), t))
     return F.lower(F.regexp_replace(with_scheme, "/$", ""))
 
 
@@ -123,7 +127,8 @@ def apex_of(host: Column) -> Column:
 
 
 def strip_tags(c: str | Column) -> Column:
-    return F.regexp_replace(col(c), r"<[^>]*>", "")
+    """Remove every '<...>' tag (shortest match, at least one character)."""
+    return F.regexp_replace(col(c), r"<[^>]+>", "")
 
 
 def strip_controls(c: str | Column) -> Column:

@@ -212,3 +212,23 @@ SELECT site, COUNT(*) AS n_rows, list(website ORDER BY website) AS websites,
        list(status ORDER BY website) AS statuses
 FROM r GROUP BY site HAVING COUNT(*) >= 2
 """
+
+
+def list_requests(company_lists: DataFrame) -> DataFrame:
+    """Lookup requests for every listed company: one by website and one by
+    name for each list row that has them."""
+    by_site = company_lists.where(F.col("website").isNotNull()).select(F.lit("website").alias("by"), F.col("website").alias("value"))
+    by_name = company_lists.where(F.col("name").isNotNull()).select(F.lit("name").alias("by"), F.col("name").alias("value"))
+    return by_site.unionByName(by_name)
+
+
+LOOKUP_COMPANIES_SQL = """
+WITH q AS (
+  SELECT 'website' AS by, website AS value FROM company_lists WHERE website IS NOT NULL
+  UNION ALL
+  SELECT 'name' AS by, name AS value FROM company_lists WHERE name IS NOT NULL
+)
+SELECT q.by, q.value, p.website IS NOT NULL AS found, p.website, p.name, p.status
+FROM q LEFT JOIN profiles p
+  ON (q.by = 'website' AND p.website = q.value) OR (q.by = 'name' AND p.name = q.value)
+"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports
+from ..operators import quality, reports, selection
+from ..session import run_folder
 from ..sources import lists
 from ..sources.tables import read_table
 
@@ -80,3 +81,74 @@ def filter_ingestable(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_company_lists(spark: SparkSession, folder: str) -> DataFrame:
     return lists.dedupe_company_lists(_t(spark, folder, "company_lists"))
+
+
+def export_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw company rows as per-industry CSV folders under a new run
+    folder and return what reading them back gives."""
+    out = run_folder(spark, "export-lists")
+    lists.export_lists(raw_companies(spark, folder), out)
+    return lists.read_exported_lists(spark, out)
+
+
+# Selection ----------------------------------------------------------------
+
+
+def select_work(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.select_work(raw_companies(spark, folder))
+
+
+def skip_completed(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.skip_completed(select_work(spark, folder), _t(spark, folder, "profiles"))
+
+
+def lookup_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Look up every listed company by its website and by its name."""
+    return selection.lookup_companies(_t(spark, folder, "profiles"), selection.list_requests(_t(spark, folder, "company_lists")))
+
+
+def select_poor_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.select_poor_addresses(_t(spark, folder, "profiles"), "poor")
+
+
+def select_poor_text(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.select_poor_text(_t(spark, folder, "profiles"), "boilerplate")
+
+
+def page_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.page_worklist(_t(spark, folder, "profiles"), limit=0, offset=0)
+
+
+def limit_per_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.limit_per_industry(raw_companies(spark, folder), n=50)
+
+
+def website_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.website_key_conflicts(_t(spark, folder, "profiles"))
+
+
+# Quality ------------------------------------------------------------------
+
+
+def normalize_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.normalize_profiles(_t(spark, folder, "profiles"))
+
+
+def validate_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_profiles(_t(spark, folder, "profiles"))
+
+
+def validate_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_addresses(_t(spark, folder, "profiles"), "standard")
+
+
+def tag_prefectures(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.tag_prefectures(_t(spark, folder, "profiles"))
+
+
+def derive_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.derive_domains(_t(spark, folder, "company_lists"))
+
+
+def clear_placeholders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.clear_placeholders(_t(spark, folder, "profiles"))
