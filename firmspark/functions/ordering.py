@@ -1,8 +1,8 @@
-"""Global row numbering without pulling every row into one task."""
+"""Row numbering that never pulls a whole group into one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -39,3 +39,33 @@ def number_rows(df: DataFrame, order: list, name: str = "row_no") -> DataFrame:
         .withColumn(name, F.col("__off") + within + 1)
         .drop("__pid", "__mid", "__off")
     )
+
+
+def number_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """Add a 1-based position inside each group of ``keys`` in ``order``.
+
+    A window partitioned by the keys would send every row of a group to one
+    task, so a company holding a large share of the rows would stall the job.
+    Instead the rows are range-sorted by keys and order, which splits a large
+    group over many partitions, and checkpointed so the order is fixed.  Each
+    (partition, group) piece is counted; a running sum over the pieces of a
+    group (at most one per partition) gives each piece's offset; a row's
+    position is its piece's offset plus its index inside the piece.  Ties in
+    ``order`` are broken arbitrarily but consistently.
+    """
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], *order).checkpoint(eager=True)
+    tagged = sorted_df.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
+    pieces = tagged.groupBy("__pid", *keys).agg(
+        F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n")
+    )
+    w = Window.partitionBy(*keys).orderBy("__pid")
+    renamed = {k: f"__key{i}" for i, k in enumerate(keys)}
+    offsets = (
+        pieces.withColumn("__off", F.sum("__n").over(w) - F.col("__n"))
+        .select(F.col("__pid").alias("__opid"), "__first", "__off", *[F.col(k).alias(v) for k, v in renamed.items()])
+    )
+    cond = [F.col("__pid") == F.col("__opid")] + [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()]
+    joined = tagged.join(offsets, cond, "inner")
+    pos = (F.col("__off") + F.col("__mid") - F.col("__first") + 1).cast("int")
+    return joined.select(*df.columns, pos.alias(name))

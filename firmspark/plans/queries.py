@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import quality, reports, selection
+from ..operators import facts, quality, reports, search, selection
 from ..session import run_folder
 from ..sources import lists
 from ..sources.tables import read_table
@@ -152,3 +152,53 @@ def derive_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 def clear_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     return quality.clear_placeholders(_t(spark, folder, "profiles"))
+
+
+# Search evidence -------------------------------------------------------------
+
+
+def classify_hits(spark: SparkSession, folder: str) -> DataFrame:
+    return search.classify_hits(_t(spark, folder, "search_hits"), "buckets")
+
+
+def keep_own_site_hits(spark: SparkSession, folder: str) -> DataFrame:
+    return search.keep_own_site_hits(_t(spark, folder, "search_hits"))
+
+
+def top_urls_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return search.top_urls_per_category(_t(spark, folder, "search_hits"))
+
+
+def pool_hits(spark: SparkSession, folder: str) -> DataFrame:
+    return search.pool_hits(_t(spark, folder, "search_hits"), "address")
+
+
+def pick_extraction_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return search.pick_extraction_urls(top_urls_per_category(spark, folder))
+
+
+def rank_address_hits(spark: SparkSession, folder: str) -> DataFrame:
+    return search.rank_address_hits(_t(spark, folder, "search_hits"))
+
+
+def rank_site_hits(spark: SparkSession, folder: str) -> DataFrame:
+    return search.rank_site_hits(_t(spark, folder, "search_hits"))
+
+
+# Snippet facts ---------------------------------------------------------------
+
+
+def extract_founded_years(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.extract_founded_years(_t(spark, folder, "search_hits"))
+
+
+def extract_capital(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.extract_capital(_t(spark, folder, "search_hits"))
+
+
+def extract_headcounts(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.extract_headcounts(_t(spark, folder, "search_hits"))
+
+
+def extract_legal_names(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.extract_legal_names(_t(spark, folder, "search_hits"))
