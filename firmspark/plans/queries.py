@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import facts, quality, reports, search, selection
+from ..operators import exchange, facts, quality, reports, search, selection
 from ..session import run_folder
 from ..sources import lists
 from ..sources.tables import read_table
@@ -202,3 +202,42 @@ def extract_headcounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_legal_names(spark: SparkSession, folder: str) -> DataFrame:
     return facts.extract_legal_names(_t(spark, folder, "search_hits"))
+
+
+# Requests and responses ------------------------------------------------------
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.name_variants(_t(spark, folder, "company_lists"))
+
+
+def crawl_targets(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.crawl_targets(_t(spark, folder, "profiles"))
+
+
+def load_hits(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.load_hits(_t(spark, folder, "model_replies"))
+
+
+def load_structured_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.load_structured_profiles(_t(spark, folder, "model_replies"))
+
+
+def load_page_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.load_page_profiles(_t(spark, folder, "model_replies"), _t(spark, folder, "profiles"))
+
+
+def load_detailed_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.load_detailed_facts(_t(spark, folder, "model_replies"))
+
+
+def load_synthesized_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.load_synthesized_profiles(_t(spark, folder, "model_replies"), _t(spark, folder, "profiles"))
+
+
+def load_elements(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.load_elements(_t(spark, folder, "model_replies"))
+
+
+def format_offerings(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.format_offerings(load_detailed_facts(spark, folder))
