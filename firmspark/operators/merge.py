@@ -41,25 +41,33 @@ def upsert_profiles(
     as_of: dt.datetime = DEFAULT_AS_OF,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Merge profile versions by exact ``website``: a matched row takes every
-    column of the latest update except the key and ``created_at`` (NULLs
-    included) and gets ``updated_at`` = ``as_of``; new keys are inserted as
-    they come.  Replaying the same batch gives the same table."""
+    """Merge profile versions by exact ``website``.
+
+    Per key only the update with the highest ``seq`` counts.  A matched row
+    takes every column of that update except the key, ``created_at`` and
+    ``updated_at`` (NULLs included); ``created_at`` is kept, and
+    ``updated_at`` becomes ``as_of`` only when the row's content changed.
+    New keys are inserted as they come.  Replaying the same batch therefore
+    gives the same table.
+    """
     cols = [c for c in target.columns]
     latest = latest_per_key(updates.select(*cols, "seq")).drop("seq")
     t = target.alias("t")
-    u = latest.alias("u")
+    content = [c for c in cols if c not in ("website", "created_at", "updated_at")]
 
     def merged(matched: F.Column) -> list[F.Column]:
+        changed = F.lit(False)
+        for c in content:
+            changed = changed | ~F.col(f"t.{c}").eqNullSafe(F.col(f"u.{c}"))
         out = []
         for c in cols:
             if c == "website":
                 out.append(F.coalesce(F.col("t.website"), F.col("u.website")).alias(c))
             elif c == "created_at":
-                out.append(F.when(matched, F.col("t.created_at")).otherwise(F.coalesce(F.col("t.created_at"), F.col("u.created_at"))).alias(c))
+                out.append(F.when(F.col("t.website").isNotNull(), F.col("t.created_at")).otherwise(F.col("u.created_at")).alias(c))
             elif c == "updated_at":
                 out.append(
-                    F.when(matched, F.lit(as_of))
+                    F.when(matched & changed, F.lit(as_of).cast("timestamp"))
                     .when(F.col("t.website").isNull(), F.col("u.updated_at"))
                     .otherwise(F.col("t.updated_at"))
                     .alias(c)
@@ -75,6 +83,7 @@ def upsert_profiles(
         stored_keys = target.select("website").join(F.broadcast(latest.select("website")), "website", "left_semi")
         inserts = latest.join(F.broadcast(stored_keys), "website", "left_anti").select(*cols)
         return kept.unionByName(inserts)
+    u = latest.alias("u")
     joined = t.join(u, F.col("t.website") == F.col("u.website"), "full_outer")
     return joined.select(*merged(matched))
 
@@ -117,3 +126,70 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         rename(spark, path, previous)
     rename(spark, staging, path)
     return previous
+
+
+# The stored enriched table ----------------------------------------------------
+
+ENRICHED_TEXT = [
+    "name", "name_legal", "industry", "hq_address_raw", "prefecture_name", "overview_text",
+    "services_text", "products_text", "personalization_notes", "employee_count_source_url",
+]
+ENRICHED_COLUMNS = [
+    "website", "name", "name_legal", "industry", "hq_address_raw", "prefecture_name", "overview_text",
+    "services_text", "products_text", "pain_hypotheses", "personalization_notes", "employee_count",
+    "employee_count_source_url", "last_crawled_at", "status", "signals", "created_at", "updated_at",
+]
+
+
+def conform_enriched(profiles: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Profile rows in the stored schema, with defaults for absent values.
+
+    Absent text becomes '', hypotheses an empty list, status 'ok' and
+    signals '{}'; the crawl time is ``as_of`` and ``crawl_date`` its UTC date.
+    Columns outside the schema are dropped.
+    """
+    ts = F.lit(as_of).cast("timestamp")
+    empty = F.array().cast("array<string>")
+    cols = {c: F.coalesce(F.col(c), F.lit("")) for c in ENRICHED_TEXT}
+    cols["website"] = F.col("website")
+    cols["pain_hypotheses"] = F.coalesce(F.col("pain_hypotheses"), empty)
+    cols["employee_count"] = F.col("employee_count").cast("long")
+    cols["last_crawled_at"] = ts
+    cols["status"] = F.when(F.col("status").isNull() | (F.col("status") == ""), F.lit("ok")).otherwise(F.col("status"))
+    cols["signals"] = F.when(F.col("signals").isNull() | (F.col("signals") == ""), F.lit("{}")).otherwise(F.col("signals"))
+    cols["created_at"] = F.coalesce(F.col("created_at"), ts)
+    cols["updated_at"] = F.coalesce(F.col("updated_at"), ts)
+    return profiles.select(*[cols[c].alias(c) for c in ENRICHED_COLUMNS], F.to_date(ts).alias("crawl_date"))
+
+
+def write_enriched(profiles: DataFrame, path: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Conform profiles and store them under ``path`` partitioned by crawl
+    date, sorted within files by industry and status so Parquet statistics
+    let readers skip row groups.  Returns the stored table."""
+    spark = profiles.sparkSession
+    conformed = conform_enriched(profiles, as_of).sortWithinPartitions("crawl_date", "industry", "status")
+    store_table(conformed, path, partition_by=["crawl_date"])
+    return spark.read.parquet(path).select(*ENRICHED_COLUMNS, "crawl_date")
+
+
+WRITE_ENRICHED_SQL = f"""
+SELECT website, {", ".join(f"coalesce({c}, '') AS {c}" for c in ENRICHED_TEXT[:8])},
+  coalesce(pain_hypotheses, []) AS pain_hypotheses,
+  coalesce(personalization_notes, '') AS personalization_notes, employee_count,
+  coalesce(employee_count_source_url, '') AS employee_count_source_url,
+  TIMESTAMP '2026-06-29 00:00:00' AS last_crawled_at,
+  CASE WHEN status IS NULL OR status = '' THEN 'ok' ELSE status END AS status,
+  CASE WHEN signals IS NULL OR signals = '' THEN '{{}}' ELSE signals END AS signals,
+  coalesce(created_at, TIMESTAMP '2026-06-29 00:00:00') AS created_at,
+  coalesce(updated_at, TIMESTAMP '2026-06-29 00:00:00') AS updated_at,
+  DATE '2026-06-29' AS crawl_date
+FROM profiles
+"""
+
+
+def store_and_read(df: DataFrame, label: str) -> DataFrame:
+    """Store a merged table in a new run folder and read it back."""
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    store_table(df, path)
+    return spark.read.parquet(path)

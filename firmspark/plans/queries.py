@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import exchange, facts, quality, reports, search, selection
+from ..operators import complete, exchange, facts, merge, quality, reports, search, selection
 from ..session import run_folder
 from ..sources import lists
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
+from ..streaming import triggers
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -241,3 +242,43 @@ def load_elements(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_offerings(spark: SparkSession, folder: str) -> DataFrame:
     return exchange.format_offerings(load_detailed_facts(spark, folder))
+
+
+# Storing profiles --------------------------------------------------------------
+
+
+def write_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Conform the stored profiles and write them as a new enriched table."""
+    return merge.write_enriched(_t(spark, folder, "profiles"), run_folder(spark, "enriched"))
+
+
+# Completion --------------------------------------------------------------------
+
+
+def infer_prefectures(spark: SparkSession, folder: str) -> DataFrame:
+    return complete.infer_prefectures(_t(spark, folder, "profiles"), _t(spark, folder, "place_words"))
+
+
+# Streams -----------------------------------------------------------------------
+
+
+def decode_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the trigger-message stream and return valid and rejected rows."""
+    out = run_folder(spark, "triggers")
+    valid, dead = triggers.decode_triggers(spark, table_path(folder, "trigger_messages"), out)
+    return triggers.read_decoded(spark, valid, dead)
+
+
+def fan_out_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the trigger stream, fan each trigger out into tasks and return
+    the work table."""
+    out = run_folder(spark, "fan-out")
+    valid, _ = triggers.decode_triggers(spark, table_path(folder, "trigger_messages"), out)
+    work = triggers.fan_out_stream(spark, valid, raw_companies(spark, folder), out)
+    return spark.read.parquet(work).select("message_id", "rank", *triggers.TASK_COLUMNS)
+
+
+def stream_counters(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "counters")
+    snap = triggers.stream_counters(spark, table_path(folder, "task_log"), out)
+    return spark.read.parquet(snap)

@@ -251,6 +251,8 @@ def read_list_files(spark: SparkSession, path: str, industry: str | None = None,
 
 
 EXPORT_COLUMNS = ["name", "prefecture", "website", "inquiry_url", "notes", "industry"]
+# How exported CSV files mark a NULL cell, so that '' and NULL stay apart.
+NULL_MARK = "\\N"
 
 
 def export_lists(raw: DataFrame, path: str | None = None) -> DataFrame:
@@ -258,12 +260,16 @@ def export_lists(raw: DataFrame, path: str | None = None) -> DataFrame:
     given, also written as UTF-8 CSV, one folder per industry."""
     rows = raw.select(*EXPORT_COLUMNS)
     if path is not None:
+        # Spread each industry over several writers so a large industry does
+        # not end up in one task; each writer adds one file to its folder.
+        spread = F.pmod(F.xxhash64("website", "name"), F.lit(16))
         (
-            rows.repartition("industry")
+            rows.repartition("industry", spread)
             .write.mode("overwrite")
             .option("header", True)
             .option("escape", '"')
             .option("quoteAll", True)
+            .option("nullValue", NULL_MARK)
             .option("encoding", "UTF-8")
             .partitionBy("industry")
             .csv(path)
@@ -277,6 +283,8 @@ def read_exported_lists(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", NULL_MARK)
+        .option("emptyValue", "")
         .option("encoding", "UTF-8")
         .schema("name string, prefecture string, website string, inquiry_url string, notes string, industry string")
         .csv(path)

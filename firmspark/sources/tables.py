@@ -29,3 +29,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_schema(spark: SparkSession, folder: str, name: str):
     return spark.read.parquet(table_path(folder, name)).schema
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet at ``path`` as a stream.
+
+    A folder is watched as a whole; a single file is read by watching its
+    folder with a file-name filter, so one table file among others can be a
+    stream source too.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
