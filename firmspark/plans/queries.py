@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import complete, exchange, facts, merge, quality, reports, search, selection
+from ..operators import complete, exchange, facts, merge, pages, quality, reports, search, selection
 from ..session import run_folder
 from ..sources import lists
 from ..sources.tables import read_table, table_path
@@ -282,3 +282,34 @@ def stream_counters(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "counters")
     snap = triggers.stream_counters(spark, table_path(folder, "task_log"), out)
     return spark.read.parquet(snap)
+
+
+# Pages ---------------------------------------------------------------------------
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_text(_t(spark, folder, "web_pages"))
+
+
+def page_sections(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_sections(_t(spark, folder, "web_pages"))
+
+
+def result_links(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.result_links(_t(spark, folder, "web_pages"))
+
+
+def address_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_address_mentions(page_text(spark, folder))
+
+
+def extract_offerings(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.extract_offerings(page_text(spark, folder))
+
+
+def page_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_facts(page_text(spark, folder))
+
+
+def clean_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.clean_addresses(_t(spark, folder, "profiles"))
