@@ -9,8 +9,9 @@ the library; the operators they call take DataFrames and parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import complete, exchange, facts, merge, pages, quality, reports, search, selection
+from ..operators import complete, evidence, exchange, facts, merge, pages, quality, reports, search, selection
 from ..session import run_folder
 from ..sources import lists
 from ..sources.tables import read_table, table_path
@@ -313,3 +314,35 @@ def page_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return pages.clean_addresses(_t(spark, folder, "profiles"))
+
+
+# Evidence --------------------------------------------------------------------------
+
+
+def extract_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses in search snippets (``serp`` profile, company named when
+    the snippet holds its stored name) and in fetched page text (``page``)."""
+    hits = evidence.hit_texts_with_names(_t(spark, folder, "search_hits"), _t(spark, folder, "profiles"))
+    from_hits = evidence.extract_addresses(hits, "serp", "snippet", "company_name").select(
+        "website", F.lit("search_hits").alias("source"), F.col("url"), "address", "prefecture"
+    )
+    texts = pages.page_text(_t(spark, folder, "web_pages"))
+    from_pages = evidence.extract_addresses(texts, "page", "text").select(
+        "website", F.lit("web_pages").alias("source"), F.col("url"), "address", "prefecture"
+    )
+    return from_hits.unionByName(from_pages)
+
+
+def resolve_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    profiles = _t(spark, folder, "profiles")
+    texts = pages.page_text(_t(spark, folder, "web_pages"))
+    cands = evidence.address_candidates(_t(spark, folder, "search_hits"), texts, profiles)
+    return evidence.resolve_addresses(profiles, cands)
+
+
+def fold_search_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return evidence.fold_search_facts(_t(spark, folder, "search_hits"), _t(spark, folder, "web_pages"))
+
+
+def merge_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    return evidence.merge_evidence(fold_search_facts(spark, folder), load_page_profiles(spark, folder))
