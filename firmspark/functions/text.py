@@ -146,3 +146,10 @@ def whole_number(c: str | Column) -> Column:
     as BIGINT, else NULL."""
     t = trim_ws(col(c), WS_UNICODE)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), F.regexp_replace(t, r"^\+", "").try_cast("bigint"))
+
+
+def site_key(c: str | Column) -> Column:
+    """Join key for a company website across tables, which spell it
+    differently: trimmed, lower-cased, without scheme or trailing '/'."""
+    t = F.lower(trim_ws(col(c), WS_JA))
+    return F.regexp_replace(F.regexp_replace(t, r"^[a-z][a-z0-9+.\-]*://", ""), "/+$", "")

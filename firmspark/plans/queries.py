@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import complete, evidence, exchange, facts, merge, pages, quality, reports, search, selection
+from ..operators import complete, evidence, exchange, facts, merge, news, pages, quality, reports, search, selection
 from ..session import run_folder
 from ..sources import lists
 from ..sources.tables import read_table, table_path
@@ -346,3 +346,85 @@ def fold_search_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return evidence.merge_evidence(fold_search_facts(spark, folder), load_page_profiles(spark, folder))
+
+
+# Completion --------------------------------------------------------------------------
+
+AS_OF = merge.DEFAULT_AS_OF
+
+
+def fill_hypotheses(spark: SparkSession, folder: str) -> DataFrame:
+    return complete.fill_hypotheses(_t(spark, folder, "profiles"), _t(spark, folder, "news_items"))
+
+
+def fill_sales_notes(spark: SparkSession, folder: str) -> DataFrame:
+    return complete.fill_sales_notes(_t(spark, folder, "profiles"))
+
+
+def fill_overviews(spark: SparkSession, folder: str) -> DataFrame:
+    return complete.fill_overviews(_t(spark, folder, "profiles"), "expand")
+
+
+def strip_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    return complete.strip_boilerplate(_t(spark, folder, "profiles"))
+
+
+def impute_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Guessed locations for profiles whose address is missing or a placeholder."""
+    poor = _t(spark, folder, "profiles").where(selection.poor_address("poor"))
+    return complete.impute_locations(poor, _t(spark, folder, "place_words"), "prefecture")
+
+
+def synthesized_ok(spark: SparkSession, folder: str) -> DataFrame:
+    """Successfully parsed synthesis answers as profile rows."""
+    return load_synthesized_profiles(spark, folder).where(F.col("status") == "ok").withColumn(
+        "location_source", F.lit(None).cast("string")
+    )
+
+
+def complete_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return complete.complete_addresses(synthesized_ok(spark, folder), load_elements(spark, folder), raw_companies(spark, folder))
+
+
+def failure_records(spark: SparkSession, folder: str) -> DataFrame:
+    profiles = _t(spark, folder, "profiles")
+    failed = complete.latest_failures(_t(spark, folder, "task_log"))
+    names = profiles.select("website", "name", "industry")
+    return complete.failure_records(failed.join(names, "website", "left"), profiles, "minimal")
+
+
+def attach_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return complete.attach_signals(
+        _t(spark, folder, "profiles"), top_urls_per_category(spark, folder), load_elements(spark, folder), AS_OF
+    )
+
+
+# Requests and news ---------------------------------------------------------------------
+
+
+def search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.search_requests(raw_companies(spark, folder), "address")
+
+
+def page_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company, the text and facts of its first fetched own-site page."""
+    texts = pages.page_text(_t(spark, folder, "web_pages")).where((F.col("page_type") != "search") & (F.col("length") > 0))
+    facts_ = pages.page_facts(texts).select("page_id", F.struct("address_mentions", "headcount", "founded_year", "capital").alias("facts"))
+    rows = texts.join(facts_, "page_id").join(
+        _t(spark, folder, "web_pages").select("page_id", "crawl_rank"), "page_id"
+    )
+    best = rows.groupBy("website").agg(F.min_by(F.struct("text", "facts"), F.struct("crawl_rank", "page_id")).alias("b"))
+    return best.select("website", F.col("b.text").alias("page_text"), F.col("b.facts").alias("facts"))
+
+
+def model_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.model_requests(_t(spark, folder, "profiles"), page_evidence(spark, folder))
+
+
+def score_news(spark: SparkSession, folder: str) -> DataFrame:
+    return news.score_news(_t(spark, folder, "news_items"), _t(spark, folder, "profiles"))
+
+
+def assemble_context(spark: SparkSession, folder: str) -> DataFrame:
+    texts = pages.page_text(_t(spark, folder, "web_pages")).where(F.col("page_type") != "search")
+    return news.assemble_context(texts, _t(spark, folder, "news_items"))

@@ -17,6 +17,7 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.legacy.javaCharsets": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -34,7 +35,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def apply_conf(spark: SparkSession) -> None:
     """Pin the runtime settings the jobs depend on."""
     for key, value in BASE_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
 
