@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import complete, evidence, exchange, facts, merge, news, pages, quality, reports, search, selection
-from ..session import run_folder
+from ..session import list_names, run_folder
 from ..sources import lists
 from ..sources.tables import read_table, table_path
 from ..streaming import triggers
+from . import jobs, views
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -428,3 +429,76 @@ def score_news(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_context(spark: SparkSession, folder: str) -> DataFrame:
     texts = pages.page_text(_t(spark, folder, "web_pages")).where(F.col("page_type") != "search")
     return news.assemble_context(texts, _t(spark, folder, "news_items"))
+
+
+# End-to-end jobs -------------------------------------------------------------------------
+
+
+def listed_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Name and industry of each listed website, for filling answers that
+    omit them."""
+    return raw_companies(spark, folder).groupBy("website").agg(F.min("name").alias("name"), F.min("industry").alias("industry"))
+
+
+def finalize_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    replies = _t(spark, folder, "model_replies")
+    synth = exchange.load_synthesized_profiles(replies, listed_identity(spark, folder)).where(F.col("status") == "ok").drop("reply_id", "status")
+    buckets = search.top_urls_per_category(exchange.load_hits(replies))
+    return jobs.finalize_profiles(synth, raw_companies(spark, folder), buckets, exchange.load_elements(replies))
+
+
+def enrich_phased(spark: SparkSession, folder: str) -> DataFrame:
+    res = jobs.enrich_phased(
+        select_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"), raw_companies(spark, folder)
+    )
+    return merge.store_and_read(res.profiles, "profiles-phased")
+
+
+def enrich_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    res = jobs.enrich_with_fallback(
+        select_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"),
+        _t(spark, folder, "search_hits"), _t(spark, folder, "web_pages"),
+    )
+    return merge.store_and_read(res.profiles, "profiles-fallback")
+
+
+def enrich_direct(spark: SparkSession, folder: str) -> DataFrame:
+    res = jobs.enrich_direct(select_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"))
+    return merge.store_and_read(res.profiles, "profiles-direct")
+
+
+def repair_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    out = jobs.repair_addresses(
+        _t(spark, folder, "profiles"), _t(spark, folder, "search_hits"), _t(spark, folder, "web_pages"),
+        _t(spark, folder, "place_words"), "both",
+    )
+    return merge.store_and_read(out, "profiles-address-repair")
+
+
+def repair_text(spark: SparkSession, folder: str) -> DataFrame:
+    return merge.store_and_read(jobs.repair_text(_t(spark, folder, "profiles")), "profiles-text-repair")
+
+
+def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the trigger stream, fan it out into tasks, and enrich the
+    tasks as a stream; returns the profile table after the last batch."""
+    out = run_folder(spark, "stream-enrich")
+    valid, _ = triggers.decode_triggers(spark, table_path(folder, "trigger_messages"), out)
+    raw = raw_companies(spark, folder)
+    work = triggers.fan_out_stream(spark, valid, raw, out)
+    schema = "message_id string, rank int, " + ", ".join(f"{c} string" for c in triggers.TASK_COLUMNS)
+    versions = jobs.stream_enrich(
+        spark, work, table_path(folder, "profiles"), _t(spark, folder, "model_replies"), raw, out, schema
+    )
+    names = [n for n in list_names(spark, versions) if n.startswith("batch=")]
+    if not names:
+        return _t(spark, folder, "profiles").select(*jobs.PROFILE_COLUMNS)
+    last = max(names, key=lambda n: int(n.split("=", 1)[1]))
+    return spark.read.parquet(f"{versions}/{last}")
+
+
+def query_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the raw and enriched tables and the five reports as views,
+    then answer a parameterised question over them."""
+    views.register_views(spark, raw_companies(spark, folder), _t(spark, folder, "profiles"))
+    return spark.sql(views.SAMPLE_QUESTION, args={"min_total": 1, "status": "ok"})
