@@ -216,7 +216,7 @@ FROM r GROUP BY site HAVING COUNT(*) >= 2
 """
 
 
-def read_list_files(spark: SparkSession, path: str, industry: str | None = None, encoding: str = "UTF-8") -> DataFrame:
+def read_list_files(spark: SparkSession, path: str | list[str], industry: str | None = None, encoding: str = "UTF-8") -> DataFrame:
     """Read CSV list files with Japanese or English headers into list rows.
 
     Quoted cells may hold line breaks, commas and quotes.  The industry is the
@@ -238,7 +238,13 @@ def read_list_files(spark: SparkSession, path: str, industry: str | None = None,
     for c in LIST_CELLS:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))
-    file_name = F.reverse(F.split(F.url_decode(F.col("_metadata.file_name")), "/")).getItem(0)
+    # The list name is the file name, or the value of a ``list_file=``
+    # folder the file sits in.
+    parts = F.split(F.col("_metadata.file_path"), "/")
+    parent = F.element_at(parts, -2)
+    file_name = F.url_decode(
+        F.when(parent.startswith("list_file="), F.substring_index(parent, "=", -1)).otherwise(F.col("_metadata.file_name"))
+    )
     return df.select(
         F.lit(industry).cast("string").alias("industry_arg"),
         file_name.alias("list_file"),
@@ -294,3 +300,55 @@ def read_exported_lists(spark: SparkSession, path: str) -> DataFrame:
 
 def as_utc(ts: dt.datetime) -> dt.datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
+
+
+# Encodings list files are saved in; both Japanese code pages are read as
+# windows-31j (the wider of the two).
+UTF8, JAPANESE = "UTF-8", "windows-31j"
+
+
+def detect_list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per CSV file under ``path``: its encoding and header line.
+
+    A file starting with a UTF-8 byte-order mark, or whose bytes are valid
+    UTF-8, is UTF-8; anything else is read as the Japanese code page.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .load(path)
+        .select("path", "content")
+    )
+    text = F.col("content").cast("string")
+    bom = F.substring("content", 1, 3) == F.unhex(F.lit("EFBBBF"))
+    enc = F.when(bom | F.is_valid_utf8(text), F.lit(UTF8)).otherwise(F.lit(JAPANESE))
+    decoded = F.when(enc == UTF8, text).otherwise(F.decode("content", JAPANESE))
+    header = F.regexp_replace(F.substring_index(decoded, "\n", 1), "^\ufeff|\r$", "")
+    return files.select("path", enc.alias("encoding"), header.alias("header"))
+
+
+def read_mixed_encodings(spark: SparkSession, path: str) -> DataFrame:
+    """Read list files saved as UTF-8 (with or without BOM), Shift-JIS or
+    CP932 into one table of decoded list rows.
+
+    Files are grouped by encoding and header layout (only the file list, one
+    small row per file, reaches the driver), and each group is one parallel
+    CSV read; a file whose header lacks a name or URL column is rejected.
+    """
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    groups: dict[tuple[str, str], list[str]] = {}
+    for r in detect_list_files(spark, path).collect():
+        groups.setdefault((r["encoding"], r["header"]), []).append(r["path"])
+    out = None
+    for (enc, header), paths in sorted(groups.items()):
+        names = [c.strip().strip('"').lstrip("\ufeff") for c in header.split(",")]
+        cols = [HEADER_MAP.get(c, c) for c in names]
+        if "name" not in cols or "website" not in cols:
+            continue
+        part = read_list_files(spark, paths, encoding=enc).withColumn("encoding", F.lit(enc))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        schema = "industry string, list_file string, " + ", ".join(f"{c} string" for c in LIST_CELLS) + ", encoding string"
+        return spark.createDataFrame([], schema)
+    return out
