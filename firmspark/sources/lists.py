@@ -275,6 +275,8 @@ def export_lists(raw: DataFrame, path: str | None = None) -> DataFrame:
             .option("header", True)
             .option("escape", '"')
             .option("quoteAll", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", NULL_MARK)
             .option("encoding", "UTF-8")
             .partitionBy("industry")

@@ -86,6 +86,7 @@ def test_export_round_trip_keeps_awkward_cells(spark):
     rows = [
         ("https://a.jp", 'A, "quoted"', "IT", "東京都", "", "line1\nline2", T0, T0, T0.date()),
         ("https://b.jp", "B", "製造業界", "", "https://b.jp/form", "", T0, T0, T0.date()),
+        (" https://c.jp ", "\u3000C 株式会社 ", "製造業界", "東京都", "", "  padded  ", T0, T0, T0.date()),
     ]
     raw = spark.createDataFrame(
         rows,
