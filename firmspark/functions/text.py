@@ -66,9 +66,16 @@ def ascii_digits(c: str | Column) -> Column:
     return F.translate(col(c), FULLWIDTH_DIGITS, ASCII_DIGITS)
 
 
+# Word lists longer than this are tested with one array expression instead of
+# a chain of comparisons, which keeps generated code small.
+_SHORT_LIST = 8
+
+
 def contains_any(c: str | Column, words: Sequence[str]) -> Column:
     """True when the text holds any of the words; NULL text holds nothing."""
     text = nz(c)
+    if len(words) > _SHORT_LIST:
+        return text.rlike("|".join(f"\\Q{w}\\E" for w in words))
     out = F.lit(False)
     for w in words:
         out = out | text.contains(w)
@@ -79,6 +86,10 @@ def first_contained(c: str | Column, words: Sequence[str], values: Sequence[str]
     """The first word, in list order, contained in the text (or its value)."""
     text = nz(c)
     values = list(values) if values is not None else list(words)
+    if len(words) > _SHORT_LIST:
+        pairs = F.array(*[F.struct(F.lit(w).alias("w"), F.lit(v).alias("v")) for w, v in zip(words, values)])
+        hit = F.try_element_at(F.filter(pairs, lambda x: text.contains(x["w"])), F.lit(1))
+        return hit["v"]
     out = F.lit(None).cast("string")
     for w, v in reversed(list(zip(words, values))):
         out = F.when(text.contains(w), F.lit(v)).otherwise(out)

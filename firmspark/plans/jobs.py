@@ -274,25 +274,41 @@ def repair_addresses(
     """Select profiles with poor addresses, resolve an evidence address for
     them (``evidence``), impute a marked coarse location (``impute``), or
     evidence first and imputation for the rest (``both``); patch the table.
-    Returns the whole table with ``patched`` and ``location_source``."""
+    Returns the whole table with ``patched`` and ``location_source``.
+
+    Evidence is gathered only for the selected companies: hits and pages are
+    semi-joined to them before any text is mined or HTML parsed.
+    """
+    if strategy not in ("evidence", "impute", "both"):
+        raise ValueError(f"unknown repair strategy {strategy!r}")
     poor = profiles.where(selection.poor_address("poor_or_no_prefecture"))
-    patches = None
+    keys = poor.select(site_key("website").alias("__k"))
+    found = None
     if strategy in ("evidence", "both"):
-        texts = pages.page_text(site_pages)
-        cands = evidence.address_candidates(hits, texts, profiles)
+        own_hits = _keyed(hits).join(keys, "__k", "left_semi").drop("__k")
+        own_pages = _keyed(site_pages).join(keys, "__k", "left_semi").drop("__k")
+        cands = evidence.address_candidates(own_hits, pages.page_text(own_pages), poor)
         found = evidence.resolve_addresses(poor, cands).where(F.col("status") == "found").select(
-            "website", F.col("address").alias("hq_address_raw"), F.col("prefecture").alias("prefecture_name"),
-            F.lit("evidence").alias("location_source"),
+            "website", F.col("address").alias("e_addr"), F.col("prefecture").alias("e_pref")
         )
-        patches = found
-    if strategy in ("impute", "both"):
-        rest = poor if patches is None else poor.join(patches.select("website"), "website", "left_anti")
-        guessed = complete.impute_locations(rest, place_words, "prefecture").select(
-            "website", "hq_address_raw", "prefecture_name", "location_source"
+    if strategy == "evidence":
+        patches = found.select(
+            "website", F.col("e_addr").alias("hq_address_raw"), F.col("e_pref").alias("prefecture_name"),
+            F.lit("evidence").alias("location_source"),
         )
-        patches = guessed if patches is None else patches.unionByName(guessed)
-    if patches is None:
-        raise ValueError(f"unknown repair strategy {strategy!r}")
+    else:
+        guessed = complete.impute_locations(poor, place_words, "prefecture")
+        if found is not None:
+            guessed = guessed.join(found, "website", "left")
+            use = F.col("e_addr").isNotNull()
+            patches = guessed.select(
+                "website",
+                F.when(use, F.col("e_addr")).otherwise(F.col("hq_address_raw")).alias("hq_address_raw"),
+                F.when(use, F.col("e_pref")).otherwise(F.col("prefecture_name")).alias("prefecture_name"),
+                F.when(use, F.lit("evidence")).otherwise(F.col("location_source")).alias("location_source"),
+            )
+        else:
+            patches = guessed.select("website", "hq_address_raw", "prefecture_name", "location_source")
     src = patches.select(F.col("website").alias("__w"), F.col("location_source").alias("__src"))
     out = merge.patch_profiles(profiles, patches.withColumn("overview_text", F.lit(None).cast("string")), with_overview=False)
     out = out.join(src.dropDuplicates(["__w"]), out["website"] == src["__w"], "left")

@@ -22,9 +22,33 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Inputs larger than this are spread over all cores when they arrive in
+# fewer partitions than the cluster can run at once.
+SPREAD_BYTES = 1 << 20
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table; columns not used downstream are pruned by Catalyst."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one stored table; columns not used downstream are pruned by Catalyst.
+
+    A large table stored as a few big files can arrive in fewer partitions
+    than there are cores, which would run its per-row work (regular
+    expressions, HTML parsing) in a handful of tasks.  Such an input is
+    spread round-robin over the default parallelism.  On a cluster reading
+    many files the input already has more partitions and is left as it is.
+    """
+    path = table_path(folder, name)
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and _size(spark, path) > SPREAD_BYTES:
+        df = df.repartition(cores)
+    return df
+
+
+def _size(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 
 def read_schema(spark: SparkSession, folder: str, name: str):
