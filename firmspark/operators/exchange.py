@@ -576,3 +576,56 @@ def model_requests(companies: DataFrame, evidence: DataFrame, min_chars: int = 1
         PROFILE_PROMPT, nz("name"), nz("industry"), F.coalesce(F.to_json("__facts"), F.lit("{}")), text.substr(1, max_chars)
     )
     return j.where(F.length(text) >= min_chars).select("website", "name", F.length(text).alias("text_chars"), prompt.alias("prompt"))
+
+
+def _lines_sql(j: str, path: str) -> str:
+    arr = (
+        f"list_filter(list_transform(CAST(json_extract({j}, '{path}') AS JSON[]), "
+        f"lambda e: CASE WHEN json_type(e) = 'VARCHAR' THEN json_extract_string(e, '$') END), lambda x: x IS NOT NULL)"
+    )
+    return (
+        f"(CASE WHEN json_type({j}, '{path}') = 'VARCHAR' THEN json_extract_string({j}, '{path}') "
+        f"WHEN json_type({j}, '{path}') = 'ARRAY' THEN array_to_string({arr}, chr(10)) END)"
+    )
+
+
+def _ident_sql(j: str, key: str, fallback: str) -> str:
+    v = _py_strip_sql(f"json_extract_string({j}, '$.{key}')")
+    return f"(CASE WHEN coalesce({v}, '') = '' THEN {fallback} ELSE {v} END)"
+
+
+LOAD_SYNTHESIZED_PROFILES_SQL = f"""
+WITH r AS (
+  SELECT m.reply_id, m.website, m.http_status, p.name AS pname, p.industry AS pind,
+    CASE WHEN json_valid(m.body) THEN json_extract_string(m.body, '$.choices[0].message.content') END AS c
+  FROM model_replies m LEFT JOIN profiles p ON p.website = m.website
+  WHERE m.kind = 'synthesis'
+), k AS (
+  SELECT *, coalesce(http_status = 200 AND CASE WHEN json_valid(c) THEN json_type(c) = 'OBJECT' END, false) AS ok FROM r
+)
+SELECT reply_id, website, CASE WHEN ok THEN 'ok' ELSE 'parse_error' END AS status,
+  CASE WHEN ok THEN {_ident_sql('c', 'name', 'pname')} END AS name,
+  CASE WHEN ok THEN {_ident_sql('c', 'industry', 'pind')} END AS industry,
+  {", ".join(f"CASE WHEN ok THEN {_py_strip_sql(f'json_extract_string(c, {chr(39)}$.{f}{chr(39)})')} END AS {f}" for f in SYNTH_TEXT_FIELDS)},
+  CASE WHEN ok THEN {_py_strip_sql(_lines_sql('c', '$.services_text'))} END AS services_text,
+  CASE WHEN ok THEN {_py_strip_sql(_lines_sql('c', '$.products_text'))} END AS products_text,
+  CASE WHEN ok AND json_type(c, '$.pain_hypotheses') = 'ARRAY' THEN list_filter(
+      list_transform(CAST(json_extract(c, '$.pain_hypotheses') AS JSON[]),
+        lambda e: CASE WHEN json_type(e) = 'VARCHAR' THEN json_extract_string(e, '$') END),
+      lambda h: h IS NOT NULL AND {_py_strip_sql('h')} <> '') END AS pain_hypotheses,
+  CASE WHEN ok AND json_type(c, '$.employee_count') = 'BIGINT' THEN CAST(json_extract(c, '$.employee_count') AS BIGINT)
+       WHEN ok AND json_type(c, '$.employee_count') = 'UBIGINT' THEN TRY_CAST(json_extract_string(c, '$.employee_count') AS BIGINT)
+       END AS employee_count
+FROM k
+"""
+
+
+def _bullets_sql(col: str) -> str:
+    items = f"list_filter(list_transform(coalesce({col}, []), lambda e: {_py_strip_sql('e')}), lambda e: e <> '')[1:7]"
+    return f"array_to_string(list_transform({items}, lambda e: CASE WHEN starts_with(e, '・') THEN e ELSE '・' || e END), chr(10))"
+
+
+FORMAT_OFFERINGS_SQL = f"""
+WITH d AS ({LOAD_DETAILED_FACTS_SQL})
+SELECT reply_id, coalesce({_bullets_sql('services')}, '') AS services_text, coalesce({_bullets_sql('products')}, '') AS products_text FROM d
+"""

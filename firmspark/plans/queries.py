@@ -71,7 +71,11 @@ def address_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_company_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_companies(spark, folder)
+    """Append the usable list rows to a raw table partitioned by load date
+    (a rerun adds nothing for dates already committed) and return it."""
+    path = run_folder(spark, "raw")
+    lists.append_raw(raw_companies(spark, folder), path)
+    return spark.read.parquet(path).select(*lists.RAW_COLUMNS)
 
 
 def repair_list_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,7 @@ def append_raw(raw: DataFrame, path: str) -> list[str]:
     """Append raw rows to the table at ``path``, partitioned by load date.
 
     Each load date is written whole: a date already committed (its folder holds
-    a ``_SUCCESS`` marker) is skipped, and a date left half-written by a stopped
+    a ``_COMMITTED`` marker) is skipped, and a date left half-written by a stopped
     run is rewritten in place with dynamic partition overwrite.  A rerun after a
     stop therefore neither doubles nor loses rows.  Returns the dates written.
     """
@@ -88,7 +88,8 @@ def append_raw(raw: DataFrame, path: str) -> list[str]:
     (
         raw.where(F.col("load_date").isin(todo))
         .select(*RAW_COLUMNS)
-        .repartition("load_date")
+        # Several writers per date, so one large load day is not one task.
+        .repartition("load_date", F.pmod(F.xxhash64("website", "name", "notes"), F.lit(16)))
         .write.mode("overwrite")
         .partitionBy("load_date")
         .parquet(path)

@@ -15,6 +15,8 @@ CASES = [
     ("load_structured_profiles", exchange.LOAD_STRUCTURED_PROFILES_SQL),
     ("load_page_profiles", exchange.LOAD_PAGE_PROFILES_SQL),
     ("load_detailed_facts", exchange.LOAD_DETAILED_FACTS_SQL),
+    ("load_synthesized_profiles", exchange.LOAD_SYNTHESIZED_PROFILES_SQL),
+    ("format_offerings", exchange.FORMAT_OFFERINGS_SQL),
 ]
 
 

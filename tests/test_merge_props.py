@@ -98,3 +98,15 @@ def test_export_round_trip_keeps_awkward_cells(spark):
     back = sorted(tuple(r) for r in lists.read_exported_lists(spark, path).collect())
     want = sorted(tuple(r) for r in raw.select(*lists.EXPORT_COLUMNS).collect())
     assert back == want
+
+
+def test_raw_append_is_not_doubled_by_a_rerun(spark):
+    from conftest import sf_dir
+    from firmspark.sources.tables import read_table
+
+    raw = lists.load_company_lists(read_table(spark, sf_dir("odd"), "company_lists"))
+    path = run_folder(spark, "test-raw")
+    first = lists.append_raw(raw, path)
+    again = lists.append_raw(raw, path)
+    assert first and again == []
+    assert spark.read.parquet(path).count() == raw.count()
