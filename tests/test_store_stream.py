@@ -14,6 +14,7 @@ CASES = [
     ("infer_prefectures", complete.INFER_PREFECTURES_SQL),
     ("fan_out_triggers", triggers.FAN_OUT_TRIGGERS_SQL),
     ("stream_counters", triggers.STREAM_COUNTERS_SQL),
+    ("decode_triggers", triggers.DECODE_TRIGGERS_SQL),
 ]
 
 
@@ -64,3 +65,21 @@ def test_decode_stream_one_row_per_message(spark):
     df = queries.decode_triggers(spark, sf_dir("odd"))
     ids = [r["message_id"] for r in df.collect()]
     assert len(ids) == len(set(ids)) > 0
+
+
+def test_trigger_stream_restart_adds_nothing(spark):
+    from firmspark.plans.queries import raw_companies
+    from firmspark.session import run_folder
+    from firmspark.sources.tables import table_path
+
+    d = sf_dir("sf0.01")
+    out = run_folder(spark, "test-restart")
+    src = table_path(d, "trigger_messages")
+    valid, dead = triggers.decode_triggers(spark, src, out)
+    first = sorted(triggers.read_decoded(spark, valid, dead).collect())
+    triggers.decode_triggers(spark, src, out)
+    assert sorted(triggers.read_decoded(spark, valid, dead).collect()) == first
+    work = triggers.fan_out_stream(spark, valid, raw_companies(spark, d), out)
+    n = spark.read.parquet(work).count()
+    triggers.fan_out_stream(spark, valid, raw_companies(spark, d), out)
+    assert spark.read.parquet(work).count() == n > 0
