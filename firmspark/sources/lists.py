@@ -355,3 +355,11 @@ def read_mixed_encodings(spark: SparkSession, path: str) -> DataFrame:
         schema = "industry string, list_file string, " + ", ".join(f"{c} string" for c in LIST_CELLS) + ", encoding string"
         return spark.createDataFrame([], schema)
     return out
+
+
+EXPORT_LISTS_SQL = """
+SELECT coalesce(name, '') AS name, coalesce(prefecture, '') AS prefecture, website,
+       coalesce(inquiry_url, '') AS inquiry_url, coalesce(notes, '') AS notes,
+       replace(list_file, '.csv', '') AS industry
+FROM company_lists WHERE website IS NOT NULL AND contains(website, 'http')
+"""

@@ -149,3 +149,21 @@ def test_ranking_with_one_huge_company_matches_a_window(spark):
     got = number_within(df, ["website"], order, "rank")
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("website").orderBy(*order)))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_address_repair_never_lowers_good_count(spark):
+    from conftest import sf_dir
+    from firmspark.operators import reports
+    from firmspark.plans import queries
+
+    d = sf_dir("sf0.01")
+    before = {r["class"]: r["count"] for r in queries.address_scorecard(spark, d).collect()}
+    repaired = queries.repair_addresses(spark, d)
+    after = {r["class"]: r["count"] for r in reports.address_scorecard(repaired).collect()}
+    assert after["good"] >= before["good"]
+    assert after["missing"] <= before["missing"]
+    assert sum(after.values()) == sum(before.values())
+    # No imputed location is ever counted as a good address.
+    imputed = repaired.where("patched AND location_source IN ('name', 'industry')")
+    classes = {r["c"] for r in imputed.select(reports.address_class().alias("c")).distinct().collect()}
+    assert imputed.count() > 0 and "good" not in classes
