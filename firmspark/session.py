@@ -33,7 +33,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def apply_conf(spark: SparkSession) -> None:
-    """Pin the runtime settings the jobs depend on."""
+    """Pin the runtime settings the jobs depend on (UTC dates above all), also
+    on a session built elsewhere."""
     for key, value in BASE_CONF.items():
         if key.startswith("spark.ui."):
             continue

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import apply_conf
+
 # Tables the jobs read.  Each lives in ``<folder>/<name>.parquet``.
 TABLES = (
     "company_lists",
@@ -36,6 +38,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     spread round-robin over the default parallelism.  On a cluster reading
     many files the input already has more partitions and is left as it is.
     """
+    apply_conf(spark)
     path = table_path(folder, name)
     df = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
