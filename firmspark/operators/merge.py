@@ -3,10 +3,11 @@
 Parquet tables cannot be updated in place, so a merge returns the new table
 as a DataFrame and :func:`store_table` swaps it in atomically.  Updates are
 reduced to one row per key with a map-side ``max_by`` aggregate, so a key
-with very many updates never lands on a single task.  When the reduced batch
-is provably small (counted against ``broadcast_rows``) it is broadcast and
-the stored table is not shuffled at all; otherwise both sides are shuffled on
-``website``.
+with very many updates never lands on a single task.  The reduced batch is
+checkpointed to the shared checkpoint folder, so it is computed once and
+survives executor loss; it is then counted, and only when it is provably
+small (against ``broadcast_rows``) is it broadcast, leaving the stored table
+unshuffled.  Otherwise both sides are shuffled on ``website``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import path_exists, rename, run_folder
+from ..session import checkpoint_root, path_exists, rename, run_folder
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 29, tzinfo=dt.timezone.utc)
 
@@ -35,6 +36,12 @@ def _small(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Compute a batch once and cut its lineage in the checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def upsert_profiles(
     target: DataFrame,
     updates: DataFrame,
@@ -51,7 +58,7 @@ def upsert_profiles(
     gives the same table.
     """
     cols = [c for c in target.columns]
-    latest = latest_per_key(updates.select(*cols, "seq")).drop("seq")
+    latest = _materialise(latest_per_key(updates.select(*cols, "seq")).drop("seq"))
     t = target.alias("t")
     content = [c for c in cols if c not in ("website", "created_at", "updated_at")]
 
@@ -100,6 +107,7 @@ def patch_profiles(
     fields = ["hq_address_raw", "prefecture_name"] + (["overview_text"] if with_overview else [])
     one = patches.groupBy(on).agg(F.first(F.struct(*fields), ignorenulls=False).alias("__p"))
     one = one.select(F.col(on).alias("__key"), F.lit(True).alias("__hit"), *[F.col("__p")[c].alias(f"__{c}") for c in fields])
+    one = _materialise(one)
     if _small(one, broadcast_rows):
         one = F.broadcast(one)
     joined = target.join(one, target[on] == F.col("__key"), "left")
