@@ -36,20 +36,33 @@ def name_substrings(name: Column, max_len: Column | int) -> Column:
     return F.array_distinct(F.flatten(per_start))
 
 
-def infer_prefectures(profiles: DataFrame, place_words: DataFrame) -> DataFrame:
+# A gazetteer up to this many words is matched inside each row's expression
+# (no shuffle); a larger one goes through an equi-join on name substrings.
+GAZETTEER_INLINE_WORDS = 5_000
+
+
+def infer_prefectures(profiles: DataFrame, place_words: DataFrame, inline_words: int = GAZETTEER_INLINE_WORDS) -> DataFrame:
     """Guess each company's prefecture from a place word in its name.
 
     Candidate words are those occurring in the name; the longest wins, then
     the first by word order, so a longer word shadows a shorter word inside
-    it.  The match is an equi-join of the name's substrings (up to the
-    longest gazetteer word) against the gazetteer, so neither side is
-    broadcast on trust and no pair of rows is compared by brute force.
+    it.  A gazetteer whose size is checked to be at most ``inline_words`` is
+    ordered (longest first) and tested inside one expression per row, with no
+    shuffle.  A larger one is matched by an equi-join of the names'
+    substrings (up to the longest word) against it, so no pair of rows is
+    compared by brute force.
     """
+    named = profiles.where(F.col("name").isNotNull()).select("website", "name")
+    if place_words.limit(inline_words + 1).count() <= inline_words:
+        rows = place_words.select("word", "prefecture").collect()
+        ordered = sorted(rows, key=lambda r: (-len(r["word"]), r["word"]))
+        entries = F.array(*[F.struct(F.lit(r["word"]).alias("word"), F.lit(r["prefecture"]).alias("prefecture")) for r in ordered])
+        if not ordered:
+            entries = F.array().cast("array<struct<word:string,prefecture:string>>")
+        hit = F.try_element_at(F.filter(entries, lambda e: F.col("name").contains(e["word"])), F.lit(1))
+        return named.select("website", "name", hit["word"].alias("word"), hit["prefecture"].alias("prefecture"))
     words = place_words.select("word", "prefecture", F.length("word").alias("wlen"))
     longest = words.agg(F.max("wlen").alias("m")).first()["m"] or 0
-    named = profiles.where(F.col("name").isNotNull()).select("website", "name")
-    if longest == 0:
-        return named.select("website", "name", F.lit(None).cast("string").alias("word"), F.lit(None).cast("string").alias("prefecture"))
     subs = named.withColumn("__row", F.monotonically_increasing_id()).select(
         "__row", "website", "name", F.explode_outer(name_substrings(F.col("name"), longest)).alias("sub")
     )

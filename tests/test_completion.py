@@ -167,3 +167,14 @@ def test_address_repair_never_lowers_good_count(spark):
     imputed = repaired.where("patched AND location_source IN ('name', 'industry')")
     classes = {r["c"] for r in imputed.select(reports.address_class().alias("c")).distinct().collect()}
     assert imputed.count() > 0 and "good" not in classes
+
+
+def test_gazetteer_inline_and_join_paths_agree(spark):
+    from conftest import sf_dir
+    from firmspark.sources.tables import read_table
+
+    d = sf_dir("odd")
+    profiles, words = read_table(spark, d, "profiles"), read_table(spark, d, "place_words")
+    inline = complete.infer_prefectures(profiles, words)
+    joined = complete.infer_prefectures(profiles, words, inline_words=0)
+    assert sorted(inline.collect()) == sorted(joined.collect())
