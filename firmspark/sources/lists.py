@@ -88,8 +88,9 @@ def append_raw(raw: DataFrame, path: str) -> list[str]:
     (
         raw.where(F.col("load_date").isin(todo))
         .select(*RAW_COLUMNS)
-        # Several writers per date, so one large load day is not one task.
-        .repartition("load_date", F.pmod(F.xxhash64("website", "name", "notes"), F.lit(16)))
+        # Range-partitioned by date and website: a large load day is split
+        # over several writers and small days share one, so files stay few.
+        .repartitionByRange("load_date", "website")
         .write.mode("overwrite")
         .partitionBy("load_date")
         .parquet(path)
@@ -267,11 +268,10 @@ def export_lists(raw: DataFrame, path: str | None = None) -> DataFrame:
     given, also written as UTF-8 CSV, one folder per industry."""
     rows = raw.select(*EXPORT_COLUMNS)
     if path is not None:
-        # Spread each industry over several writers so a large industry does
-        # not end up in one task; each writer adds one file to its folder.
-        spread = F.pmod(F.xxhash64("website", "name"), F.lit(16))
+        # Range-partitioned by industry and website: a large industry is
+        # split over several writers and small ones share one.
         (
-            rows.repartition("industry", spread)
+            rows.repartitionByRange("industry", "website")
             .write.mode("overwrite")
             .option("header", True)
             .option("escape", '"')
