@@ -21,6 +21,9 @@ BLOCK_TAGS = {
 }
 VOID_TAGS = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 CONTENT_ROOTS = ("main", "article", "body")
+# Content containers tried in order by the ``selectors`` profile: a tag name,
+# a class (.name) or an id (#name).
+SELECTOR_ROOTS = ("main", ".main-content", ".content", ".main", "#main", "#content", ".container", ".wrapper", "body")
 _WS = re.compile(r"\s+")
 
 
@@ -37,6 +40,8 @@ class _Page(HTMLParser):
         self.root_lines: dict[str, list[str]] = {r: [] for r in CONTENT_ROOTS}
         self.seen_root: dict[str, bool] = {r: False for r in CONTENT_ROOTS}
         self.all_text: list[str] = []
+        self.selector_text: dict[str, list[str]] = {r: [] for r in SELECTOR_ROOTS}
+        self.selector_done: dict[str, bool] = {r: False for r in SELECTOR_ROOTS}
         self.sections: list[tuple[int, int, str]] = []  # (keyword index, text-node number, element text)
         self.pending: list[list] = []  # per open element: (keyword index, text-node number) found in it
         self.seq = 0
@@ -51,7 +56,16 @@ class _Page(HTMLParser):
             return
         classes = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
         chrome = tag in CHROME_TAGS or any(c in classes for c in self.extra)
-        self.stack.append([tag, chrome, []])
+        cls = set((dict(attrs).get("class") or "").split())
+        ident = dict(attrs).get("id") or ""
+        marks = [
+            r for r in SELECTOR_ROOTS
+            if not self.selector_done[r]
+            and ((r[0] == "." and r[1:] in cls) or (r[0] == "#" and r[1:] == ident) or r == tag)
+        ]
+        for r in marks:
+            self.selector_done[r] = True
+        self.stack.append([tag, chrome, [], marks])
         self.pending.append([])
         if tag in self.seen_root:
             self.seen_root[tag] = True
@@ -71,7 +85,7 @@ class _Page(HTMLParser):
             self._newline()
 
     def _close(self):
-        tag, _, parts = self.stack.pop()
+        tag, _, parts, _ = self.stack.pop()
         found = self.pending.pop()
         text = "".join(parts)
         for k, seq in found:
@@ -103,6 +117,9 @@ class _Page(HTMLParser):
         if self._chrome():
             return
         self.all_text.append(data)
+        for e in self.stack:
+            for r in e[3]:
+                self.selector_text[r].append(data)
         for r in CONTENT_ROOTS:
             if any(e[0] == r for e in self.stack):
                 self.roots[r].append(data)
@@ -142,6 +159,10 @@ def parse_page(
     root = next((r for r in CONTENT_ROOTS if p.seen_root[r] and p.roots[r]), None)
     parts = p.roots[root] if root else p.all_text
     line_parts = p.root_lines[root] if root else p.all_text
+    if profile == "selectors":
+        chosen = next((r for r in SELECTOR_ROOTS if p.selector_text[r]), None)
+        if chosen is not None:
+            parts = p.selector_text[chosen]
     text = _WS.sub(" ", " ".join(parts)).strip()
     lines = "\n".join(_WS.sub(" ", ln).strip() for ln in "".join(line_parts).split("\n"))
     lines = re.sub(r"\n+", "\n", lines).strip("\n")

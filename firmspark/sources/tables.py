@@ -41,10 +41,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     apply_conf(spark)
     path = table_path(folder, name)
     df = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and _size(spark, path) > SPREAD_BYTES:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        few = df.rdd.getNumPartitions() < cores and _size(spark, path) > SPREAD_BYTES
+    except Exception:
+        # Sessions without direct access to partitions read the table as is.
+        return df
+    return df.repartition(cores) if few else df
 
 
 def _size(spark: SparkSession, path: str) -> int:

@@ -31,3 +31,36 @@ CASES = [
 def test_matches_sql(spark, folder, name, sql):
     d = sf_dir(folder)
     assert_same(getattr(queries, name)(spark, d), duck(d), sql)
+
+
+def test_domain_examples(spark):
+    from pyspark.sql import functions as F
+
+    from firmspark.functions.text import apex_of, host_of
+
+    rows = [("https://www.a-1.co.jp:8443/x",), ("  HTTP://Shop.Example.COM/  ",), ("example",), ("",), ("www.b.ne.jp?q=1",)]
+    df = spark.createDataFrame(rows, "website string").select(host_of("website").alias("h"))
+    got = [(r["h"], r["a"]) for r in df.select("h", apex_of(F.col("h")).alias("a")).collect()]
+    assert got == [
+        ("www.a-1.co.jp", "a-1.co.jp"), ("shop.example.com", "example.com"), ("example", "example"), ("", ""),
+        ("www.b.ne.jp", "b.ne.jp"),
+    ]
+
+
+def test_validation_rules_in_order(spark):
+    # Made-up profile rows, each breaking particular rules.
+    good_ov = "概" * 320
+    rows = [
+        ("https://a.jp", "A社", "IT", 10, good_ov, None, "", ["x", "y", "z"], None),
+        ("ftp://a.jp", "A&B", " ", -1, "短い", "s" * 1001, None, ["x", " "], "n" * 501),
+        ("https://localhost", None, "IT", None, None, None, None, ["a", "b", "c", "d", "e", "f"], ""),
+    ]
+    schema = (
+        "website string, name string, industry string, employee_count long, overview_text string, "
+        "services_text string, products_text string, pain_hypotheses array<string>, personalization_notes string"
+    )
+    got = [r["errors"] for r in quality.validate_profiles(spark.createDataFrame(rows, schema)).collect()]
+    assert got[0] == []
+    assert got[1] == ["website", "name", "industry", "employee_count", "overview_text", "services_text",
+                      "pain_hypotheses", "personalization_notes"]
+    assert got[2] == ["website", "name", "overview_text", "pain_hypotheses"]
