@@ -507,10 +507,12 @@ FROM k
 # Search strings ----------------------------------------------------------------
 
 # Search-string template sets, in query order.  {name} is the company name,
-# {host} the website host, {pref} the listed prefecture (or 'unknown'),
-# {industry} the industry.  Templates marked site: need a host, except in
-# ``discover``, which always has one query.
-SEARCH_TEMPLATES: dict[str, list[str]] = {
+# {host} the website host, {website} the website as listed, {pref} the listed
+# prefecture (or 'unknown'), {industry} the industry, {kw} an industry
+# keyword.  An entry is a template, or a pair (template when the company has
+# a website, template otherwise or None).  Templates with site: are dropped
+# for companies without a website, except in ``discover``.
+SEARCH_TEMPLATES: dict[str, list] = {
     "discover": [
         "site:{host} (会社概要 OR 会社情報 OR 事業内容 OR サービス OR 製品 OR プロダクト OR 特定商取引 OR 採用 OR news "
         "OR press OR ir OR 会社案内 OR corporate OR about OR business OR services OR products) 企業名: {name} Pref: {pref}",
@@ -521,30 +523,70 @@ SEARCH_TEMPLATES: dict[str, list[str]] = {
         '"{name}" アクセス 住所', '"{name}" 本社所在地',
         "site:{host} 会社概要", "site:{host} 企業情報", "site:{host} お問い合わせ", "site:{host} アクセス",
     ],
+    "address_wide": [
+        '"{name}" 本社 住所', '"{name}" 所在地', '"{name}" 会社概要', '"{name}" 企業情報', '"{name}" お問い合わせ',
+        '"{name}" アクセス', '"{name}" 会社案内',
+        "site:{website} 会社概要", "site:{website} 企業情報", "site:{website} お問い合わせ",
+    ],
+    "address_plain": [
+        "{name} 本社 住所", "{name} 所在地", "{name} 会社情報", ("site:{website} 会社概要", "{name} 会社概要"),
+    ],
+    # Only the first three are sent.
+    "address_model": ["{name} 本社 住所 所在地", "{name} {industry} 本社 住所", "{name} 会社概要 住所"],
     "address_quick": ['"{name}" 本社 住所'],
-    "industry": ['"{name}" {industry} 本社', '"{name}" {industry} 所在地', '"{name}" {industry} 会社概要'],
+    "english": [
+        "(about OR company OR corporate OR business OR services OR products OR news OR press OR ir OR career OR "
+        'recruitment OR contact OR overview OR information OR profile) "{name}"',
+        '"{name}" (address OR location OR headquarters OR office OR contact) {industry}',
+    ],
+    "news": ['"{name}" {industry}', '"{name}" {industry}', '"{name}" プレスリリース', '"{name}" 発表'],
+    # One query per keyword, for the listed industries only.
+    "industry": ['"{name}" {kw} 本社 住所'],
 }
+# Industry keywords for the ``industry`` set.
+INDUSTRY_SEARCH_KEYWORDS = {
+    "人材業界": ["人材", "採用", "派遣", "紹介", "コンサルティング"],
+    "通信業界": ["通信", "ネットワーク", "IT", "システム", "インフラ"],
+}
+
+
+def _fill(template: str, values: dict) -> Column:
+    """A template with {key} placeholders as a ``format_string`` column."""
+    parts, args = [], []
+    for chunk in template.replace("{", "\x00{").split("\x00"):
+        if chunk.startswith("{") and "}" in chunk:
+            key, rest = chunk[1:].split("}", 1)
+            parts.append("%s" + rest.replace("%", "%%"))
+            args.append(values[key])
+        else:
+            parts.append(chunk.replace("%", "%%"))
+    return F.format_string("".join(parts), *args) if args else F.lit(template)
 
 
 def search_requests(companies: DataFrame, template_set: str = "address") -> DataFrame:
     """Ordered search strings per company under a template set."""
-    host = F.lower(F.substring_index(F.regexp_replace(nz("website"), r"^[A-Za-z][A-Za-z0-9+.\-]*://", ""), "/", 1))
+    website = nz("website")
+    host = F.lower(F.substring_index(F.regexp_replace(website, r"^[A-Za-z][A-Za-z0-9+.\-]*://", ""), "/", 1))
     pref = F.when(nz("prefecture") == "", F.lit("unknown")).otherwise(F.col("prefecture"))
-    values = {"name": nz("name"), "host": host, "pref": pref, "industry": nz("industry")}
-    always_site = template_set == "discover"
+    has_site = trim_ws(website, PY_WS) != ""
+    values = {"name": nz("name"), "host": host, "website": website, "pref": pref, "industry": nz("industry")}
     queries = []
-    for t in SEARCH_TEMPLATES[template_set]:
-        parts, fmt_args = [], []
-        for chunk in t.replace("{", "\x00{").split("\x00"):
-            if chunk.startswith("{") and "}" in chunk:
-                key, rest = chunk[1:].split("}", 1)
-                parts.append("%s" + rest.replace("%", "%%"))
-                fmt_args.append(values[key])
-            else:
-                parts.append(chunk.replace("%", "%%"))
-        q = F.format_string("".join(parts), *fmt_args) if fmt_args else F.lit(t)
-        if t.startswith("site:") and not always_site:
-            q = F.when(host != "", q)
+    if template_set == "industry":
+        kws = F.create_map(*[x for k, v in INDUSTRY_SEARCH_KEYWORDS.items() for x in (F.lit(k), F.array(*[F.lit(w) for w in v]))])
+        words = F.coalesce(F.element_at(kws, nz("industry")), F.array().cast("array<string>"))
+        rows = companies.select("website", "name", "industry", F.posexplode(words).alias("i", "kw"))
+        q = _fill(SEARCH_TEMPLATES["industry"][0], {**values, "kw": F.col("kw")})
+        return rows.select("website", "name", F.lit(template_set).alias("template_set"), (F.col("i") + 1).cast("int").alias("query_rank"), q.alias("query"))
+    for entry in SEARCH_TEMPLATES[template_set]:
+        if isinstance(entry, tuple):
+            with_site, without = entry
+            q = F.when(has_site, _fill(with_site, values))
+            if without is not None:
+                q = q.otherwise(_fill(without, values))
+        else:
+            q = _fill(entry, values)
+            if entry.startswith("site:") and template_set != "discover":
+                q = F.when(has_site, q)
         queries.append(q)
     rows = companies.select("website", "name", F.posexplode(F.array(*queries)).alias("i", "query"))
     kept = rows.where(F.col("query").isNotNull())
