@@ -14,6 +14,7 @@ from ..functions.lexicon import (
     BOILERPLATE_PHRASES,
     GENERIC_CHALLENGES,
     INDUSTRY_CHALLENGES,
+    INDUSTRY_LOCATIONS,
     NAME_PLACE_HINTS,
     NEWS_TOPIC_CHALLENGES,
     PREFECTURES,
@@ -260,7 +261,37 @@ PREFECTURE_CAPITALS = {
     "鹿児島県": "鹿児島市", "沖縄県": "那覇市",
 }
 BIG6 = ["東京都", "大阪府", "愛知県", "神奈川県", "埼玉県", "千葉県"]
-IMPUTE_STRATEGIES = ["marked", "placeholder", "prefecture", "capital", "mixed"]
+IMPUTE_STRATEGIES = ["marked", "placeholder", "prefecture", "capital", "mixed", "industry_city"]
+
+
+def _pick(arr: Column, salt: str) -> Column:
+    """A deterministic choice from an array, by a hash of the website (the
+    same company always gets the same value)."""
+    h = F.conv(F.substring(F.md5(F.concat(F.lit(salt), nz("website"))), 1, 8), 16, 10).cast("long")
+    return F.element_at(arr, (F.pmod(h, F.size(arr)) + 1).cast("int"))
+
+
+def _industry_city(pref_from_name: Column, stored_pref: Column) -> tuple[Column, Column]:
+    """Address and prefecture of the ``industry_city`` strategy."""
+    lit_map = F.create_map(*[
+        x for ind, prefs in INDUSTRY_LOCATIONS.items()
+        for x in (F.lit(ind), F.create_map(*[y for p, cities in prefs.items() for y in (F.lit(p), F.array(*[F.lit(c) for c in cities]))]))
+    ])
+    places = F.element_at(lit_map, nz("industry"))
+    listed = places.isNotNull()
+    cities_there = F.element_at(places, pref_from_name)
+    any_pref = _pick(F.map_keys(places), "pref")
+    known_stored = stored_pref.isin(*PREFECTURES)
+    pref = (
+        F.when(listed & cities_there.isNotNull(), pref_from_name)
+        .when(listed, any_pref)
+        .when(pref_from_name.isNotNull(), pref_from_name)
+        .when(F.coalesce(known_stored, F.lit(False)), stored_pref)
+        .otherwise(F.lit("東京都"))
+    )
+    city = F.when(listed, _pick(F.element_at(places, pref), "city"))
+    addr = F.when(listed, F.concat(pref, city)).otherwise(F.concat(pref, F.lit("内")))
+    return addr, pref
 
 
 def industry_prefecture(industry: Column) -> Column:
@@ -289,8 +320,11 @@ def impute_locations(profiles: DataFrame, place_words: DataFrame, strategy: str
         addr = F.concat(pref, F.lit("内"))
     elif strategy == "capital":
         addr = F.concat(pref, F.coalesce(capital, F.lit("")))
-    else:
+    elif strategy == "mixed":
         addr = F.when(pref.isin(*BIG6), F.concat(pref, F.coalesce(capital, F.lit("")))).otherwise(F.concat(pref, F.lit("内")))
+    else:
+        stored = F.col("prefecture_name") if "prefecture_name" in profiles.columns else F.lit(None).cast("string")
+        addr, pref = _industry_city(F.col("__pref"), stored)
     return p.select(
         "website", "name", "industry",
         addr.alias("hq_address_raw"), pref.alias("prefecture_name"),

@@ -317,6 +317,17 @@ def repair_addresses(
     ).drop("__w", "__src")
 
 
+def repair_by_reenrichment(
+    profiles: DataFrame, replies: DataFrame, hits: DataFrame, site_pages: DataFrame, as_of: dt.datetime = AS_OF
+) -> EnrichResult:
+    """The fourth address repair: run the synchronous enrichment again for
+    the companies whose address is poor, and upsert what it finds."""
+    poor = profiles.where(selection.poor_address("poor")).select(
+        "website", "name", "industry", F.col("prefecture_name").alias("prefecture")
+    )
+    return enrich_with_fallback(poor, profiles, replies, hits, site_pages, as_of)
+
+
 def repair_text(profiles: DataFrame, hits: DataFrame | None = None, site_pages: DataFrame | None = None, profile: str = "boilerplate") -> DataFrame:
     """Repair stored text and patch the table.
 

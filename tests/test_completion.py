@@ -178,3 +178,19 @@ def test_gazetteer_inline_and_join_paths_agree(spark):
     inline = complete.infer_prefectures(profiles, words)
     joined = complete.infer_prefectures(profiles, words, inline_words=0)
     assert sorted(inline.collect()) == sorted(joined.collect())
+
+
+def test_industry_city_imputation_is_deterministic(spark):
+    profiles = spark.createDataFrame(
+        [("https://a.jp", "大津人材", "人材業界", None), ("https://b.jp", "無名", "人材業界", None),
+         ("https://c.jp", "無名", "その他", "京都府"), ("https://d.jp", "無名", "その他", "不明")],
+        "website string, name string, industry string, prefecture_name string",
+    )
+    words = spark.createDataFrame([("大津", "滋賀県", "city")], "word string, prefecture string, kind string")
+    one = {r["website"]: r for r in complete.impute_locations(profiles, words, "industry_city").collect()}
+    two = {r["website"]: r for r in complete.impute_locations(profiles.repartition(3), words, "industry_city").collect()}
+    assert one == two
+    assert one["https://a.jp"]["prefecture_name"] in ("東京都", "大阪府", "愛知県")
+    assert one["https://b.jp"]["hq_address_raw"].startswith(one["https://b.jp"]["prefecture_name"])
+    assert one["https://c.jp"]["hq_address_raw"] == "京都府内"
+    assert one["https://d.jp"]["hq_address_raw"] == "東京都内"
