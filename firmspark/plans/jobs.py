@@ -175,16 +175,20 @@ def enrich_phased(
     elements = exchange.load_elements(replies)
     synth = exchange.load_synthesized_profiles(replies, profiles)
     synth_one = _one_per_key(_keyed(synth), "reply_id").drop("website")
-    joined = todo_k.select("__k", "website", F.col("name").alias("__wname"), F.col("industry").alias("__wind")).join(synth_one, "__k", "left")
+    joined = todo_k.select(
+        "__k", "website", F.col("name").alias("__wname"), F.col("industry").alias("__wind"), F.col("prefecture").alias("__wpref")
+    ).join(synth_one, "__k", "left")
     answered = joined.where(F.col("status") == "ok").withColumns(
         {"name": F.coalesce("name", "__wname"), "industry": F.coalesce("industry", "__wind")}
-    ).drop("__k", "__wname", "__wind", "reply_id", "status")
+    ).drop("__k", "__wname", "__wind", "__wpref", "reply_id", "status")
     finished = finalize_profiles(answered, companies, buckets, elements, as_of=as_of)
     failed = joined.where(F.col("status") == "parse_error").select(
         "website", F.col("__wname").alias("name"), F.col("__wind").alias("industry"), F.lit("synthesis answer could not be parsed").alias("error")
     )
     stand_ins = complete.failure_records(failed, profiles, "templated").withColumn("status", F.lit("parse_error"))
-    pending = joined.where(F.col("status").isNull()).select("website", F.col("__wname").alias("name"), F.col("__wind").alias("industry"), F.lit("").alias("prefecture"))
+    pending = joined.where(F.col("status").isNull()).select(
+        "website", F.col("__wname").alias("name"), F.col("__wind").alias("industry"), F.col("__wpref").alias("prefecture")
+    )
     requests = exchange.search_requests(pending, "discover")
     written = finished.select(*PROFILE_COLUMNS).unionByName(_as_updates(stand_ins, F.lit(0)).drop("seq"))
     updates = _as_updates(written, F.lit(1))

@@ -506,3 +506,29 @@ def query_views(spark: SparkSession, folder: str) -> DataFrame:
     then answer a parameterised question over them."""
     views.register_views(spark, raw_companies(spark, folder), _t(spark, folder, "profiles"))
     return spark.sql(views.SAMPLE_QUESTION, args={"min_total": 1, "status": "ok"})
+
+
+# Added jobs ----------------------------------------------------------------------
+
+
+def enrichment_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The discovery search requests the queued enrichment emits for work
+    items that have no answer yet: the outbound queue for the next run."""
+    res = jobs.enrich_phased(
+        select_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"), raw_companies(spark, folder)
+    )
+    return res.pending
+
+
+def address_repair_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Address scorecard before and after an address repair run, per class,
+    with the change: the headline figure the repair exists to move."""
+    before = reports.address_scorecard(_t(spark, folder, "profiles")).select(
+        "class", F.col("count").alias("before")
+    )
+    repaired = jobs.repair_addresses(
+        _t(spark, folder, "profiles"), _t(spark, folder, "search_hits"), _t(spark, folder, "web_pages"),
+        _t(spark, folder, "place_words"), "both",
+    )
+    after = reports.address_scorecard(repaired).select("class", F.col("count").alias("after"))
+    return before.join(after, "class").select("class", "before", "after", (F.col("after") - F.col("before")).alias("change"))
