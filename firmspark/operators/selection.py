@@ -17,11 +17,12 @@ from ..functions.text import WS_JA, canonical_website, contains_any, trim_ws
 WORK_COLUMNS = ["website", "name", "industry", "prefecture", "inquiry_url"]
 
 
-def select_work(raw: DataFrame, industry: str | None = None, limit: int = 1000) -> DataFrame:
+def select_work(raw: DataFrame, industry: str | None = None, limit: int | None = 1000) -> DataFrame:
     """The next batch to enrich: raw rows of one industry (all when empty),
-    first ``limit`` by website."""
+    first ``limit`` by website (a distributed top-k); no limit gives all."""
     rows = raw if not industry else raw.where(F.col("industry") == F.lit(industry))
-    return rows.select(*WORK_COLUMNS).orderBy(*WORK_COLUMNS).limit(limit)
+    rows = rows.select(*WORK_COLUMNS)
+    return rows.orderBy(*WORK_COLUMNS).limit(limit) if limit else rows
 
 
 SELECT_WORK_SQL = """

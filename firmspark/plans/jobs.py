@@ -50,6 +50,8 @@ def stored_keys(work: DataFrame, profiles: DataFrame) -> DataFrame:
         _keyed(work).join(stored, "__k", "left")
         .withColumn("website", F.coalesce("__stored", canonical_website("website")))
         .drop("__stored", "__k")
+        # A company listed several times is one work item.
+        .dropDuplicates(["website"])
     )
 
 

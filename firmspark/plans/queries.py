@@ -451,23 +451,28 @@ def finalize_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.finalize_profiles(synth, raw_companies(spark, folder), buckets, exchange.load_elements(replies))
 
 
+def all_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed company as a work item."""
+    return selection.select_work(raw_companies(spark, folder), limit=None)
+
+
 def enrich_phased(spark: SparkSession, folder: str) -> DataFrame:
     res = jobs.enrich_phased(
-        select_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"), raw_companies(spark, folder)
+        all_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"), raw_companies(spark, folder)
     )
     return merge.store_and_read(res.profiles, "profiles-phased")
 
 
 def enrich_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     res = jobs.enrich_with_fallback(
-        select_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"),
+        all_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"),
         _t(spark, folder, "search_hits"), _t(spark, folder, "web_pages"),
     )
     return merge.store_and_read(res.profiles, "profiles-fallback")
 
 
 def enrich_direct(spark: SparkSession, folder: str) -> DataFrame:
-    res = jobs.enrich_direct(select_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"))
+    res = jobs.enrich_direct(all_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"))
     return merge.store_and_read(res.profiles, "profiles-direct")
 
 
@@ -515,7 +520,7 @@ def enrichment_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The discovery search requests the queued enrichment emits for work
     items that have no answer yet: the outbound queue for the next run."""
     res = jobs.enrich_phased(
-        select_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"), raw_companies(spark, folder)
+        all_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"), raw_companies(spark, folder)
     )
     return res.pending
 
