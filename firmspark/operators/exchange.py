@@ -100,7 +100,8 @@ WHERE alias <> name AND alias <> ''
 
 
 def crawl_targets(profiles: DataFrame, paths: list[str] = CRAWL_PATHS) -> DataFrame:
-    """The home page plus each likely profile path, per stored website."""
+    """The home page plus each likely profile path, per stored website
+    (``CRAWL_PATHS``; ``CRAWL_PATHS_SHORT`` is the shorter list)."""
     urls = F.array(F.col("website"), *[F.concat(F.col("website"), F.lit(p)) for p in paths])
     return (
         profiles.where(F.col("website").isNotNull() & (F.col("website") != ""))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import extract as X
 from ..functions.html import parse_page
 from ..functions.lexicon import OVERVIEW_HEADINGS, PREFECTURES, PRODUCT_KEYWORDS, SECTION_KEYWORDS, SERVICE_KEYWORDS
-from ..functions.text import PY_WS, WS_JA, contains_any, nz, prefecture_in, trim_ws
+from ..functions.text import PY_WS, contains_any, nz, trim_ws
 
 PAGE_TEXT_SCHEMA = (
     "page_id long, website string, url string, page_type string, status string, "

@@ -3,7 +3,6 @@ including odd ones (NULLs, blanks, repeated keys, one very large group)."""
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
