@@ -83,3 +83,33 @@ def test_trigger_stream_restart_adds_nothing(spark):
     n = spark.read.parquet(work).count()
     triggers.fan_out_stream(spark, valid, raw_companies(spark, d), out)
     assert spark.read.parquet(work).count() == n > 0
+
+
+def test_counters_keep_state_across_restarts(spark):
+    import datetime as dt
+
+    from firmspark.session import run_folder
+
+    t0 = dt.datetime(2026, 3, 1, 12, 0)
+    schema = triggers.TASK_LOG_SCHEMA
+
+    def rows(ids, status, late_days=0):
+        return [
+            (i, "run-1", f"https://c{i}.jp", status, None if status == "ok" else "boom",
+             t0 + dt.timedelta(minutes=i), t0 + dt.timedelta(minutes=i, days=late_days))
+            for i in ids
+        ]
+
+    src = run_folder(spark, "test-task-log")
+    out = run_folder(spark, "test-counters")
+    spark.createDataFrame(rows(range(0, 10), "ok") + rows(range(10, 14), "error"), schema).write.parquet(f"{src}/part=1")
+    snap = triggers.stream_counters(spark, src, out)
+    first = {r["status"]: r["attempts"] for r in spark.read.parquet(snap).collect()}
+    assert first["ok"] == 10 and first["*failed"] == 4
+    # A second delivery: repeats of counted attempts, new skips, and rows
+    # logged days late.
+    later = rows(range(5, 10), "ok") + rows(range(20, 23), "skipped") + rows(range(30, 32), "error", late_days=5)
+    spark.createDataFrame(later, schema).write.parquet(f"{src}/part=2")
+    snap = triggers.stream_counters(spark, src, out)
+    got = {r["status"]: r["attempts"] for r in spark.read.parquet(snap).collect()}
+    assert got == {"ok": 10, "error": 6, "skipped": 3, "*processed": 19, "*successful": 10, "*skipped": 3, "*failed": 6}
