@@ -20,6 +20,7 @@ from . import jobs, views
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One stored table of the folder."""
     return read_table(spark, folder, name)
 
 
@@ -32,38 +33,47 @@ def raw_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def progress_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-industry enrichment progress: totals, completed share, hypothesis and headcount coverage, first and last crawl."""
     return reports.progress_dashboard(_t(spark, folder, "profiles"))
 
 
 def processing_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles per stored status with their share of all rows and first and last crawl time."""
     return reports.processing_status(_t(spark, folder, "profiles"))
 
 
 def quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-industry completeness and quality of successfully enriched profiles."""
     return reports.quality_metrics(_t(spark, folder, "profiles"))
 
 
 def recent_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles crawled in the last week, by UTC crawl date, industry and status."""
     return reports.recent_activity(_t(spark, folder, "profiles"))
 
 
 def error_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed profiles per status and industry with the distinct error texts their signals carry."""
     return reports.error_analysis(_t(spark, folder, "profiles"))
 
 
 def backlog_eta(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed against processed companies per industry, with the hours left at the observed rate."""
     return reports.backlog_eta(raw_companies(spark, folder), _t(spark, folder, "profiles"))
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per processing run: attempts, outcomes, throughput and the first five error messages."""
     return reports.run_summary(_t(spark, folder, "task_log"))
 
 
 def outcome_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, how late outcome records reached the log, to size stream delays."""
     return reports.outcome_latency(_t(spark, folder, "task_log"))
 
 
 def address_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline address quality: missing, generic, guessed and good head-office addresses."""
     return reports.address_scorecard(_t(spark, folder, "profiles"))
 
 
@@ -79,14 +89,17 @@ def load_company_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_list_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """List cells cleaned of broken line breaks and padding; rows with neither name nor website dropped."""
     return lists.repair_list_cells(_t(spark, folder, "company_lists"))
 
 
 def filter_ingestable(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per list file that pass each of the three ingest rules."""
     return lists.ingest_counts(_t(spark, folder, "company_lists"))
 
 
 def dedupe_company_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies listed more than once (by canonical website) and where they appear."""
     return lists.dedupe_company_lists(_t(spark, folder, "company_lists"))
 
 
@@ -102,10 +115,12 @@ def export_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_work(spark: SparkSession, folder: str) -> DataFrame:
+    """The next batch of up to 1,000 companies to enrich, in website order."""
     return selection.select_work(raw_companies(spark, folder))
 
 
 def skip_completed(spark: SparkSession, folder: str) -> DataFrame:
+    """The next batch without companies already stored with status ok."""
     return selection.skip_completed(select_work(spark, folder), _t(spark, folder, "profiles"))
 
 
@@ -115,22 +130,27 @@ def lookup_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_poor_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles whose head-office address is missing or a placeholder."""
     return selection.select_poor_addresses(_t(spark, folder, "profiles"), "poor")
 
 
 def select_poor_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles whose overview carries boilerplate or whose address is a placeholder."""
     return selection.select_poor_text(_t(spark, folder, "profiles"), "boilerplate")
 
 
 def page_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles needing address repair, numbered in stable name order for paging."""
     return selection.page_worklist(_t(spark, folder, "profiles"), limit=0, offset=0)
 
 
 def limit_per_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 50 companies from each trigger industry, to start batch runs."""
     return selection.limit_per_industry(raw_companies(spark, folder), n=50)
 
 
 def website_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile rows stored under different spellings of one website."""
     return selection.website_key_conflicts(_t(spark, folder, "profiles"))
 
 
@@ -138,26 +158,32 @@ def website_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles with clean text, canonical websites and no blank hypotheses."""
     return quality.normalize_profiles(_t(spark, folder, "profiles"))
 
 
 def validate_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity of each profile and the ordered list of rules it fails."""
     return quality.validate_profiles(_t(spark, folder, "profiles"))
 
 
 def validate_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each stored head-office address is acceptable (standard rules)."""
     return quality.validate_addresses(_t(spark, folder, "profiles"), "standard")
 
 
 def tag_prefectures(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefecture each stored address names."""
     return quality.tag_prefectures(_t(spark, folder, "profiles"))
 
 
 def derive_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Host and registrable domain of each listed website, flagging unusable ones."""
     return quality.derive_domains(_t(spark, folder, "company_lists"))
 
 
 def clear_placeholders(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses without placeholder marks and re-tagged prefectures."""
     return quality.clear_placeholders(_t(spark, folder, "profiles"))
 
 
@@ -165,30 +191,37 @@ def clear_placeholders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each search hit labelled with a page category."""
     return search.classify_hits(_t(spark, folder, "search_hits"), "buckets")
 
 
 def keep_own_site_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Search hits on the company's own site."""
     return search.keep_own_site_hits(_t(spark, folder, "search_hits"))
 
 
 def top_urls_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five hits per company and category, in search order."""
     return search.top_urls_per_category(_t(spark, folder, "search_hits"))
 
 
 def pool_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's first three distinct hit URLs across its searches (address mode)."""
     return search.pool_hits(_t(spark, folder, "search_hits"), "address")
 
 
 def pick_extraction_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five distinct URLs per company to extract from."""
     return search.pick_extraction_urls(top_urls_per_category(spark, folder))
 
 
 def rank_address_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's hits ranked by how address-like the snippet is."""
     return search.rank_address_hits(_t(spark, folder, "search_hits"))
 
 
 def rank_site_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's first ten own-site hits re-sorted by keyword relevance."""
     return search.rank_site_hits(_t(spark, folder, "search_hits"))
 
 
@@ -196,18 +229,22 @@ def rank_site_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_founded_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Founding year stated in each search snippet."""
     return facts.extract_founded_years(_t(spark, folder, "search_hits"))
 
 
 def extract_capital(spark: SparkSession, folder: str) -> DataFrame:
+    """Capital stated in each search snippet, as text."""
     return facts.extract_capital(_t(spark, folder, "search_hits"))
 
 
 def extract_headcounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee count stated in each search snippet."""
     return facts.extract_headcounts(_t(spark, folder, "search_hits"))
 
 
 def extract_legal_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Legal company name found in each search snippet."""
     return facts.extract_legal_names(_t(spark, folder, "search_hits"))
 
 
@@ -215,38 +252,47 @@ def extract_legal_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Search aliases of each listed company name."""
     return exchange.name_variants(_t(spark, folder, "company_lists"))
 
 
 def crawl_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages to fetch for each stored company."""
     return exchange.crawl_targets(_t(spark, folder, "profiles"))
 
 
 def load_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored search responses flattened into ranked hits."""
     return exchange.load_hits(_t(spark, folder, "model_replies"))
 
 
 def load_structured_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Structured model answers as profile rows, checked for all seven keys."""
     return exchange.load_structured_profiles(_t(spark, folder, "model_replies"))
 
 
 def load_page_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Page-extraction model answers as profile fields."""
     return exchange.load_page_profiles(_t(spark, folder, "model_replies"), _t(spark, folder, "profiles"))
 
 
 def load_detailed_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Detailed-extraction model answers as typed company facts."""
     return exchange.load_detailed_facts(_t(spark, folder, "model_replies"))
 
 
 def load_synthesized_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthesis model answers as full profile rows."""
     return exchange.load_synthesized_profiles(_t(spark, folder, "model_replies"), _t(spark, folder, "profiles"))
 
 
 def load_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """Element-extraction model answers as evidence lists."""
     return exchange.load_elements(_t(spark, folder, "model_replies"))
 
 
 def format_offerings(spark: SparkSession, folder: str) -> DataFrame:
+    """Services and products of the detailed answers as bullet text."""
     return exchange.format_offerings(load_detailed_facts(spark, folder))
 
 
@@ -262,6 +308,7 @@ def write_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_prefectures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's prefecture guessed from a place word in its name."""
     return complete.infer_prefectures(_t(spark, folder, "profiles"), _t(spark, folder, "place_words"))
 
 
@@ -285,6 +332,7 @@ def fan_out_triggers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Running outcome counts over the task log read as a stream."""
     out = run_folder(spark, "counters")
     snap = triggers.stream_counters(spark, table_path(folder, "task_log"), out)
     return spark.read.parquet(snap)
@@ -294,30 +342,37 @@ def stream_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Title, main text and length of every fetched page."""
     return pages.page_text(_t(spark, folder, "web_pages"))
 
 
 def page_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page and keyword, the text around each occurrence, plus the overview passage."""
     return pages.page_sections(_t(spark, folder, "web_pages"))
 
 
 def result_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The first result links of stored search-result pages."""
     return pages.result_links(_t(spark, folder, "web_pages"))
 
 
 def address_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Postal codes and prefecture-led address fragments in each page."""
     return pages.page_address_mentions(page_text(spark, folder))
 
 
 def extract_offerings(spark: SparkSession, folder: str) -> DataFrame:
+    """Service and product lines found in each page."""
     return pages.extract_offerings(page_text(spark, folder))
 
 
 def page_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One fact row per fetched page: addresses, headcount, founding year, capital, offerings."""
     return pages.page_facts(page_text(spark, folder))
 
 
 def clean_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored addresses without contact numbers and copyright text."""
     return pages.clean_addresses(_t(spark, folder, "profiles"))
 
 
@@ -339,6 +394,7 @@ def extract_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's first valid evidence address, or not_found."""
     profiles = _t(spark, folder, "profiles")
     texts = pages.page_text(_t(spark, folder, "web_pages"))
     cands = evidence.address_candidates(_t(spark, folder, "search_hits"), texts, profiles)
@@ -346,10 +402,12 @@ def resolve_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fold_search_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's first address, headcount and overview from its first five hits and their pages."""
     return evidence.fold_search_facts(_t(spark, folder, "search_hits"), _t(spark, folder, "web_pages"))
 
 
 def merge_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per company from search facts and page answers."""
     return evidence.merge_evidence(fold_search_facts(spark, folder), load_page_profiles(spark, folder))
 
 
@@ -359,18 +417,22 @@ AS_OF = merge.DEFAULT_AS_OF
 
 
 def fill_hypotheses(spark: SparkSession, folder: str) -> DataFrame:
+    """Challenge hypotheses for profiles with fewer than three."""
     return complete.fill_hypotheses(_t(spark, folder, "profiles"), _t(spark, folder, "news_items"))
 
 
 def fill_sales_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales notes for profiles without one."""
     return complete.fill_sales_notes(_t(spark, folder, "profiles"))
 
 
 def fill_overviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Overviews padded to the minimum length."""
     return complete.fill_overviews(_t(spark, folder, "profiles"), "expand")
 
 
 def strip_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Overviews without disclaimers and stock sentences."""
     return complete.strip_boilerplate(_t(spark, folder, "profiles"))
 
 
@@ -388,10 +450,12 @@ def synthesized_ok(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def complete_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthesised profiles' addresses filled through the six-step cascade."""
     return complete.complete_addresses(synthesized_ok(spark, folder), load_elements(spark, folder), raw_companies(spark, folder))
 
 
 def failure_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows for companies whose latest attempt failed, never over good rows."""
     profiles = _t(spark, folder, "profiles")
     failed = complete.latest_failures(_t(spark, folder, "task_log"))
     names = profiles.select("website", "name", "industry")
@@ -399,6 +463,7 @@ def failure_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Signals JSON per profile: evidence counts and processing time."""
     return complete.attach_signals(
         _t(spark, folder, "profiles"), top_urls_per_category(spark, folder), load_elements(spark, folder), AS_OF
     )
@@ -408,6 +473,7 @@ def attach_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Address search strings for every listed company."""
     return exchange.search_requests(raw_companies(spark, folder), "address")
 
 
@@ -423,14 +489,17 @@ def page_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile-extraction prompt per company with enough page text."""
     return exchange.model_requests(_t(spark, folder, "profiles"), page_evidence(spark, folder))
 
 
 def score_news(spark: SparkSession, folder: str) -> DataFrame:
+    """Each news item with its headline's relevance to the company."""
     return news.score_news(_t(spark, folder, "news_items"), _t(spark, folder, "profiles"))
 
 
 def assemble_context(spark: SparkSession, folder: str) -> DataFrame:
+    """One labelled context document per company from its pages and news."""
     texts = pages.page_text(_t(spark, folder, "web_pages")).where(F.col("page_type") != "search")
     return news.assemble_context(texts, _t(spark, folder, "news_items"))
 
@@ -445,6 +514,7 @@ def listed_identity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def finalize_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthesised profiles normalised, completed, filled, validated and marked."""
     replies = _t(spark, folder, "model_replies")
     synth = exchange.load_synthesized_profiles(replies, listed_identity(spark, folder)).where(F.col("status") == "ok").drop("reply_id", "status")
     buckets = search.top_urls_per_category(exchange.load_hits(replies))
@@ -457,6 +527,7 @@ def all_work(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_phased(spark: SparkSession, folder: str) -> DataFrame:
+    """Queued enrichment of every listed company, upserted into a new profile table."""
     res = jobs.enrich_phased(
         all_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"), raw_companies(spark, folder)
     )
@@ -464,6 +535,7 @@ def enrich_phased(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Synchronous enrichment with a search-and-page fallback, upserted."""
     res = jobs.enrich_with_fallback(
         all_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"),
         _t(spark, folder, "search_hits"), _t(spark, folder, "web_pages"),
@@ -472,11 +544,13 @@ def enrich_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_direct(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct enrichment from elements and an address search, upserted."""
     res = jobs.enrich_direct(all_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"))
     return merge.store_and_read(res.profiles, "profiles-direct")
 
 
 def repair_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Poor addresses resolved from evidence or imputed, patched into a new table."""
     out = jobs.repair_addresses(
         _t(spark, folder, "profiles"), _t(spark, folder, "search_hits"), _t(spark, folder, "web_pages"),
         _t(spark, folder, "place_words"), "both",
@@ -485,6 +559,7 @@ def repair_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Boilerplate and placeholders removed from stored text, patched into a new table."""
     return merge.store_and_read(jobs.repair_text(_t(spark, folder, "profiles")), "profiles-text-repair")
 
 
