@@ -85,6 +85,8 @@ def load_company_lists(spark: SparkSession, folder: str) -> DataFrame:
     (a rerun adds nothing for dates already committed) and return it."""
     path = run_folder(spark, "raw")
     lists.append_raw(raw_companies(spark, folder), path)
+    # The load report: rows read and rows dropped for lack of a usable website, per list file.
+    lists.rejected_per_file(_t(spark, folder, "company_lists")).write.parquet(f"{path}-report")
     return spark.read.parquet(path).select(*lists.RAW_COLUMNS)
 
 
