@@ -69,3 +69,35 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column], name: str
     joined = tagged.join(offsets, cond, "inner")
     pos = (F.col("__off") + F.col("__mid") - F.col("__first") + 1).cast("int")
     return joined.select(*df.columns, pos.alias(name))
+
+
+# Groups with more rows than this are ranked by the range-sorted numbering;
+# smaller ones by a window, which then holds at most this many rows per task.
+HOT_GROUP_ROWS = 1_000_000
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank", hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """1-based position inside each group of ``keys`` in ``order``, safe
+    against very large groups.
+
+    Group sizes are counted first (a map-side reduced aggregate).  Groups of
+    more than ``hot_rows`` rows are few by construction (at most the row
+    count divided by ``hot_rows``), so their keys are broadcast with a
+    proven bound; their rows are numbered by :func:`number_within`, which
+    spreads one group over many tasks.  All other rows are numbered by a
+    plain window.  When no group is hot only the window runs.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
+    hot = sizes.where(F.col("__size") > hot_rows).select(*keys)
+    if hot.limit(1).count() == 0:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w))
+    renamed = {k: f"__hk{i}" for i, k in enumerate(keys)}
+    hot_b = F.broadcast(hot.select(*[F.col(k).alias(v) for k, v in renamed.items()], F.lit(True).alias("__hot")))
+    cond = [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()]
+    tagged = df.join(hot_b, cond, "left").select(*df.columns, F.coalesce("__hot", F.lit(False)).alias("__hot"))
+    normal = tagged.where(~F.col("__hot")).drop("__hot")
+    w = Window.partitionBy(*keys).orderBy(*order)
+    ranked_normal = normal.withColumn(name, F.row_number().over(w))
+    ranked_hot = number_within(tagged.where(F.col("__hot")).drop("__hot"), keys, order, name)
+    return ranked_normal.unionByName(ranked_hot)

@@ -5,8 +5,8 @@ search order of a company's hits is ``(request_rank, hit_rank)``.  "First k"
 selections are ``row_number() <= k`` filters, which Spark plans as a window
 group limit: each map task keeps only its local top k per group before the
 shuffle, so a heavily re-searched company costs no more than any other.
-Full rankings of all of a company's hits use :func:`number_within`, which
-splits a large company over many tasks.
+Full rankings of all of a company's hits use :func:`rank_within`, which
+splits a very large company over many tasks and ranks the rest with a window.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ..functions.lexicon import (
     PAGE_TYPE_KEYWORDS,
     SITE_HIT_WEIGHTS,
 )
-from ..functions.ordering import number_within
+from ..functions.ordering import rank_within
 from ..functions.text import contains_any, nz
 
 def search_order() -> list[Column]:
@@ -211,7 +211,7 @@ def rank_address_hits(hits: DataFrame) -> DataFrame:
         "website", "request_rank", "hit_rank", "url", (address_likeness() / F.lit(100.0)).alias("score")
     )
     order = [F.col("score").desc(), *search_order(), F.col("url").asc_nulls_first()]
-    return number_within(scored, ["website"], order, "rank").select(
+    return rank_within(scored, ["website"], order, "rank").select(
         "website", "request_rank", "hit_rank", "url", "score", "rank"
     )
 

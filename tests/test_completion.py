@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from firmspark.functions.ordering import number_within
+from firmspark.functions.ordering import number_within, rank_within
 from firmspark.operators import complete, evidence, exchange, news, pages
 
 
@@ -193,3 +193,12 @@ def test_industry_city_imputation_is_deterministic(spark):
     assert one["https://b.jp"]["hq_address_raw"].startswith(one["https://b.jp"]["prefecture_name"])
     assert one["https://c.jp"]["hq_address_raw"] == "京都府内"
     assert one["https://d.jp"]["hq_address_raw"] == "東京都内"
+
+
+def test_skew_aware_ranking_splits_only_hot_groups(spark):
+    rows = [("big", i % 5, i, f"u{i}") for i in range(2000)] + [(f"c{j % 50}", j % 3, j, f"v{j}") for j in range(500)]
+    df = spark.createDataFrame(rows, "website string, score int, hit_rank int, url string").repartition(7)
+    order = [F.col("score").desc(), F.col("hit_rank"), F.col("url")]
+    want = sorted(df.withColumn("rank", F.row_number().over(Window.partitionBy("website").orderBy(*order))).collect())
+    assert sorted(rank_within(df, ["website"], order, "rank", hot_rows=100).collect()) == want
+    assert sorted(rank_within(df, ["website"], order, "rank").collect()) == want
