@@ -135,20 +135,21 @@ def parse_page(
     html: str | None,
     keywords: list[str] | None = None,
     profile: str = "semantic",
-    limit: int = 50_000,
+    limit: int | None = None,
     headings: list[str] = (),
 ) -> dict:
     """Title, main text, line-broken text and keyword sections of one page.
 
-    ``semantic`` takes ``main``, else ``article``, else ``body`` and cuts the
-    text at ``limit`` characters; ``selectors`` cuts the HTML at ``limit``
-    first and also drops elements marked as advertisements.
+    ``semantic`` takes ``main``, else ``article``, else ``body`` (and cuts the
+    text at ``limit`` characters when one is given); ``selectors`` tries
+    common content containers in order, cuts the HTML at ``limit`` first when
+    given, and also drops elements marked as advertisements.
     """
     out = {"title": "", "text": "", "lines": "", "sections": [], "overview": None}
     if not html:
         return out
     extra = ("advertisement",) if profile == "selectors" else ()
-    if profile == "selectors":
+    if profile == "selectors" and limit:
         html = html[:limit]
     p = _Page(keywords or [], extra, headings)
     try:
@@ -166,7 +167,7 @@ def parse_page(
     text = _WS.sub(" ", " ".join(parts)).strip()
     lines = "\n".join(_WS.sub(" ", ln).strip() for ln in "".join(line_parts).split("\n"))
     lines = re.sub(r"\n+", "\n", lines).strip("\n")
-    if profile == "semantic":
+    if profile == "semantic" and limit:
         text, lines = text[:limit], lines[:limit]
     out["title"] = _WS.sub(" ", "".join(p.title)).strip()
     out["text"] = text

@@ -26,9 +26,10 @@ PAGE_TEXT_SCHEMA = (
 )
 
 
-def page_text(pages: DataFrame, profile: str = "semantic", limit: int = 50_000) -> DataFrame:
+def page_text(pages: DataFrame, profile: str = "semantic", limit: int | None = None) -> DataFrame:
     """Title, main text (chrome removed), line-broken text and length per
-    page.  Failed fetches keep their status and get empty text."""
+    page, whole unless a character ``limit`` is given.  Failed fetches keep
+    their status and get empty text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
