@@ -101,3 +101,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _fs(spark, src)
     jvm = spark.sparkContext._jvm
     return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file (a manifest) in one file-system call."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()

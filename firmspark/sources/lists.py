@@ -8,11 +8,12 @@ line number; :func:`read_list_files` reads the CSV files themselves.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import list_names, path_exists, touch
+from ..session import list_names, write_text
 from ..functions.text import WS_JA, canonical_website, collapse_ws, nz, trim_ws
 
 LIST_CELLS = ["name", "prefecture", "website", "inquiry_url", "notes"]
@@ -66,27 +67,32 @@ def rejected_per_file(company_lists: DataFrame) -> DataFrame:
     )
 
 
+def _committed_dates(spark: SparkSession, path: str) -> set[str]:
+    """Load dates recorded as complete by earlier appends to ``path``."""
+    folder = f"{path}/_commits"
+    if not list_names(spark, folder):
+        return set()
+    return {r["value"] for r in spark.read.text(folder).collect()}
+
+
 def append_raw(raw: DataFrame, path: str) -> list[str]:
     """Append raw rows to the table at ``path``, partitioned by load date.
 
-    Each load date is written whole: a date already committed (its folder holds
-    a ``_COMMITTED`` marker) is skipped, and a date left half-written by a stopped
-    run is rewritten in place with dynamic partition overwrite.  A rerun after a
-    stop therefore neither doubles nor loses rows.  Returns the dates written.
+    Each load date is written whole: a date already committed (listed in a
+    commit manifest under ``_commits``) is skipped, and a date left
+    half-written by a stopped run is rewritten in place with dynamic
+    partition overwrite before its manifest is written.  A rerun after a stop
+    therefore neither doubles nor loses rows.  Returns the dates written.
     """
     spark = raw.sparkSession
-    committed = {
-        entry.split("=", 1)[1]
-        for entry in list_names(spark, path)
-        if entry.startswith("load_date=") and path_exists(spark, f"{path}/{entry}/_COMMITTED")
-    }
-    dates = [r["load_date"] for r in raw.select("load_date").distinct().collect()]
-    todo = [d for d in dates if str(d) not in committed]
+    committed = _committed_dates(spark, path)
+    dates = [str(r["load_date"]) for r in raw.select("load_date").distinct().collect()]
+    todo = sorted(d for d in dates if d not in committed)
     if not todo:
         return []
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
-        raw.where(F.col("load_date").isin(todo))
+        raw.where(F.col("load_date").cast("string").isin(todo))
         .select(*RAW_COLUMNS)
         # Range-partitioned by date and website: a large load day is split
         # over several writers and small days share one, so files stay few.
@@ -95,10 +101,8 @@ def append_raw(raw: DataFrame, path: str) -> list[str]:
         .partitionBy("load_date")
         .parquet(path)
     )
-    for d in todo:
-        if path_exists(spark, f"{path}/load_date={d}"):
-            touch(spark, f"{path}/load_date={d}/_COMMITTED")
-    return [str(d) for d in todo]
+    write_text(spark, f"{path}/_commits/{uuid.uuid4().hex}.txt", "\n".join(todo) + "\n")
+    return todo
 
 
 def repair_list_cells(company_lists: DataFrame) -> DataFrame:
