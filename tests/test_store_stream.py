@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, sf_dir
 from firmspark.operators import complete, merge
@@ -113,3 +114,35 @@ def test_counters_keep_state_across_restarts(spark):
     snap = triggers.stream_counters(spark, src, out)
     got = {r["status"]: r["attempts"] for r in spark.read.parquet(snap).collect()}
     assert got == {"ok": 10, "error": 6, "skipped": 3, "*processed": 19, "*successful": 10, "*skipped": 3, "*failed": 6}
+
+
+def test_stream_enrich_redelivery_is_harmless(spark):
+    from firmspark.plans import jobs
+    from firmspark.plans.queries import raw_companies, select_work
+    from firmspark.session import list_names, run_folder
+    from firmspark.sources.tables import read_table, table_path
+
+    d = sf_dir("sf0.001")
+    raw = raw_companies(spark, d)
+    work = select_work(spark, d).withColumn("message_id", F.lit("m")).withColumn("rank", F.lit(1))
+    schema = "message_id string, rank int, website string, name string, industry string, prefecture string, inquiry_url string"
+    tasks = run_folder(spark, "test-tasks")
+    out = run_folder(spark, "test-stream-enrich")
+    replies = read_table(spark, d, "model_replies")
+    half = work.orderBy("website").limit(40)
+    half.select(*[c.split()[0] for c in schema.split(", ")]).write.parquet(f"{tasks}/part=1")
+    versions = jobs.stream_enrich(spark, tasks, table_path(d, "profiles"), replies, raw, out, schema)
+    first = spark.read.parquet(f"{versions}/batch=0")
+    # The second delivery repeats every task of the first and adds the rest.
+    work.select(*[c.split()[0] for c in schema.split(", ")]).write.parquet(f"{tasks}/part=2")
+    jobs.stream_enrich(spark, tasks, table_path(d, "profiles"), replies, raw, out, schema)
+    batches = sorted(n for n in list_names(spark, versions) if n.startswith("batch="))
+    assert batches == ["batch=0", "batch=1"]
+    second = spark.read.parquet(f"{versions}/batch=1")
+    assert second.count() == second.select("website").distinct().count()
+    done = {r["website"]: r for r in first.where("status = 'ok'").collect()}
+    again = {r["website"]: r for r in second.where(F.col("website").isin(list(done))).collect()}
+    assert again == done
+    # A restart with nothing new runs no batch.
+    jobs.stream_enrich(spark, tasks, table_path(d, "profiles"), replies, raw, out, schema)
+    assert sorted(n for n in list_names(spark, versions) if n.startswith("batch=")) == batches
