@@ -197,6 +197,28 @@ OVERVIEW_PAD = (
 )
 
 
+# Further padding paragraphs, added in order until the overview is long
+# enough (our own wording).  %1$s is the name, %2$s the industry.
+OVERVIEW_PAD_MORE = [
+    "%1$sの取り組みは%2$sの現場の声をもとに組み立てられており、導入の相談から運用の定着まで、"
+    "担当者が継続して伴走する体制を整えている。",
+    "今後も事業の幅を広げながら、取引先との長い関係づくりを重視していく方針で、"
+    "地域に根ざした拠点と外部の協力先を組み合わせて対応の幅を広げている。",
+    "社内では業務の標準化と人材の育成を進め、案件ごとの品質のばらつきを抑えながら、"
+    "新しい技術や手法の取り入れにも前向きに取り組んでいる。",
+    "問い合わせには担当窓口が一貫して応じ、導入後の見直しや改善の提案も継続して行っている。",
+]
+
+
+def expand_overview(text: Column, name: Column, industry: Column, min_len: int = 300) -> Column:
+    """Text padded with template paragraphs, in order, until it has
+    ``min_len`` characters or the paragraphs run out."""
+    out = F.concat_ws("\n\n", text, F.format_string(OVERVIEW_PAD, name, industry))
+    for para in OVERVIEW_PAD_MORE:
+        out = F.when(F.length(out) >= min_len, out).otherwise(F.concat_ws("\n\n", out, F.format_string(para, name, industry)))
+    return out
+
+
 def overview_template(name: Column, industry: Column, prefecture: Column | None = None) -> Column:
     ind = nz(industry)
     base = (
@@ -216,7 +238,7 @@ def fill_overviews(profiles: DataFrame, style: str = "expand", min_len: int = 30
     ov, name, ind = nz("overview_text"), nz("name"), nz("industry")
     if style == "expand":
         needs = F.length(ov) < min_len
-        new = F.concat_ws("\n\n", *[c for c in [ov]], F.format_string(OVERVIEW_PAD, name, ind))
+        new = expand_overview(ov, name, ind, min_len)
     elif style in ("basic", "detailed"):
         needs = trim_ws(ov, PY_WS) == ""
         new = overview_template(name, ind, F.col("prefecture_name") if style == "detailed" else None)

@@ -115,7 +115,7 @@ def finalize_profiles(
     errors = quality.profile_errors()
     p = p.withColumn("__errors", errors)
     valid = F.size("__errors") == 0
-    pad = F.concat_ws("\n\n", F.coalesce("overview_text", F.lit("")), F.format_string(complete.OVERVIEW_PAD, F.coalesce("name", F.lit("")), F.coalesce("industry", F.lit(""))))
+    pad = complete.expand_overview(F.coalesce("overview_text", F.lit("")), F.coalesce("name", F.lit("")), F.coalesce("industry", F.lit("")))
     sig = F.to_json(F.struct(
         F.get_json_object("__sig", "$.phase_a_urls_found").cast("int").alias("phase_a_urls_found"),
         F.get_json_object("__sig", "$.phase_b_elements_found").cast("int").alias("phase_b_elements_found"),

@@ -202,3 +202,13 @@ def test_skew_aware_ranking_splits_only_hot_groups(spark):
     want = sorted(df.withColumn("rank", F.row_number().over(Window.partitionBy("website").orderBy(*order))).collect())
     assert sorted(rank_within(df, ["website"], order, "rank", hot_rows=100).collect()) == want
     assert sorted(rank_within(df, ["website"], order, "rank").collect()) == want
+
+
+def test_expanded_overviews_reach_the_minimum(spark):
+    df = spark.createDataFrame(
+        [("https://a.jp", "A社", "IT業界", ""), ("https://b.jp", None, None, None), ("https://c.jp", "C社", "IT", "長" * 400)],
+        "website string, name string, industry string, overview_text string",
+    )
+    got = {r["website"]: r for r in complete.fill_overviews(df).collect()}
+    assert all(len(r["overview_text"]) >= 300 for r in got.values())
+    assert not got["https://c.jp"]["filled"] and got["https://c.jp"]["overview_text"] == "長" * 400
