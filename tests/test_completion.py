@@ -212,3 +212,18 @@ def test_expanded_overviews_reach_the_minimum(spark):
     got = {r["website"]: r for r in complete.fill_overviews(df).collect()}
     assert all(len(r["overview_text"]) >= 300 for r in got.values())
     assert not got["https://c.jp"]["filled"] and got["https://c.jp"]["overview_text"] == "長" * 400
+
+
+def test_repair_by_reenrichment_upserts_poor_companies(spark):
+    from conftest import sf_dir
+    from firmspark.plans import jobs
+    from firmspark.sources.tables import read_table
+
+    d = sf_dir("sf0.01")
+    profiles = read_table(spark, d, "profiles")
+    res = jobs.repair_by_reenrichment(
+        profiles, read_table(spark, d, "model_replies"), read_table(spark, d, "search_hits"), read_table(spark, d, "web_pages")
+    )
+    out = res.profiles
+    assert out.count() == out.select("website").distinct().count() >= profiles.count()
+    assert res.written.count() > 0
