@@ -386,11 +386,11 @@ def extract_addresses(spark: SparkSession, folder: str) -> DataFrame:
     the snippet holds its stored name) and in fetched page text (``page``)."""
     hits = evidence.hit_texts_with_names(_t(spark, folder, "search_hits"), _t(spark, folder, "profiles"))
     from_hits = evidence.extract_addresses(hits, "serp", "snippet", "company_name").select(
-        "website", F.lit("search_hits").alias("source"), F.col("url"), "address", "prefecture"
+        "website", F.lit("search_hits").alias("source"), F.lit("serp").alias("profile"), F.col("url"), "address", "prefecture"
     )
     texts = pages.page_text(_t(spark, folder, "web_pages"))
     from_pages = evidence.extract_addresses(texts, "page", "text").select(
-        "website", F.lit("web_pages").alias("source"), F.col("url"), "address", "prefecture"
+        "website", F.lit("web_pages").alias("source"), F.lit("page").alias("profile"), F.col("url"), "address", "prefecture"
     )
     return from_hits.unionByName(from_pages)
 
