@@ -48,33 +48,32 @@ def schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
     Every source gets a slot at least, and the rounding of shares goes to the
     sources that are owed most.  The table has one row per slot.
     """
-    named = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    ranked = named.agg(F.array_sort(F.collect_list(F.struct(F.col("source").cast("string").alias("source"), "weight"))).alias("s"))
-    steps = [
-        ("n", f"greatest({period}, 4 * size(s))"),
-        ("total", "aggregate(s, 0D, (a, x) -> a + x.weight)"),
-        # One slot for each source, the rest by weight; what rounding leaves goes to the largest remainders.
-        ("due", "transform(s, x -> x.weight / total * (n - size(s)))"),
-        ("left", "n - size(s) - aggregate(due, 0, (a, x) -> a + int(floor(x)))"),
-        ("owed", "slice(reverse(array_sort(transform(due, (x, i) -> struct(x - floor(x) as part, i as i)))), 1, left)"),
-        ("share", "transform(due, (x, i) -> 1 + int(floor(x)) + int(exists(owed, o -> o.i = i)))"),
-        ("slots", """aggregate(
-            sequence(0, n - 1),
-            struct(transform(share, x -> 0) as done, cast(array() as array<int>) as run),
-            (state, t) -> transform(
-                array(array_min(filter(
-                    transform(state.done, (k, i) -> struct(
-                        int(ceil((k + 1) * bigint(n) / share[i])) as deadline, i as i, k < share[i] and floor(k * bigint(n) / share[i]) <= t as ready)),
-                    x -> x.ready)).i),
-                next -> struct(transform(state.done, (k, i) -> k + int(i = next)) as done, array_append(state.run, next) as run))[0],
-            state -> state.run)"""),
-    ]
-    table = ranked.where("size(s) > 0")
-    for name, expression in steps:
-        table = table.withColumn(name, F.expr(expression))
-    slots = table.select("s", "share", "n", F.posexplode("slots").alias("at", "i"))
+    named = weights.where("weight > 0").groupBy(F.col("source").cast("string").alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
+    every = Window.partitionBy()
+    sized = named.withColumns({"total": F.sum("weight").over(every), "count": F.count("weight").over(every)})
+    # One slot for each source, the rest by weight; what rounding leaves goes to the largest remainders.
+    sized = sized.withColumn("n", F.greatest(F.lit(period), 4 * F.col("count"))).withColumn("due", F.expr("weight / total * (n - count)"))
+    sized = sized.withColumn("left", F.expr("n - count") - F.sum(F.floor("due")).over(every))
+    owed = F.row_number().over(every.orderBy(F.expr("floor(due) - due"), "source"))
+    sized = sized.withColumn("share", 1 + F.floor("due") + (owed <= F.col("left")).cast("long"))
+    table = sized.agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("s"), F.max("n").alias("n")).where("n is not null")
+    slots = """aggregate(
+        sequence(0L, n - 1),
+        struct(transform(s, x -> 0L) as done, cast(array() as array<int>) as run, s.share as share, n as n),
+        (state, t) -> transform(
+            array(array_min(filter(
+                transform(state.done, (k, i) -> struct(
+                    ceil((k + 1) * state.n / state.share[i]) as deadline, i as i,
+                    k < state.share[i] and floor(k * state.n / state.share[i]) <= t as ready)),
+                x -> x.ready)).i),
+            next -> struct(
+                transform(state.done, (k, i) -> k + bigint(i = next)) as done, array_append(state.run, next) as run,
+                state.share as share, state.n as n))[0],
+        state -> state.run)"""
+    table = table.withColumn("slots", F.expr(slots))
+    slots = table.select("s", "n", F.posexplode("slots").alias("at", "i"))
     turn = F.row_number().over(Window.partitionBy("i").orderBy("at")) - 1
-    return slots.select(F.expr("s[i].source").alias("source"), F.expr("share[i]").alias("share"), turn.alias("turn"), "at", F.col("n").alias("period"))
+    return slots.select(F.expr("s[i].source").alias("source"), F.expr("s[i].share").alias("share"), turn.alias("turn"), "at", F.col("n").alias("period"))
 
 
 def mix(docs: DataFrame, weights: DataFrame, buckets: int, block_chars: int = BLOCK_CHARS, period: int = PERIOD) -> DataFrame:

@@ -22,13 +22,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,6 +74,14 @@ def unpack(data: bytes, width: int, start: int, count: int) -> np.ndarray:
     return rows.ravel()[start - low * 64 : start - low * 64 + count]
 
 
+def _latin(pattern: str) -> str:
+    """The pattern with its Unicode classes L and N spelled out for Latin-1."""
+    for kind in "LN":
+        members = "".join(chr(c) for c in range(256) if unicodedata.category(chr(c))[0] == kind)
+        pattern = pattern.replace(rf"[\p{{{kind}}}]", f"[{members}]").replace(rf"\p{{{kind}}}", members)
+    return pattern
+
+
 class WordIds:
     """Token ids of texts, as little-endian 32-bit integers.
 
@@ -93,7 +102,7 @@ class WordIds:
         self._tokenizer = Tokenizer.from_str(tokenizer)
         if self._plain("a b").tolist() != [*self._plain("a"), *self._plain("b")]:
             raise ValueError("the vocabulary must not hold white space")
-        self._pattern = regex.compile(json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._pattern = re.compile(_latin(json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]))
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._mark = self._plain(self.MARK)[0]
         self._words: dict[str, bytes] = {}
@@ -212,8 +221,9 @@ def _per_document(fields: Callable[[np.ndarray], list], schema: pa.Schema) -> Ca
         for batch in batches:
             for block in batch.to_pylist():
                 at, rows = 0, []
+                ids = unpack(block["data"], block["width"], 0, sum(block["counts"]))
                 for doc_id, n in zip(block["doc_ids"], block["counts"], strict=True):
-                    rows.append([doc_id, block["start"] + at, n, *fields(unpack(block["data"], block["width"], at, n))])
+                    rows.append([doc_id, block["start"] + at, n, *fields(ids[at : at + n])])
                     at += n
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
