@@ -42,9 +42,10 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 NEIGHBOURS = 16
 _ORDERS = (np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F), np.uint64(0x2545F4914F6CDD1D))
-_COUNT_BITS, _COUNT_SLICES = 21, 64
+_COUNT_BITS, _COUNT_SLICES = 23, 64
 _PARTS = 1 << 10
 _SET_BITS = 24
+INNER = 128
 
 
 def _pack(values: np.ndarray, size: int) -> bytes:
@@ -57,9 +58,21 @@ def _unpack(data: bytes, size: int) -> np.ndarray:
 
 
 def _prefix(ranks: np.ndarray) -> np.ndarray:
-    """The smallest ranks, one of which every similar set must share."""
+    """The smallest ranks in order, one of which every similar set must share."""
     size = len(ranks) - -(-PERCENT * len(ranks) // 100) + 1
-    return np.partition(ranks, size - 1)[:size]
+    return np.sort(np.partition(ranks, size - 1)[:size])
+
+
+def _needed(n: int, other: int) -> int:
+    """How many first tokens of a set of ``n`` hold one of a similar set of ``other``."""
+    return n - -(-PERCENT * (n + other) // (100 + PERCENT)) + 1
+
+
+def _may_link(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sizes allow a link through this token.  The smaller of two
+    similar sets has a shared token among its ``INNER`` ones."""
+    x, y = a & 127, b & 127
+    return (abs(x - y) <= 4) & (((a >= INNER) & (x <= y)) | ((b >= INNER) & (y <= x)))
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -90,26 +103,28 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n[row], names[row] = len(found), name
             if name not in seen:
                 seen.add(name)
-                filters[row] = b"".join(_pack(_prefix(mix(found + salt)), 3) for salt in _ORDERS[1:])
+                filters[row] = b"".join(_prefix(mix(found + salt)).astype("<u4").tobytes() for salt in _ORDERS[1:])
                 np.add.at(counts, (found >> np.uint64(64 - _COUNT_BITS)).astype(np.int64), 1)
         none = pa.nulls(batch.num_rows)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(filters, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
     for i, part in enumerate(np.split(counts, _COUNT_SLICES)):
-        yield pa.RecordBatch.from_pylist([{"slice": i, "counts": zlib.compress(part.tobytes(), 1)}], schema)
+        yield pa.RecordBatch.from_pylist([{"slice": i, "counts": zlib.compress(np.minimum(part, 255).astype(np.uint8).tobytes(), 1)}], schema)
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the counts of each slice; a bit marks those well above the mean."""
+    """Sum the counts of each slice, and grade them from 0 (near the mean, as
+    rare tokens are) to 7 by how far they lie above it."""
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for i, data in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-            totals[i] = totals.get(i, 0) + np.frombuffer(zlib.decompress(data), np.uint32).astype(np.int64)
+            totals[i] = totals.get(i, 0) + np.frombuffer(zlib.decompress(data), np.uint8).astype(np.int64)
     for i, total in totals.items():
-        bits = np.packbits(total > 4 * total.mean() + 4)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "bits": pa.array([bits.tobytes()])})
+        above = np.maximum(total - total.mean(), 0) / (4 + 2 * total.mean() ** 0.5)
+        grades = np.minimum(np.log2(above + 1), 7).astype(np.uint8)
+        yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "grades": pa.array([zlib.compress(grades.tobytes(), 1)])})
 
 
-def _prefixes(frequent: np.ndarray) -> Callable:
+def _prefixes(grades: np.ndarray) -> Callable:
     """Rare-first prefixes of all sets, packed by parts of the token range."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,11 +135,13 @@ def _prefixes(frequent: np.ndarray) -> Callable:
                 if name in seen:
                     continue
                 seen.add(name)
-                common = frequent[(found >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)].astype(np.uint64)
-                tokens.append(_prefix(mix(found + _ORDERS[0]) >> np.uint64(1) | common << np.uint64(63)))
+                grade = grades[(found >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)].astype(np.uint64)
+                tokens.append(_prefix(mix(found + _ORDERS[0]) >> np.uint64(3) | grade << np.uint64(61)))
                 names.append(np.full(len(tokens[-1]), name, np.int64))
                 # Sizes in steps of a tenth; similar sets are at most four steps apart.
-                sizes.append(np.full(len(tokens[-1]), np.log(len(found)) / np.log(1.1), np.uint8))
+                size = np.full(len(tokens[-1]), min(np.log(len(found)) / np.log(1.1), 127), np.uint8)
+                size[: _needed(len(found), len(found))] |= INNER
+                sizes.append(size)
             if not tokens:
                 continue
             token, name, size = map(np.concatenate, (tokens, names, sizes))
@@ -158,7 +175,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     token, name, size = token[keep], name[keep], size[keep]
     pairs = []
     for step in range(1, NEIGHBOURS + 1):
-        at = np.flatnonzero((token[step:] == token[:-step]) & (abs(size[step:] - size[:-step]) <= 4))
+        at = np.flatnonzero((token[step:] == token[:-step]) & _may_link(size[step:], size[:-step]))
         pairs.append(np.stack([name[at], name[at + step]], 1))
     pairs = np.unique(np.concatenate(pairs), axis=0)
     starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
@@ -177,8 +194,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _passes(a: bytes, b: bytes) -> bool:
     """Whether two sets share a prefix token under each hashed order."""
-    half = lambda x: (x[: len(x) // 2], x[len(x) // 2 :])
-    return all(len(np.intersect1d(_unpack(x, 3), _unpack(y, 3))) for x, y in zip(half(a), half(b), strict=True))
+    x, y = (np.frombuffer(d, "<u4").reshape(len(_ORDERS) - 1, -1) for d in (a, b))
+    # A prefix tells its set's size to within three tokens.
+    n, m = 4 * x.shape[1] - 4, 4 * y.shape[1] - 4
+    x, y = x[:, : _needed(n, m) + 3], y[:, : _needed(m, n) + 3]
+    for one, two in zip(x, y, strict=True):
+        both = np.sort(np.concatenate([one, two]))
+        if not (both[1:] == both[:-1]).any():
+            return False
+    return True
 
 
 def _similar(a: bytes, b: bytes) -> bool:
@@ -256,13 +280,13 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     texts = rows.select("text")
     rows.mapInArrow(_describe, "doc_id long, n long, name long, filters binary, slice int, counts binary").write.parquet(f"{folder}/sets")
     stored = spark.read.parquet(f"{folder}/sets")
-    counted = stored.where("slice is not null").select("slice", "counts").repartition("slice").mapInArrow(_frequent, "slice int, bits binary")
-    bits = {r.slice: r.bits for r in counted.collect()}
-    frequent = np.unpackbits(np.frombuffer(b"".join(bits[i] for i in sorted(bits)), np.uint8)) if bits else np.zeros(1 << _COUNT_BITS, np.uint8)
+    counted = stored.where("slice is not null").select("slice", "counts").repartition("slice").mapInArrow(_frequent, "slice int, grades binary")
+    graded = {r.slice: zlib.decompress(r.grades) for r in counted.collect()}
+    grades = np.frombuffer(b"".join(graded[i] for i in sorted(graded)) or bytes(1 << _COUNT_BITS), np.uint8)
     described = stored.where("slice is null")
     filters = described.where("filters is not null").groupBy("name").agg(F.first("filters").alias("data"))
 
-    packed = texts.mapInArrow(_prefixes(frequent), "part int, tokens binary, names binary, sizes binary")
+    packed = texts.mapInArrow(_prefixes(grades), "part int, tokens binary, names binary, sizes binary")
     packed.repartition("part").mapInArrow(_neighbours, "token long, a long, b long, size long").write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
@@ -279,7 +303,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     members = members.join(split, "token").checkpoint()
     if members.limit(1).count():
         one, two = members.alias("one"), members.alias("two")
-        apart: Column = F.expr("one.token = two.token and one.a < two.a and one.root <> two.root and abs(one.size - two.size) <= 4")
+        apart: Column = F.expr("one.token = two.token and one.a < two.a and one.root <> two.root and abs((one.size & 127) - (two.size & 127)) <= 4 and (one.size | two.size) >= 128")
         more = links(one.join(two, apart).select(F.col("one.a").alias("a"), F.col("two.a").alias("b")))
         if more.limit(1).count():
             roots = components(linked.union(more))
