@@ -149,7 +149,8 @@ def address_mentions(text: Column, k: int = 5) -> Column:
     return F.slice(F.array_distinct(cleaned), 1, k)
 
 
-BULLET = f"^[・\\-*0-9+.)]{X.S}"
+# A list mark: a sign, or a number with its point or bracket; "24時間" keeps its digits.
+BULLET = "^(?:[・●■◆*+-]|[(（]?[0-9０-９]{1,2}[.)．）](?![0-9０-９]))[ \\t　]*"
 
 
 def offering_lines(lines: Column, keywords: list[str], k: int = 10) -> Column:

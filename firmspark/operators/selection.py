@@ -22,7 +22,7 @@ def select_work(raw: DataFrame, industry: str | None = None, limit: int | None =
     first ``limit`` by website (a distributed top-k); no limit gives all."""
     rows = raw if not industry else raw.where(F.col("industry") == F.lit(industry))
     rows = rows.select(*WORK_COLUMNS)
-    return rows.orderBy(*WORK_COLUMNS).limit(limit) if limit else rows
+    return rows.orderBy(*WORK_COLUMNS).limit(limit) if limit is not None else rows
 
 
 SELECT_WORK_SQL = """

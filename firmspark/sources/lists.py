@@ -67,8 +67,8 @@ def rejected_per_file(company_lists: DataFrame) -> DataFrame:
     )
 
 
-def _committed_dates(spark: SparkSession, path: str) -> set[str]:
-    """Load dates recorded as complete by earlier appends to ``path``."""
+def _committed_loads(spark: SparkSession, path: str) -> set[str]:
+    """Loads recorded as complete by earlier appends to ``path``."""
     folder = f"{path}/_commits"
     if not list_names(spark, folder):
         return set()
@@ -78,31 +78,36 @@ def _committed_dates(spark: SparkSession, path: str) -> set[str]:
 def append_raw(raw: DataFrame, path: str) -> list[str]:
     """Append raw rows to the table at ``path``, partitioned by load date.
 
-    Each load date is written whole: a date already committed (listed in a
-    commit manifest under ``_commits``) is skipped, and a date left
-    half-written by a stopped run is rewritten in place with dynamic
-    partition overwrite before its manifest is written.  A rerun after a stop
-    therefore neither doubles nor loses rows.  Returns the dates written.
+    The rows of one date in one append are a load, named by a digest of their
+    content.  A load already committed (listed in a manifest under
+    ``_commits``) is skipped, so a rerun adds nothing, while another list of
+    the same date is a load of its own and is added.  Each load has its own
+    folder, and one left half-written by a stopped run is rewritten in place
+    before its manifest is written.  Returns the dates written.
     """
     spark = raw.sparkSession
-    committed = _committed_dates(spark, path)
-    dates = [str(r["load_date"]) for r in raw.select("load_date").distinct().collect()]
-    todo = sorted(d for d in dates if d not in committed)
+    row = F.xxhash64(*RAW_COLUMNS)
+    digest = F.concat_ws("-", F.count(F.lit(1)), F.hex(F.bit_xor(row)), F.sum(F.pmod(row, F.lit(1_000_003))))
+    loads = raw.groupBy("load_date").agg(digest.alias("load"))
+    named = [(r["load_date"], r["load"]) for r in loads.collect()]
+    committed = _committed_loads(spark, path)
+    todo = sorted((str(date), load, date) for date, load in named if f"{date} {load}" not in committed)
     if not todo:
         return []
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    chosen = spark.createDataFrame([(date, load) for _, load, date in todo], "_date date, load string")
     (
-        raw.where(F.col("load_date").cast("string").isin(todo))
-        .select(*RAW_COLUMNS)
+        raw.join(F.broadcast(chosen), F.col("load_date").eqNullSafe(F.col("_date")))
+        .select(*RAW_COLUMNS, "load")
         # Range-partitioned by date and website: a large load day is split
         # over several writers and small days share one, so files stay few.
         .repartitionByRange("load_date", "website")
         .write.mode("overwrite")
-        .partitionBy("load_date")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_date", "load")
         .parquet(path)
     )
-    write_text(spark, f"{path}/_commits/{uuid.uuid4().hex}.txt", "\n".join(todo) + "\n")
-    return todo
+    write_text(spark, f"{path}/_commits/{uuid.uuid4().hex}.txt", "\n".join(f"{date} {load}" for date, load, _ in todo) + "\n")
+    return [date for date, _, _ in todo]
 
 
 def repair_list_cells(company_lists: DataFrame) -> DataFrame:

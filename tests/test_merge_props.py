@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from firmspark.operators import merge
 from firmspark.session import run_folder
 from firmspark.sources import lists
@@ -110,3 +112,7 @@ def test_raw_append_is_not_doubled_by_a_rerun(spark):
     again = lists.append_raw(raw, path)
     assert first and again == []
     assert spark.read.parquet(path).count() == raw.count()
+    # Another list that was loaded on a date already in the table is added.
+    other = raw.limit(9).withColumn("notes", F.lit("another list"))
+    assert lists.append_raw(other, path) and lists.append_raw(other, path) == []
+    assert spark.read.parquet(path).count() == raw.count() + 9
