@@ -24,6 +24,7 @@ EMPTY = "array<string>"
 PROFILE_COLUMNS = [
     "website", "name", "industry", "hq_address_raw", "prefecture_name", "overview_text", "pain_hypotheses",
     "employee_count", "status", "signals", "last_crawled_at", "created_at", "updated_at",
+    "name_legal", "services_text", "products_text", "personalization_notes", "employee_count_source_url", "location_source",
 ]
 
 
@@ -150,7 +151,39 @@ def _as_updates(rows: DataFrame, seq: Column) -> DataFrame:
 
 
 def _conform_target(profiles: DataFrame) -> DataFrame:
-    return profiles.select(*PROFILE_COLUMNS)
+    return _as_updates(profiles, F.lit(0)).drop("seq")
+
+
+def _keep_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Updates that never replace a stored value by nothing.
+
+    A blank text or an unknown headcount takes the stored value, fewer than
+    three hypotheses give way to a longer stored list, and a guessed location
+    gives way to a stored address that is no guess.
+    """
+    old = stored.select(*[F.col(c).alias(f"__{c}") for c in PROFILE_COLUMNS])
+    joined = updates.join(old, F.col("website") == F.col("__website"), "left")
+    guesses = ["name", "industry", "default"]
+    guess = F.coalesce(F.col("location_source").isin(guesses), F.lit(False)) & ~F.coalesce(F.col("__location_source").isin(guesses), F.lit(False))
+    blank = lambda c: F.coalesce(F.trim(c), F.lit("")) == ""
+    place = ["hq_address_raw", "prefecture_name", "location_source"]
+    keep_place = blank("hq_address_raw") | (guess & ~blank("__hq_address_raw"))
+    kept = {}
+    for c in ["name", "industry", "overview_text", "name_legal", "services_text", "products_text", "personalization_notes", "employee_count_source_url"]:
+        kept[c] = F.when(blank(c), F.coalesce(f"__{c}", c)).otherwise(F.col(c))
+    for c in place:
+        kept[c] = F.when(keep_place | (blank(c) if c == "prefecture_name" else F.lit(False)), F.coalesce(f"__{c}", c)).otherwise(F.col(c))
+    size = lambda c: F.coalesce(F.size(c), F.lit(0))
+    shorter = (size("pain_hypotheses") < 3) & (size("__pain_hypotheses") > size("pain_hypotheses"))
+    kept["pain_hypotheses"] = F.when(shorter, F.col("__pain_hypotheses")).otherwise(F.col("pain_hypotheses"))
+    known = F.coalesce(F.col("employee_count") > 0, F.lit(False))
+    kept["employee_count"] = F.when(known, F.col("employee_count")).otherwise(F.coalesce("__employee_count", "employee_count"))
+    return joined.select(*[kept[c].alias(c) if c in kept else F.col(c) for c in updates.columns])
+
+
+def _upsert(profiles: DataFrame, written: DataFrame, as_of: dt.datetime) -> DataFrame:
+    target = _conform_target(profiles)
+    return merge.upsert_profiles(target, _keep_stored(written, target), as_of=as_of)
 
 
 # Queued enrichment -----------------------------------------------------------------
@@ -192,9 +225,9 @@ def enrich_phased(
         "website", F.col("__wname").alias("name"), F.col("__wind").alias("industry"), F.col("__wpref").alias("prefecture")
     )
     requests = exchange.search_requests(pending, "discover")
-    written = finished.select(*PROFILE_COLUMNS).unionByName(_as_updates(stand_ins, F.lit(0)).drop("seq"))
+    written = _as_updates(finished, F.lit(0)).drop("seq").unionByName(_as_updates(stand_ins, F.lit(0)).drop("seq"))
     updates = _as_updates(written, F.lit(1))
-    merged = merge.upsert_profiles(_conform_target(profiles), updates, as_of=as_of)
+    merged = _upsert(profiles, updates, as_of)
     return EnrichResult(merged, written, requests)
 
 
@@ -233,7 +266,7 @@ def enrich_with_fallback(
     done = primary.select(*[c for c in PROFILE_COLUMNS if c in primary.columns]).unionByName(fallback, allowMissingColumns=True)
     done = done.withColumns({"status": F.lit("ok"), "last_crawled_at": ts, "created_at": ts, "updated_at": ts})
     written = _as_updates(done, F.lit(1))
-    merged = merge.upsert_profiles(_conform_target(profiles), written, as_of=as_of)
+    merged = _upsert(profiles, written, as_of)
     pending = rest.join(merged_facts.select("__k"), "__k", "left_anti").select("website", "name", "industry", "prefecture")
     return EnrichResult(merged, written.drop("seq"), exchange.search_requests(pending, "profile"))
 
@@ -266,7 +299,7 @@ def enrich_direct(work: DataFrame, profiles: DataFrame, replies: DataFrame, as_o
         ts.alias("last_crawled_at"), ts.alias("created_at"), ts.alias("updated_at"),
     )
     written = _as_updates(done, F.lit(1))
-    merged = merge.upsert_profiles(_conform_target(profiles), written, as_of=as_of)
+    merged = _upsert(profiles, written, as_of)
     pending = w.join(synth.select("__k"), "__k", "left_anti").select("website", "name", "industry", "prefecture")
     return EnrichResult(merged, written.drop("seq"), exchange.search_requests(pending, "address"))
 

@@ -578,7 +578,7 @@ def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
     )
     names = [n for n in list_names(spark, versions) if n.startswith("batch=")]
     if not names:
-        return _t(spark, folder, "profiles").select(*jobs.PROFILE_COLUMNS)
+        return _t(spark, folder, "profiles")
     last = max(names, key=lambda n: int(n.split("=", 1)[1]))
     return spark.read.parquet(f"{versions}/{last}")
 
