@@ -209,11 +209,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, order: list[st
 
 
 def _starts(blocks: DataFrame) -> DataFrame:
-    """Add ``start``: ids of all blocks before each block.  The running sum is
-    over one row per shard."""
+    """Add ``start``: ids of all blocks before each block.  The running sum and
+    the broadcast hold one row per shard, that is per task that wrote the store."""
     sizes = blocks.groupBy("shard").agg(F.sum(F.expr("aggregate(counts, 0L, (a, x) -> a + x)")).alias("n"))
     before = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
-    return blocks.join(sizes.select("shard", before.alias("before")), "shard").withColumn("start", F.col("before") + F.col("first"))
+    return blocks.join(F.broadcast(sizes.select("shard", before.alias("before"))), "shard").withColumn("start", F.col("before") + F.col("first"))
 
 
 def _per_document(fields: Callable[[np.ndarray], list], schema: pa.Schema) -> Callable:
