@@ -20,6 +20,7 @@ from ..functions.lexicon import (
     PREFECTURES,
     SIZE_CHALLENGES,
     STOCK_SENTENCES,
+    SUCCESS_STATUSES,
     URL_PLACE_HINTS,
 )
 from ..functions.text import PY_WS, first_contained, nz, prefecture_in, site_key, trim_ws
@@ -158,8 +159,9 @@ DEFAULT_CHALLENGE = "業務効率化"
 
 
 def first_line(text: Column) -> Column:
-    """First non-blank line of bullet text, without its bullet."""
-    lines = F.filter(F.transform(F.split(nz(text), "\n"), lambda x: trim_ws(F.regexp_replace(x, "^・", ""), PY_WS)), lambda x: x != "")
+    """First non-blank item of bullet text, without its bullet, also where
+    cleaning has turned line breaks into spaces."""
+    lines = F.filter(F.transform(F.split(nz(text), f"\n|{PY_WS}(?=・)"), lambda x: trim_ws(F.regexp_replace(x, "^・", ""), PY_WS)), lambda x: x != "")
     return F.try_element_at(lines, F.lit(1))
 
 
@@ -250,14 +252,14 @@ def fill_overviews(profiles: DataFrame, style: str = "expand", min_len: int = 30
 
 
 def strip_boilerplate(profiles: DataFrame, phrases: list[str] | None = None, sentences: list[str] | None = None, min_len: int = 100) -> DataFrame:
-    """Remove disclaimer phrases and stock sentences from overviews, then
+    """Remove stock sentences and disclaimer phrases from overviews, then
     blank lines; text left under ``min_len`` characters becomes the basic
     template.  Empty overviews stay empty."""
     phrases = BOILERPLATE_PHRASES if phrases is None else phrases
     sentences = STOCK_SENTENCES if sentences is None else sentences
     ov = F.col("overview_text")
     out = ov
-    for p in list(phrases) + list(sentences):
+    for p in list(sentences) + list(phrases):
         out = F.replace(out, F.lit(p), F.lit(""))
     out = F.regexp_replace(out, f"\\n{PY_WS}*\\n+", "\n\n")
     out = F.regexp_replace(out, f"\\n{PY_WS}*\\n", "\n")
@@ -402,7 +404,6 @@ def complete_addresses(profiles: DataFrame, elements: DataFrame, companies: Data
 # Failure records and signals --------------------------------------------------------
 
 FAILURE_SHAPES = ["minimal", "templated"]
-STOCK_CHALLENGES = ["業務効率化", "コスト削減", "顧客満足度向上"]
 
 
 def failure_records(failures: DataFrame, profiles: DataFrame, shape: str = "minimal") -> DataFrame:
@@ -421,16 +422,17 @@ def failure_records(failures: DataFrame, profiles: DataFrame, shape: str = "mini
                         F.array().cast(EMPTY).alias("pain_hypotheses"), F.lit(None).cast("string").alias("overview_text"))
     if shape == "templated":
         return f.select("website", "name", "industry", F.lit("error").alias("status"), signals.alias("signals"),
-                        F.array(*[F.lit(c) for c in STOCK_CHALLENGES]).alias("pain_hypotheses"),
+                        F.array(*[F.lit(c) for c in GENERIC_CHALLENGES]).alias("pain_hypotheses"),
                         overview_template(nz("name"), nz("industry")).alias("overview_text"))
     raise ValueError(f"unknown failure shape {shape!r}")
 
 
 def latest_failures(task_log: DataFrame) -> DataFrame:
-    """Companies whose latest attempt failed, with its error text.  The
+    """Companies whose latest attempt neither succeeded nor was skipped, with
+    its error text; an attempt without a status has failed.  The
     latest attempt per company is a map-side ``max_by``."""
     last = task_log.groupBy("website").agg(F.max_by(F.struct("status", "error"), F.struct("event_time", "attempt_id")).alias("l"))
-    return last.where(F.col("l.status").isin("error", "failed")).select("website", F.col("l.error").alias("error"))
+    return last.where(~F.coalesce("l.status", F.lit("")).isin(*SUCCESS_STATUSES, "skipped")).select("website", F.col("l.error").alias("error"))
 
 
 def attach_signals(profiles: DataFrame, buckets: DataFrame, elements: DataFrame, as_of) -> DataFrame:

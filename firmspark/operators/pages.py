@@ -26,10 +26,10 @@ PAGE_TEXT_SCHEMA = (
 )
 
 
-def page_text(pages: DataFrame, profile: str = "semantic", limit: int | None = None) -> DataFrame:
+def page_text(pages: DataFrame, profile: str = "semantic", limit: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Title, main text (chrome removed), line-broken text and length per
-    page, whole unless a character ``limit`` is given.  Failed fetches keep
-    their status and get empty text."""
+    page, whole unless a character ``limit`` is given, and the columns named
+    in ``keep``.  Failed fetches keep their status and get empty text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -43,10 +43,13 @@ def page_text(pages: DataFrame, profile: str = "semantic", limit: int | None = N
             out["text"] = [r[1] for r in rows]
             out["lines"] = [r[2] for r in rows]
             out["length"] = [r[3] for r in rows]
+            for c in keep:
+                out[c] = b[c]
             yield out
 
-    cols = pages.select("page_id", "website", "url", "page_type", "status", "html")
-    return cols.mapInPandas(run, PAGE_TEXT_SCHEMA)
+    cols = pages.select("page_id", "website", "url", "page_type", "status", "html", *keep)
+    kept = "".join(f", {c} {pages.schema[c].dataType.simpleString()}" for c in keep)
+    return cols.mapInPandas(run, PAGE_TEXT_SCHEMA + kept)
 
 
 SECTION_SCHEMA = "page_id long, website string, kind string, keyword_rank int, keyword string, section_no int, text string"
@@ -138,12 +141,12 @@ SELECT page_id, website, CAST(pos AS INTEGER) AS pos, url FROM k WHERE pos <= 5
 # Facts stated on pages -----------------------------------------------------------
 
 POSTAL = f"〒{X.S}[0-9０-９]{{3}}-?[0-9０-９]{{4}}"
-PREF_LED = "(?:" + "|".join(PREFECTURES) + ")[^。\\n\\r]{0,50}"
+PREF_LED = "(?:" + "|".join(PREFECTURES) + ")(?![にのはがをで）)、])[^。\\n\\r]*"
 
 
 def address_mentions(text: Column, k: int = 5) -> Column:
     """Distinct postal codes, then prefecture-led fragments (a full
-    prefecture name plus up to 50 characters on its line), first ``k``."""
+    prefecture name with the rest of its line), first ``k``."""
     found = F.concat(F.regexp_extract_all(text, F.lit(POSTAL), 0), F.regexp_extract_all(text, F.lit(PREF_LED), 0))
     cleaned = F.filter(F.transform(found, lambda m: trim_ws(m, PY_WS)), lambda m: m != "")
     return F.slice(F.array_distinct(cleaned), 1, k)
@@ -153,61 +156,83 @@ def address_mentions(text: Column, k: int = 5) -> Column:
 BULLET = "^(?:[・●■◆*+-]|[(（]?[0-9０-９]{1,2}[.)．）](?![0-9０-９]))[ \\t　]*"
 
 
-def offering_lines(lines: Column, keywords: list[str], k: int = 10) -> Column:
-    """Lines holding one of ``keywords``, less one leading bullet character,
-    white space collapsed, of 11-99 characters; first ``k``."""
-    split = F.transform(F.split(nz(lines), "\n"), lambda ln: trim_ws(ln, PY_WS))
-    hits = F.filter(split, lambda ln: contains_any(ln, keywords))
-    cleaned = F.transform(hits, lambda ln: F.regexp_replace(F.regexp_replace(ln, BULLET, ""), f"{PY_WS}+", " "))
-    return F.slice(F.filter(cleaned, lambda ln: (F.length(ln) > 10) & (F.length(ln) < 100)), 1, k)
+# Headings under which pages list what a company offers, and lines that end
+# such a list: other headings and the labels of company tables.
+SERVICE_HEADINGS = ["事業内容", "業務内容", "事業紹介", "サービス", "サービス内容", "サービス一覧"]
+PRODUCT_HEADINGS = ["製品", "製品情報", "製品一覧", "商品", "商品紹介", "取扱商品"]
+OTHER_LINES = [
+    "会社名", "商号", "所在地", "本社", "設立", "創業", "資本金", "従業員数", "代表者", "沿革", "会社概要", "企業情報",
+    "ニュース", "お知らせ", "採用情報", "アクセス", "お問い合わせ",
+]
+_LIST_END = "(?:" + "|".join(SERVICE_HEADINGS + PRODUCT_HEADINGS + OTHER_LINES) + ")(?:[:：\\n]|$)"
+
+
+def offering_lines(lines: Column, keywords: list[str], k: int = 10, headings: list[str] = ()) -> Column:
+    """The items listed under one of ``headings``; on a page without such a
+    list, the lines that hold one of ``keywords``.  Sentences and paragraphs
+    are no items.  List marks are dropped, repeats removed; first ``k``."""
+    text = nz(lines)
+    named = F.filter(F.split(text, "\n"), lambda ln: contains_any(ln, keywords) & (F.length(ln) > 5))
+    if headings:
+        section = f"(?:^|\\n)(?:{'|'.join(headings)})((?:\\n(?!{_LIST_END})[^\\n。]++(?=\\n|$))++)"
+        listed = F.split(F.array_join(F.regexp_extract_all(text, F.lit(section), 1), ""), "\n")
+        listed = F.filter(listed, lambda ln: ln != "")
+        named = F.when(F.size(listed) > 0, listed).otherwise(named)
+    items = F.transform(named, lambda ln: F.regexp_replace(F.regexp_replace(trim_ws(ln, PY_WS), BULLET, ""), f"{PY_WS}+", " "))
+    return F.slice(F.array_distinct(F.filter(items, lambda ln: (ln != "") & ~ln.contains("。"))), 1, k)
+
+
+# A headcount as company tables and snippets state it: a label, perhaps a date
+# or a qualifier, the number, perhaps in thousands, and the counter.
+HEADCOUNT = (
+    "(?:従業員数?|社員数|職員数|スタッフ数)[\\s　:：]*"
+    "(?:[(（]?[0-9]{4}年(?:[0-9]{1,2}月)?(?:[0-9]{1,2}日)?(?:末|時点|現在)*[)）]?)?"
+    "(?:約|およそ|連結|単体|合計|[\\s　:：])*"
+    "([0-9][0-9,]{0,11}(?:\\.[0-9]+)?)([千万]?)[\\s　]*[名人]"
+)
 
 
-# Employee-count patterns for page text ("first" profile), first match wins.
-PAGE_HEADCOUNT_PATTERNS = [
-    "従業員数[：:]\\s*([0-9]+(?:,[0-9]+)*)",
-    "社員数[：:]\\s*([0-9]+(?:,[0-9]+)*)",
-    "([0-9]+(?:,[0-9]+)*)\\s*名の従業員",
-    "([0-9]+(?:,[0-9]+)*)\\s*人の社員",
-    "従業員\\s*([0-9]+(?:,[0-9]+)*)",
-    "社員\\s*([0-9]+(?:,[0-9]+)*)",
-]
+def stated_headcount(text: Column) -> Column:
+    """The first positive headcount stated in a text, full-width digits and
+    numbers such as 1.2千名 included; NULL when there is none."""
+    plain = F.translate(nz(text), "０１２３４５６７８９，．", "0123456789,.")
+    number = F.replace(F.regexp_extract(plain, HEADCOUNT, 1), F.lit(","), F.lit("")).try_cast("double")
+    unit = F.regexp_extract(plain, HEADCOUNT, 2)
+    people = F.round(number * F.when(unit == "千", 1000).when(unit == "万", 10_000).otherwise(1)).cast("long")
+    return F.when(people > 0, people)
 
 
-def page_headcount(text: Column) -> Column:
-    """The first pattern's first match, commas removed."""
-    return F.coalesce(
-        *[X.to_int(F.replace(F.regexp_extract(text, p, 1), F.lit(","), F.lit(""))) for p in PAGE_HEADCOUNT_PATTERNS]
-    )
+def _offerings(k: int = 10) -> list[Column]:
+    lines = F.col("lines")
+    return [
+        offering_lines(lines, SERVICE_KEYWORDS, k, SERVICE_HEADINGS).alias("services"),
+        offering_lines(lines, PRODUCT_KEYWORDS, k, PRODUCT_HEADINGS).alias("products"),
+    ]
 
 
 def page_facts(texts: DataFrame, max_year: int = 2024) -> DataFrame:
     """One fact row per fetched page: address mentions, headcount, founding
     year, capital, services and products."""
-    t = F.col("text")
+    t = F.col("lines")
     return texts.select(
         "page_id",
         "website",
         "url",
         address_mentions(t).alias("address_mentions"),
-        page_headcount(t).alias("headcount"),
+        stated_headcount(t).alias("headcount"),
         X.founded_year(t, max_year).alias("founded_year"),
         X.capital(t).alias("capital"),
-        offering_lines(F.col("lines"), SERVICE_KEYWORDS).alias("services"),
-        offering_lines(F.col("lines"), PRODUCT_KEYWORDS).alias("products"),
+        *_offerings(),
     )
 
 
 def extract_offerings(texts: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` service and ``k`` product lines per page."""
-    return texts.select(
-        "page_id", "website",
-        offering_lines(F.col("lines"), SERVICE_KEYWORDS, k).alias("services"),
-        offering_lines(F.col("lines"), PRODUCT_KEYWORDS, k).alias("products"),
-    )
+    return texts.select("page_id", "website", *_offerings(k))
 
 
 def page_address_mentions(texts: DataFrame) -> DataFrame:
-    return texts.select("page_id", "website", address_mentions(F.col("text")).alias("mentions"))
+    return texts.select("page_id", "website", address_mentions(F.col("lines")).alias("mentions"))
 
 
 # Cleaning addresses ----------------------------------------------------------------

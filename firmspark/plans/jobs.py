@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import canonical_website, site_key
+from ..functions.text import canonical_website, prefecture_in, site_key
 from ..operators import complete, evidence, exchange, merge, pages, quality, search, selection
 
 AS_OF = merge.DEFAULT_AS_OF
@@ -77,10 +77,10 @@ def finalize_profiles(
 
     Text is cleaned and the key canonicalised; addresses go through the
     completion cascade; fewer than three hypotheses are replaced; missing
-    sales notes are written; signals record the evidence counts, the failed
-    rules and the processing time.  Profiles that fail validation are kept
-    with status ``parse_error`` and a padded overview, and are not validated
-    again.
+    sales notes are written; short overviews are padded.  The filled profile
+    is validated: signals record the evidence counts, the failed rules and the
+    processing time, and profiles that fail are kept with status
+    ``parse_error``.
     """
     for c in ["name_legal", "personalization_notes", "services_text", "products_text"]:
         if c not in profiles.columns:
@@ -113,10 +113,11 @@ def finalize_profiles(
         site_key("website").alias("__k"), F.col("signals").alias("__sig")
     ).dropDuplicates(["__k"])
     p = p.join(signals, "__k", "left")
-    errors = quality.profile_errors()
-    p = p.withColumn("__errors", errors)
+    overview = F.when(F.trim("overview_text") != "", F.col("overview_text"))
+    padded = complete.expand_overview(overview, F.coalesce("name", F.lit("")), F.coalesce("industry", F.lit("")))
+    p = p.withColumn("overview_text", F.when(F.length(overview) >= 300, overview).otherwise(padded))
+    p = p.withColumn("__errors", quality.profile_errors())
     valid = F.size("__errors") == 0
-    pad = complete.expand_overview(F.coalesce("overview_text", F.lit("")), F.coalesce("name", F.lit("")), F.coalesce("industry", F.lit("")))
     sig = F.to_json(F.struct(
         F.get_json_object("__sig", "$.phase_a_urls_found").cast("int").alias("phase_a_urls_found"),
         F.get_json_object("__sig", "$.phase_b_elements_found").cast("int").alias("phase_b_elements_found"),
@@ -126,8 +127,7 @@ def finalize_profiles(
     ts = F.lit(as_of).cast("timestamp")
     return p.select(
         "website", "name", "name_legal", "industry", "hq_address_raw", "prefecture_name",
-        F.when(valid, F.col("overview_text")).otherwise(pad).alias("overview_text"),
-        "services_text", "products_text", "pain_hypotheses", "personalization_notes", "employee_count",
+        "overview_text", "services_text", "products_text", "pain_hypotheses", "personalization_notes", "employee_count",
         F.when(valid, F.lit("ok")).otherwise(F.lit("parse_error")).alias("status"),
         sig.alias("signals"), "location_source",
         ts.alias("last_crawled_at"), ts.alias("created_at"), ts.alias("updated_at"),
@@ -209,7 +209,9 @@ def enrich_phased(
     buckets = search.top_urls_per_category(hits)
     elements = exchange.load_elements(replies)
     synth = exchange.load_synthesized_profiles(replies, profiles)
-    synth_one = _one_per_key(_keyed(synth), "reply_id").drop("website")
+    # The first answer that could be parsed, else the first.
+    synth = synth.withColumn("__order", F.struct(F.col("status") != "ok", "reply_id"))
+    synth_one = _one_per_key(_keyed(synth), "__order").drop("website", "__order")
     joined = todo_k.select(
         "__k", "website", F.col("name").alias("__wname"), F.col("industry").alias("__wind"), F.col("prefecture").alias("__wpref")
     ).join(synth_one, "__k", "left")
@@ -313,6 +315,7 @@ def repair_addresses(
     """Select profiles with poor addresses, resolve an evidence address for
     them (``evidence``), impute a marked coarse location (``impute``), or
     evidence first and imputation for the rest (``both``); patch the table.
+    A good address that only lacks its prefecture is kept, and names it.
     Returns the whole table with ``patched`` and ``location_source``.
 
     Evidence is gathered only for the selected companies: hits and pages are
@@ -320,13 +323,16 @@ def repair_addresses(
     """
     if strategy not in ("evidence", "impute", "both"):
         raise ValueError(f"unknown repair strategy {strategy!r}")
-    poor = profiles.where(selection.poor_address("poor_or_no_prefecture"))
+    is_poor = F.coalesce(selection.poor_address("poor"), F.lit(True))
+    poor = profiles.where(is_poor)
+    unnamed = profiles.where(~is_poor & selection.poor_address("poor_or_no_prefecture"))
+    named = unnamed.select("website", "hq_address_raw", prefecture_in(F.col("hq_address_raw")).alias("prefecture_name"), "location_source")
     keys = poor.select(site_key("website").alias("__k"))
     found = None
     if strategy in ("evidence", "both"):
         own_hits = _keyed(hits).join(keys, "__k", "left_semi").drop("__k")
         own_pages = _keyed(site_pages).join(keys, "__k", "left_semi").drop("__k")
-        cands = evidence.address_candidates(own_hits, pages.page_text(own_pages), poor)
+        cands = evidence.address_candidates(own_hits, pages.page_text(own_pages, keep=("crawl_rank",)), poor)
         found = evidence.resolve_addresses(poor, cands).where(F.col("status") == "found").select(
             "website", F.col("address").alias("e_addr"), F.col("prefecture").alias("e_pref")
         )
@@ -348,6 +354,7 @@ def repair_addresses(
             )
         else:
             patches = guessed.select("website", "hq_address_raw", "prefecture_name", "location_source")
+    patches = patches.unionByName(named.where("prefecture_name is not null"))
     src = patches.select(F.col("website").alias("__w"), F.col("location_source").alias("__src"))
     out = merge.patch_profiles(profiles, patches.withColumn("overview_text", F.lit(None).cast("string")), with_overview=False)
     out = out.join(src.dropDuplicates(["__w"]), out["website"] == src["__w"], "left")
@@ -383,7 +390,7 @@ def repair_text(profiles: DataFrame, hits: DataFrame | None = None, site_pages:
     elif profile == "hedged":
         if hits is None or site_pages is None:
             raise ValueError("hedged repair needs search hits and pages")
-        cands = evidence.address_candidates(hits, pages.page_text(site_pages), profiles)
+        cands = evidence.address_candidates(hits, pages.page_text(site_pages, keep=("crawl_rank",)), profiles)
         found = evidence.resolve_addresses(rows, cands).select("website", "address", "prefecture")
         r = rows.join(found, "website", "left")
         pref = F.coalesce("prefecture", "prefecture_name")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import site_key
 from ..operators import complete, evidence, exchange, facts, merge, news, pages, quality, reports, search, selection
 from ..session import list_names, run_folder
 from ..sources import lists
@@ -389,7 +390,7 @@ def extract_addresses(spark: SparkSession, folder: str) -> DataFrame:
         "website", F.lit("search_hits").alias("source"), F.lit("serp").alias("profile"), F.col("url"), "address", "prefecture"
     )
     texts = pages.page_text(_t(spark, folder, "web_pages"))
-    from_pages = evidence.extract_addresses(texts, "page", "text").select(
+    from_pages = evidence.extract_addresses(texts, "page", "lines").select(
         "website", F.lit("web_pages").alias("source"), F.lit("page").alias("profile"), F.col("url"), "address", "prefecture"
     )
     return from_hits.unionByName(from_pages)
@@ -398,7 +399,7 @@ def extract_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's first valid evidence address, or not_found."""
     profiles = _t(spark, folder, "profiles")
-    texts = pages.page_text(_t(spark, folder, "web_pages"))
+    texts = pages.page_text(_t(spark, folder, "web_pages"), keep=("crawl_rank",))
     cands = evidence.address_candidates(_t(spark, folder, "search_hits"), texts, profiles)
     return evidence.resolve_addresses(profiles, cands)
 
@@ -460,8 +461,9 @@ def failure_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows for companies whose latest attempt failed, never over good rows."""
     profiles = _t(spark, folder, "profiles")
     failed = complete.latest_failures(_t(spark, folder, "task_log"))
-    names = profiles.select("website", "name", "industry")
-    return complete.failure_records(failed.join(names, "website", "left"), profiles, "minimal")
+    names = profiles.groupBy(site_key("website").alias("site")).agg(F.min_by(F.struct("name", "industry"), "website").alias("of"))
+    named = failed.withColumn("site", site_key("website")).join(names, "site", "left").select(*failed.columns, "of.*")
+    return complete.failure_records(named, profiles, "minimal")
 
 
 def attach_signals(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,16 +23,16 @@ def test_hypotheses_rules(spark):
         [
             ("IT・web", 30, ["AI導入を加速", "新社長"]),
             ("不明業界", None, None),
-            ("製造業界", 100, ["コスト高騰", "コスト見直し"]),
+            ("製造業界", 100, ["値上げを発表", "再値上げへ"]),
             ("飲食業界", 0, []),
-            ("IT・web", 5000, ["AIとDXと環境", "人材の育成", "コスト"]),
+            ("IT・web", 5000, ["AIとDXと環境", "採用の強化", "値上げ"]),
         ],
     )
-    assert got[0] == ["技術人材不足", "セキュリティ強化", "資金調達", "AI活用"]
-    assert got[1] == ["業務効率化", "コスト削減", "顧客満足度向上"]
-    assert got[2] == ["品質管理", "コスト削減", "組織拡大"]
-    assert got[3] == ["人手不足", "食材コスト", "業務効率化"]
-    assert got[4] == ["技術人材不足", "セキュリティ強化", "イノベーション", "AI活用", "人材確保"]
+    assert got[0] == ["開発エンジニアの採用難", "集客チャネルの偏り", "限られた人数での業務の兼任", "生成AIの社内ルールづくり"]
+    assert got[1] == ["新しい取引先の開拓", "事務作業の時間短縮", "人材の採用と育成"]
+    assert got[2] == ["熟練技能の継承", "原材料価格の変動", "部門間の情報共有", "価格改定の取引先への説明"]
+    assert got[3] == ["アルバイトの定着", "仕入れ価格の上昇", "新しい取引先の開拓"]
+    assert got[4] == ["開発エンジニアの採用難", "集客チャネルの偏り", "拠点ごとの業務手順の違い", "生成AIの社内ルールづくり", "応募者の母集団づくり"]
     for h in got:
         assert 3 <= len(h) <= 5 and len(set(h)) == len(h)
 
