@@ -5,9 +5,8 @@ as a DataFrame and :func:`store_table` swaps it in atomically.  Updates are
 reduced to one row per key with a map-side ``max_by`` aggregate, so a key
 with very many updates never lands on a single task.  The reduced batch is
 checkpointed to the shared checkpoint folder, so it is computed once and
-survives executor loss; it is then counted, and only when it is provably
-small (against ``broadcast_rows``) is it broadcast, leaving the stored table
-unshuffled.  Otherwise both sides are shuffled on ``website``.
+survives executor loss.  How it is joined to the stored table is left to
+adaptive execution, which measures both sides in bytes.
 """
 
 from __future__ import annotations
@@ -21,9 +20,6 @@ from ..session import checkpoint_root, path_exists, rename, run_folder
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 29, tzinfo=dt.timezone.utc)
 
-# Largest batch, in rows, that is broadcast to every executor.
-BROADCAST_ROWS = 2_000_000
-
 
 def latest_per_key(updates: DataFrame, key: str = "website", seq: str = "seq") -> DataFrame:
     """One update per key: the one with the highest ``seq`` (ties: any)."""
@@ -32,10 +28,6 @@ def latest_per_key(updates: DataFrame, key: str = "website", seq: str = "seq") -
     return latest.select(key, *[F.col("__u")[c].alias(c) for c in cols])
 
 
-def _small(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def _materialise(df: DataFrame) -> DataFrame:
     """Compute a batch once and cut its lineage in the checkpoint folder."""
     checkpoint_root(df.sparkSession)
@@ -46,7 +38,6 @@ def upsert_profiles(
     target: DataFrame,
     updates: DataFrame,
     as_of: dt.datetime = DEFAULT_AS_OF,
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Merge profile versions by exact ``website``.
 
@@ -84,12 +75,6 @@ def upsert_profiles(
         return out
 
     matched = F.col("t.website").isNotNull() & F.col("u.website").isNotNull()
-    if _small(latest, broadcast_rows):
-        ub = F.broadcast(latest).alias("u")
-        kept = t.join(ub, F.col("t.website") == F.col("u.website"), "left").select(*merged(matched))
-        stored_keys = target.select("website").join(F.broadcast(latest.select("website")), "website", "left_semi")
-        inserts = latest.join(F.broadcast(stored_keys), "website", "left_anti").select(*cols)
-        return kept.unionByName(inserts)
     u = latest.alias("u")
     joined = t.join(u, F.col("t.website") == F.col("u.website"), "full_outer")
     return joined.select(*merged(matched))
@@ -100,7 +85,6 @@ def patch_profiles(
     patches: DataFrame,
     with_overview: bool = True,
     on: str = "website",
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Apply address, prefecture and (optionally) overview patches to
     existing rows matched exactly on ``on``; never inserts.  Adds ``patched``."""
@@ -108,8 +92,6 @@ def patch_profiles(
     one = patches.groupBy(on).agg(F.first(F.struct(*fields), ignorenulls=False).alias("__p"))
     one = one.select(F.col(on).alias("__key"), F.lit(True).alias("__hit"), *[F.col("__p")[c].alias(f"__{c}") for c in fields])
     one = _materialise(one)
-    if _small(one, broadcast_rows):
-        one = F.broadcast(one)
     joined = target.join(one, target[on] == F.col("__key"), "left")
     hit = F.coalesce(F.col("__hit"), F.lit(False))
     out = [F.when(hit, F.col(f"__{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c) for c in target.columns]

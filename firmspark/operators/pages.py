@@ -210,20 +210,19 @@ def _offerings(k: int = 10) -> list[Column]:
     ]
 
 
+def stated_facts(max_year: int = 2024) -> list[Column]:
+    """Address mentions, headcount, founding year and capital in a page's lines."""
+    t = F.col("lines")
+    return [
+        address_mentions(t).alias("address_mentions"), stated_headcount(t).alias("headcount"),
+        X.founded_year(t, max_year).alias("founded_year"), X.capital(t).alias("capital"),
+    ]
+
+
 def page_facts(texts: DataFrame, max_year: int = 2024) -> DataFrame:
     """One fact row per fetched page: address mentions, headcount, founding
     year, capital, services and products."""
-    t = F.col("lines")
-    return texts.select(
-        "page_id",
-        "website",
-        "url",
-        address_mentions(t).alias("address_mentions"),
-        stated_headcount(t).alias("headcount"),
-        X.founded_year(t, max_year).alias("founded_year"),
-        X.capital(t).alias("capital"),
-        *_offerings(),
-    )
+    return texts.select("page_id", "website", "url", *stated_facts(max_year), *_offerings())
 
 
 def extract_offerings(texts: DataFrame, k: int = 10) -> DataFrame:

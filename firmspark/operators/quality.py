@@ -148,6 +148,25 @@ def validate_profiles(profiles: DataFrame, **kw) -> DataFrame:
     )
 
 
+# What to tell someone who corrects a field by hand.
+FIELD_MESSAGES = {
+    "website": "Invalid URL format",
+    "name": "Invalid company name",
+    "industry": "Invalid industry",
+    "employee_count": "Invalid employee count",
+    "overview_text": "Invalid overview text length",
+    "pain_hypotheses": "Invalid pain hypotheses count or format",
+}
+
+
+def profile_field_errors(profiles: DataFrame) -> DataFrame:
+    """One row per profile and failed field that has a message; profiles
+    without failures give none."""
+    messages = F.create_map(*[F.lit(x) for pair in FIELD_MESSAGES.items() for x in pair])
+    failed = profiles.select("website", F.explode(profile_errors()).alias("field"))
+    return failed.where(F.col("field").isin(*FIELD_MESSAGES)).select("website", "field", messages[F.col("field")].alias("error"))
+
+
 _PY_WS_SQL = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 
 VALIDATE_PROFILES_SQL = f"""
@@ -171,6 +190,13 @@ SELECT website, len(list_filter(e, lambda x: x IS NOT NULL)) = 0 AS is_valid, li
 """
 
 
+PROFILE_FIELD_ERRORS_SQL = f"""
+WITH v AS ({VALIDATE_PROFILES_SQL}), f AS (SELECT website, unnest(errors) AS field FROM v)
+SELECT website, field, CASE field {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in FIELD_MESSAGES.items())} END AS error
+FROM f WHERE field IN ({", ".join(f"'{k}'" for k in FIELD_MESSAGES)})
+"""
+
+
 ADDRESS_PROFILES = {
     # profile: (minimum length, reject any '内')
     "strict": (20, True),

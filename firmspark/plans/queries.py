@@ -8,7 +8,7 @@ the library; the operators they call take DataFrames and parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import site_key
@@ -170,6 +170,11 @@ def validate_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.validate_profiles(_t(spark, folder, "profiles"))
 
 
+def profile_field_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per profile and invalid field, with the message to show for it."""
+    return quality.profile_field_errors(_t(spark, folder, "profiles"))
+
+
 def validate_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each stored head-office address is acceptable (standard rules)."""
     return quality.validate_addresses(_t(spark, folder, "profiles"), "standard")
@@ -481,15 +486,18 @@ def search_requests(spark: SparkSession, folder: str) -> DataFrame:
     return exchange.search_requests(raw_companies(spark, folder), "address")
 
 
-def page_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    """Per company, the text and facts of its first fetched own-site page."""
-    texts = pages.page_text(_t(spark, folder, "web_pages")).where((F.col("page_type") != "search") & (F.col("length") > 0))
-    facts_ = pages.page_facts(texts).select("page_id", F.struct("address_mentions", "headcount", "founded_year", "capital").alias("facts"))
-    rows = texts.join(facts_, "page_id").join(
-        _t(spark, folder, "web_pages").select("page_id", "crawl_rank"), "page_id"
+def page_evidence(spark: SparkSession, folder: str, enough: int = 30_000) -> DataFrame:
+    """Per company, the text and facts of its own-site pages in crawl order,
+    as many as it takes to have ``enough`` characters."""
+    texts = pages.page_text(_t(spark, folder, "web_pages").where("page_type <> 'search'"), keep=("crawl_rank",)).where("length > 0")
+    rows = texts.select(
+        site_key("website").alias("website"), "crawl_rank", "page_id", "length",
+        F.substring("text", 1, enough).alias("text"), F.struct(*pages.stated_facts()).alias("facts"),
     )
-    best = rows.groupBy("website").agg(F.min_by(F.struct("text", "facts"), F.struct("crawl_rank", "page_id")).alias("b"))
-    return best.select("website", F.col("b.text").alias("page_text"), F.col("b.facts").alias("facts"))
+    earlier = Window.partitionBy("website").orderBy("crawl_rank", "page_id").rowsBetween(Window.unboundedPreceding, -1)
+    needed = rows.withColumn("before", F.coalesce(F.sum("length").over(earlier), F.lit(0))).where(F.col("before") < enough)
+    own = needed.groupBy("website").agg(F.array_sort(F.collect_list(F.struct("crawl_rank", "page_id", "text", "facts"))).alias("own"))
+    return own.select("website", F.array_join("own.text", "\n\n").alias("page_text"), F.col("own.facts").alias("facts"))
 
 
 def model_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Addresses, headcounts and offerings read from snippets and pages, and what
 repairs and finishing do with them."""
 
-from conftest import sf_dir
-from firmspark.operators import complete, evidence, pages, selection
+from conftest import assert_same, duck, sf_dir
+from firmspark.operators import complete, evidence, pages, quality, selection
 from firmspark.plans import queries
 from firmspark.sources.tables import read_table
 from pyspark.sql import functions as F
@@ -83,3 +83,19 @@ def test_attempts_without_success_count_as_failed(spark):
         "website string, status string, attempt_id long",
     ).withColumns({"error": F.lit("e"), "event_time": F.timestamp_seconds("attempt_id")})
     assert {r.website for r in complete.latest_failures(log).collect()} == {"a", "b"}
+
+
+def test_prompts_use_later_pages_when_the_first_is_short(spark, tmp_path):
+    # Made-up pages of one company.
+    page = lambda i, text: (i, "https://a.jp", i, f"https://a.jp/{i}", "about", "success", f"<main><p>{text}</p></main>")
+    rows = [page(1, "短い"), page(2, "従業員数 12名" + "長い説明" * 40)]
+    schema = "page_id long, website string, crawl_rank int, url string, page_type string, status string, html string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "web_pages.parquet"))
+    spark.createDataFrame([("https://a.jp/", "A", "IT")], "website string, name string, industry string").write.parquet(str(tmp_path / "profiles.parquet"))
+    got = queries.model_requests(spark, str(tmp_path)).collect()
+    assert len(got) == 1 and "短い" in got[0].prompt and "長い説明" in got[0].prompt and '"headcount":12' in got[0].prompt
+
+
+def test_field_errors_match_sql(spark):
+    for name in ("sf0.01", "odd"):
+        assert_same(queries.profile_field_errors(spark, sf_dir(name)), duck(sf_dir(name)), quality.PROFILE_FIELD_ERRORS_SQL)

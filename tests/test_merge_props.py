@@ -52,11 +52,16 @@ def test_upsert_is_idempotent(spark):
     assert sorted(once.collect(), key=key) == sorted(twice.collect(), key=key)
 
 
-def test_upsert_shuffle_path_matches_broadcast_path(spark):
-    small = merge.upsert_profiles(_target(spark), _updates(spark))
-    big = merge.upsert_profiles(_target(spark), _updates(spark), broadcast_rows=0)
+def test_upsert_is_the_same_with_and_without_broadcasts(spark):
     key = lambda r: r["website"]
-    assert sorted(small.collect(), key=key) == sorted(big.collect(), key=key)
+    small = sorted(merge.upsert_profiles(_target(spark), _updates(spark)).collect(), key=key)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = sorted(merge.upsert_profiles(_target(spark), _updates(spark)).collect(), key=key)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert small == big
 
 
 def test_patch_never_inserts(spark):
