@@ -26,18 +26,29 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return quality.score_quality(docs, model, ["n_chars"], docs.columns).where(F.col("score") >= quality.THRESHOLD).select(docs.columns)
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a ``key`` made from all of their columns, so that
+    missing or repeated ids never join different documents."""
+    return docs.withColumn("key", F.xxhash64(*docs.columns))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    groups = near_duplicates.link_near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """The document with the smallest id of every group of near copies; one
+    without an id only where no copy has one."""
+    keyed = with_keys(docs)
+    groups = near_duplicates.link_near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    named = keyed.select("key", "doc_id").distinct().join(groups, "key")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    kept = keyed.join(first.select("first.key"), "key", "left_semi").dropDuplicates(["key"])
+    return kept.select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents into which no benchmark item leaks."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    keyed = with_keys(docs)
+    leaks = decontaminate.find_leaks(keyed.select(F.col("key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

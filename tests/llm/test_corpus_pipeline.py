@@ -34,3 +34,17 @@ def test_awkward_documents_pass(spark):
     """Nulls, repeated keys and repeated rows in the stored tables."""
     result = corpus_pipeline.run(spark, sf_dir("odd"))
     assert result.count() > 0
+
+
+def test_missing_and_repeated_ids_lose_no_document(spark):
+    folder = sf_dir("sf0.01")
+    leak = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    # Made-up texts: different ones under one id and without an id, copies, and a benchmark item.
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, text("a")), (None, text("b")), (None, text("c")), (None, text("c")), (1, text("d")), (1, text("e")), (2, text("a")), (3, text("e")), (None, leak), (1, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one = corpus_pipeline.keep_one_of_each(spark, docs, folder)
+    want = {(2, text("a")), (None, text("b")), (None, text("c")), (1, text("d")), (1, text("e"))}
+    assert sorted(map(repr, map(tuple, one.collect()))) == sorted(map(repr, want | {(1, leak)}))
+    clean = corpus_pipeline.drop_leaks(spark, docs, folder)
+    assert sorted(map(repr, map(tuple, clean.collect()))) == sorted(map(repr, rows[:-2]))
