@@ -34,3 +34,25 @@ def test_made_up_pages(spark):
     assert texts[3] == texts[None] == ""
     assert texts[5] == "plain words only"
     assert mt.learn_scores(known.limit(0)).words.max() > 0
+
+
+def test_layout_names_and_kinds_never_empty_an_article(spark):
+    known = spark.read.parquet(f"{sf_dir('sf0.001')}/pages.parquet")
+    text = "<h1>Head</h1><p>A made-up text of some words.</p>"
+    # Made-up pages: boilerplate words in the names of what holds the article.
+    whole = [
+        f'<body class="has-sidebar"><article>{text}</article></body>',
+        f'<nav>Menu</nav><article class="post category-social">{text}</article>',
+        f'<main><div class="with-sidebar"><article>{text}</article></div></main>',
+        f'<form id="page"><div class="menu-open"><main>{text}</main></div></form>',
+        f'<div class="comments-open"><article>{text}</article></div><footer>x</footer>',
+        f'<article>{text}</article><div id="comments"><article class="comment">{"I read it all. " * 20}</article></div>',
+        f'<div class="post">{text}</div><div id="comments"><article class="comment">{"I read it all. " * 20}</article></div>',
+    ]
+    # A kind of block that other pages only show outside their content.
+    links = '<article><p>x</p></article><div class="list"><p>' + "link " * 5000 + "</p></div>"
+    whole.append('<article><div class="list"><h1>Head</h1><p>A made-up text of some words.</p></div></article>')
+    pages = spark.createDataFrame([(i, "u", p) for i, p in enumerate(whole)], "page_id long, url string, html string")
+    scores = mt.learn_scores(known.select("html").unionByName(spark.createDataFrame([(links,)], "html string")))
+    for row in mt.extract_main_text(pages, scores).collect():
+        assert row.text == "Head\nA made-up text of some words.", whole[row.page_id]
