@@ -10,8 +10,9 @@ every task holds; document windows that pass it are joined with the items'
 windows, so only real overlaps are shuffled, and each pair of a document and an
 item is tiled on its own.
 
-Case and punctuation do not count.  An item of fewer words than a window leaks
-only into a text of the same words.  Null and empty texts, and null items,
+Case and punctuation do not count.  In scripts written without spaces every
+character counts as a word.  An item of fewer words than a window leaks into
+every text that holds all of its words in a row.  Null and empty texts, and null items,
 match nothing.  Rows with one ``doc_id`` count as one document, and repeated
 benchmark rows as one item.  Other columns are ignored.
 """
@@ -70,25 +71,36 @@ def tile(seeds: list[tuple[int, int]], window: int) -> list[tuple[int, int, int]
     return tiles
 
 
-def _windows(window: int, key: str, bits: np.ndarray | None) -> Callable:
-    """Rows (key, seed, place, words) for every window whose seed is in the filter."""
+def _windows(window: int, key: str, bits: np.ndarray | None = None, short: tuple[int, ...] = ()) -> Callable:
+    """Rows (key, seed, place, words) for every window.  Without ``bits``, a text
+    of fewer words is one window.  With them, only windows whose seed is in the
+    filter count, and the first of each run of as many words as ``short`` names."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words = hash_words(*text_bytes(part.column("text")), PUNCTUATION)
-                seeds, first = shingle_hashes(words, window)
-                at = np.arange(len(seeds))
-                if bits is not None:
-                    bucket = (seeds >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
-                    at = np.flatnonzero(bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1)
-                row = np.searchsorted(first, at, "right") - 1
-                yield pa.RecordBatch.from_pydict({
-                    key: part.column(key).take(pa.array(row)),
-                    "seed": pa.array(seeds[at].view(np.int64)),
-                    "place": pa.array((at - first[row]).astype(np.int32)),
-                    "n_words": pa.array(np.diff(words.first)[row].astype(np.int32)),
-                })
+                words = hash_words(*text_bytes(part.column("text")), PUNCTUATION, unspaced=True)
+                lengths = np.diff(words.first)
+                for size in (*(range(1, window) if bits is None else short), window):
+                    seeds, first = shingle_hashes(words, size)
+                    at = np.arange(len(seeds))
+                    if bits is not None:
+                        bucket = (seeds >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+                        at = np.flatnonzero(bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1)
+                    row = np.searchsorted(first, at, "right") - 1
+                    keep = lengths[row] == size if bits is None and size < window else lengths[row] >= size
+                    at, row = at[keep], row[keep]
+                    if size < window and len(at):
+                        order = np.lexsort((at, seeds[at], row))
+                        at, row = at[order], row[order]
+                        new = np.concatenate([[True], (row[1:] != row[:-1]) | (seeds[at[1:]] != seeds[at[:-1]])])
+                        at, row = at[new], row[new]
+                    yield pa.RecordBatch.from_pydict({
+                        key: part.column(key).take(pa.array(row)),
+                        "seed": pa.array(seeds[at].view(np.int64)),
+                        "place": pa.array((at - first[row]).astype(np.int32)),
+                        "n_words": pa.array(lengths[row].astype(np.int32)),
+                    })
 
     return find
 
@@ -107,7 +119,7 @@ def _tiles(window: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pylist()
-            tiles = [tile([(s["place"], s["item_place"]) for s in r["seeds"]], window) for r in rows]
+            tiles = [tile([(s["place"], s["item_place"]) for s in r["seeds"]], min(window, r["item_words"])) for r in rows]
             covered = [min(sum(t[2] for t in x), r["item_words"]) / r["item_words"] for x, r in zip(tiles, rows, strict=True)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"),
@@ -126,11 +138,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     and ``longest_tile`` in words."""
     text = F.col("text").cast("string").alias("text")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text)
-    items = items.mapInArrow(_windows(window, "item_id", None), "item_id long, seed long, place int, n_words int").distinct()
+    items = items.mapInArrow(_windows(window, "item_id"), "item_id long, seed long, place int, n_words int").distinct()
     items = items.select("item_id", "seed", F.col("place").alias("item_place"), F.col("n_words").alias("item_words"))
+    short = tuple(sorted(r.item_words for r in items.where(F.col("item_words") < window).select("item_words").distinct().collect()))
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    found = found.mapInArrow(_windows(window, "doc_id", _filter(items)), "doc_id long, seed long, place int, n_words int")
-    pairs = found.join(items, "seed").where(f"item_words >= {window} or item_words = n_words")
+    found = found.mapInArrow(_windows(window, "doc_id", _filter(items), short), "doc_id long, seed long, place int, n_words int")
+    pairs = found.join(items, "seed")
     pairs = pairs.groupBy("doc_id", "item_id").agg(F.max("item_words").alias("item_words"), F.collect_list(F.struct("place", "item_place")).alias("seeds"))
     # Windows at s different places of an item lie in at most s * window of its words.
     places = F.size(F.array_distinct(F.col("seeds.item_place")))

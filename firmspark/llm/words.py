@@ -84,13 +84,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[where[0] : where[-1]], where - where[0]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Split and hash the words of the texts that lie in ``data`` at ``offsets``."""
+def unspaced_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where characters of scripts written without spaces begin and end (Chinese
+    characters, kana, Thai, Lao, Burmese and Khmer), and the bytes of East Asian
+    punctuation."""
+    at = np.flatnonzero(data >= 0xE0)
+    at = at[at + 2 < len(data)]
+    code = data[at].astype(np.int64) << 16 | data[at + 1].astype(np.int64) << 8 | data[at + 2]
+    within = lambda *ranges: np.any([(code >= low) & (code <= high) for low, high in ranges], axis=0)
+    mark = at[within((0xE38080, 0xE38084), (0xE38088, 0xE380BF), (0xE383BB, 0xE383BB), (0xEFBC81, 0xEFBC8F), (0xEFBC9A, 0xEFBCA0), (0xEFBDA1, 0xEFBDA5))]
+    alone = within((0xE38085, 0xE38087), (0xE38180, 0xE383BA), (0xE383BC, 0xE383BF), (0xE39080, 0xE9BFBF), (0xEFA480, 0xEFABBF), (0xE0B880, 0xE0BBBF), (0xE18080, 0xE1829F), (0xE19E80, 0xE19FBF), (0xF0A080, 0xF0BFBF))
+    starts = at[alone]
+    return starts, starts + 3 + (data[starts] >= 0xF0), np.concatenate([mark, mark + 1, mark + 2])
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, unspaced: bool = False) -> Words:
+    """Split and hash the words of the texts that lie in ``data`` at ``offsets``.
+    With ``unspaced``, each character of a script without spaces is a word."""
     inside = np.zeros(len(data) + 2, bool)
     np.logical_not(separators[data], out=inside[1:-1])
+    if unspaced:
+        lone, after, marks = unspaced_characters(data)
+        inside[1 + marks] = False
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
+    if unspaced:
+        edges = np.concatenate([lone, after])
+        cuts = np.concatenate([cuts, edges[(edges > 0) & (edges < len(data))]])
     begins[cuts] |= inside[1:-1][cuts]
     stops[cuts - 1] |= inside[1:-1][cuts - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1

@@ -42,5 +42,17 @@ def test_leaks(spark):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, item_id int")
     bench = spark.createDataFrame([(10, text, 1), (10, text, 1), (11, "Two words!", 1), (12, None, 1), (13, "", 1)], "item_id long, text string, doc_id int")
     got = {(r.doc_id, r.item_id): (r.coverage, r.n_tiles) for r in dc.find_leaks(docs, bench).collect()}
-    assert got == {(1, 10): (1.0, 1), (2, 10): (1.0, 3), (None, 10): (1.0, 1), (7, 11): (1.0, 1)}
+    assert got == {(1, 10): (1.0, 1), (2, 10): (1.0, 3), (None, 10): (1.0, 1), (7, 11): (1.0, 1), (8, 11): (1.0, 1)}
     assert dc.find_leaks(docs.limit(0), bench).count() == dc.find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_short_items_and_texts_without_spaces(spark):
+    # Made-up items and texts.
+    items = [(1, "日本で一番高い山は富士山です。"), (2, "Blue whale"), (3, "東京"), (4, "ภาษาไทยไม่มีช่องว่าง")]
+    rows = [
+        (1, "質問：日本で一番高い山は、富士山です！と答えた。"), (2, "The blue, WHALE and a blue whale."), (3, "blue whales or a whale blue"),
+        (4, "私は東京に住む"), (5, "京東"), (6, "xภาษาไทยไม่มีช่องว่างy"), (7, "whale"), (8, "日本の山"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = dc.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): (r.coverage, r.n_tiles) for r in got} == {(d, i): (1.0, 1) for d, i in ((1, 1), (2, 2), (4, 3), (6, 4))}
