@@ -6,9 +6,9 @@ apart as these shares differ in sum, and the terms that a source uses more than
 its language does say why.
 
 Texts are materialised late.  Documents are reduced to counts of fixed-width
-term digests, and only these are shuffled.  A second reading of the documents
-fetches the smallest and the largest string behind each digest that can still
-be kept.  Where the two differ, several terms share the digest, and these are
+term digests, and only these are shuffled: first per language, to find digests
+that can be kept, then per source for those.  Another reading of the documents
+fetches the smallest and the largest string behind each of these digests.  Where the two differ, several terms share the digest, and these are
 counted again by their strings, so a collision never changes a result.  Strings
 are joined back only to the terms that the report names.
 
@@ -21,10 +21,12 @@ Texts of any length are read whole, in bounded pieces of a batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -38,15 +40,20 @@ TOP_TERMS = 50
 SMOOTHING = 5
 SCALE = 1_000_000_000
 #: Cells of the table of terms and sources that one task compares at once.
-_CELLS = 1 << 20
+_CELLS = 1 << 17
+#: Counts that a task holds before it hands them on.
+_HELD = 1 << 21
+#: Bits of the sieve of digests that can be kept.
+_SIEVE = 1 << 26
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
-_COUNTS = "lang string, source string, terms array<struct<digest:bigint,term:string,count:bigint,docs:bigint>>"
-_TERM = pa.struct([("digest", pa.int64()), ("term", pa.string()), ("count", pa.int64()), ("docs", pa.int64())])
+_COUNT = pa.struct([("digest", pa.int64()), ("count", pa.int64()), ("docs", pa.int64())])
+_COUNTS = "lang string, source string, terms array<struct<digest:bigint,count:bigint,docs:bigint>>"
+_SPELLED = "lang string, source string, digest long, term string, count long, docs long"
 
 
 def distinct_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -66,39 +73,110 @@ def distinct_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return found.dictionary, found.indices.to_numpy(zero_copy_only=False), np.searchsorted(offsets, starts, "right") - 1
 
 
-def _counter(bits: int, with_text: bool):
-    """A function that turns batches of documents into counts per language,
-    source and term; digests keep ``bits`` bits."""
+@dataclass
+class Cells:
+    """What one batch counts: cell i is term ``term[i]`` in group ``group[i]``
+    (a language and a source), with its occurrences and documents."""
+
+    groups: list[tuple[str, str]]
+    terms: pa.Array
+    digests: np.ndarray
+    group: np.ndarray
+    term: np.ndarray
+    counts: np.ndarray
+    docs: np.ndarray
+
+
+def count_cells(batch: pa.RecordBatch, bits: int, sieve: np.ndarray | None) -> Cells:
+    terms, term, text = distinct_terms(batch.column("text"))
+    digests = (hash_words(*text_bytes(terms), np.zeros(256, bool)).hashes >> np.uint64(64 - bits)).view(np.int64)
+    if sieve is not None:
+        low = digests & (_SIEVE - 1)
+        held = (sieve[low >> 3] >> (low & 7).astype(np.uint8) & 1).astype(bool)[term]
+        term, text = term[held], text[held]
+    langs, sources = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+    codes = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    codes, group = np.unique(codes, return_inverse=True)
+    names = [(langs.dictionary[int(c) // len(sources.dictionary)].as_py(), sources.dictionary[int(c) % len(sources.dictionary)].as_py()) for c in codes]
+    width = max(1, len(terms))
+    in_text, counts = np.unique(text * np.int64(width) + term, return_counts=True)
+    cells, cell = np.unique(group[in_text // width] * np.int64(width) + in_text % width, return_inverse=True)
+    return Cells(names, terms, digests, cells // width, cells % width, np.bincount(cell, counts, len(cells)).astype(np.int64), np.bincount(cell, minlength=len(cells)))
+
+
+def _merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Add up the counts of equal group and digest."""
+    group, digest, counts, docs = map(np.concatenate, zip(*parts, strict=True))
+    order = np.lexsort((digest, group))
+    group, digest = group[order], digest[order]
+    first = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(digest, prepend=0) != 0))
+    return group[first], digest[first], np.add.reduceat(counts[order], first), np.add.reduceat(docs[order], first)
+
+
+def _digest_counts(bits: int, sieve: Broadcast | None):
+    """Counts per group and digest, added up within a task in bounded memory."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = _bitmap(sieve)
+        groups: dict[tuple[str, str], int] = {}
+        parts: list[tuple[np.ndarray, ...]] = []
+
+        def rows() -> pa.RecordBatch:
+            group, *columns = _merged(parts)
+            first = np.flatnonzero(np.diff(group, prepend=-1))
+            values = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(_COUNT))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(group)), pa.int32()), values)
+            names = list(groups)
+            lang, source = (pa.array([names[g][i] for g in group[first]], pa.string()) for i in (0, 1))
+            return pa.RecordBatch.from_arrays([lang, source, lists], ["lang", "source", "terms"])
+
         for batch in (part for whole in batches for part in slices(whole)):
-            terms, term, text = distinct_terms(batch.column("text"))
-            if not len(term):
+            cells = count_cells(batch, bits, bitmap)
+            if not len(cells.term):
                 continue
-            data, offsets = text_bytes(terms)
-            digests = (hash_words(data, offsets, np.zeros(256, bool)).hashes >> np.uint64(64 - bits)).view(np.int64)
-            langs, sources = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
-            group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
-            in_text, counts = np.unique(text * np.int64(len(terms)) + term, return_counts=True)
-            text, term = np.divmod(in_text, len(terms))
-            cells, cell = np.unique(group[text] * len(terms) + term, return_inverse=True)
-            total = np.bincount(cell, counts, len(cells)).astype(np.int64)
-            docs = np.bincount(cell, minlength=len(cells))
-            group, term = np.divmod(cells, len(terms))
-            first = np.flatnonzero(np.diff(group, prepend=-1))
-            strings = terms.take(pa.array(term)).cast(pa.string()) if with_text else pa.nulls(len(term), pa.string())
-            rows = pa.StructArray.from_arrays([pa.array(digests[term]), strings, pa.array(total), pa.array(docs)], fields=list(_TERM))
-            lang, source = np.divmod(group[first], len(sources.dictionary))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(group)), pa.int32()), rows)
-            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(source)), lists], ["lang", "source", "terms"])
+            number = np.array([groups.setdefault(name, len(groups)) for name in cells.groups])
+            parts.append((number[cells.group], cells.digests[cells.term], cells.counts, cells.docs))
+            if sum(len(part[0]) for part in parts) > _HELD:
+                parts = [_merged(parts)]
+                if len(parts[0][0]) > _HELD // 2:
+                    yield rows()
+                    parts = []
+        if parts:
+            yield rows()
 
     return count
 
 
-def term_counts(docs: DataFrame, bits: int = 64, with_text: bool = False) -> DataFrame:
-    """Occurrences and documents of each term, per language and source, as
-    partial counts of parts of the table; ``term`` is null unless wanted."""
-    return docs.mapInArrow(_counter(bits, with_text), _COUNTS).select("lang", "source", F.inline("terms"))
+def _spelled_counts(bits: int, sieve: Broadcast | None):
+    """Counts per group and term, with the term's string, batch by batch."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = _bitmap(sieve)
+        for batch in (part for whole in batches for part in slices(whole)):
+            cells = count_cells(batch, bits, bitmap)
+            lang, source = (pa.array([name[i] for name in cells.groups], pa.string()).take(pa.array(cells.group)) for i in (0, 1))
+            terms = cells.terms.take(pa.array(cells.term)).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([lang, source, pa.array(cells.digests[cells.term]), terms, pa.array(cells.counts), pa.array(cells.docs)], ["lang", "source", "digest", "term", "count", "docs"])
+
+    return count
+
+
+def _sieve(terms: DataFrame) -> Broadcast:
+    """A bitmap of the low bits of some digests, of the same size for any table.
+
+    Every digest of ``terms`` passes it and most others do not, which spares
+    the shuffle; exact joins follow.
+    """
+    bit = F.col("digest").bitwiseAND(_SIEVE - 1)
+    pages = terms.groupBy(F.shiftright(bit, 15).alias("page")).agg(F.bitmap_construct_agg(bit.bitwiseAND((1 << 15) - 1)).alias("bits"))
+    packed = np.zeros((_SIEVE >> 15, 1 << 12), np.uint8)
+    for page, bits in pages.collect():
+        packed[page] = np.frombuffer(bits, np.uint8)
+    return terms.sparkSession.sparkContext.broadcast(packed.tobytes())
+
+
+def _bitmap(sieve: Broadcast | None) -> np.ndarray | None:
+    return sieve and np.frombuffer(sieve.value, np.uint8)
 
 
 def _total(rows: DataFrame, *key: str) -> DataFrame:
@@ -118,22 +196,21 @@ def kept_terms(docs: DataFrame, bits: int = 64) -> tuple[DataFrame, DataFrame]:
     texts (``lang``, ``digest``, ``piece``, ``term``).  A digest and a piece name
     one term; the piece is empty unless terms share the digest.
     """
-    counts = _total(term_counts(docs, bits), "lang", "source", "digest").checkpoint()
     often = F.col("docs") >= LEAST_DOCUMENTS
-    possible = _total(counts, "lang", "digest").where(often).select("lang", "digest")
-    texts = (
-        term_counts(docs, bits, with_text=True)
-        .join(possible, ["lang", "digest"], "left_semi")
-        .groupBy("lang", "digest")
-        .agg(F.min("term").alias("term"), F.max("term").alias("last"))
-        .checkpoint()
-    )
+    per_digest = lambda rows, sieve: _total(rows.mapInArrow(_digest_counts(bits, sieve), _COUNTS).select("lang", "source", F.inline("terms")), "lang", "source", "digest")
+    spelled = lambda rows, terms: rows.mapInArrow(_spelled_counts(bits, sieve), _SPELLED).join(terms, ["lang", "digest"], "left_semi")
+
+    together = docs.withColumn("source", F.lit(""))
+    possible = per_digest(together, None).where(often).select("lang", "digest").checkpoint()
+    sieve = _sieve(possible)
+    counts = per_digest(docs, sieve).checkpoint()
+    texts = spelled(together, possible).groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last")).checkpoint()
     single = texts.where("term = last").select("lang", "digest", F.lit("").alias("piece"), "term")
     shared = texts.where("term != last").select("lang", "digest")
     kept = counts.join(single, ["lang", "digest"]).select("lang", "source", "digest", "piece", "count")
     if shared.isEmpty():
         return kept, single
-    split = _total(term_counts(docs, bits, with_text=True).join(shared, ["lang", "digest"], "left_semi"), "lang", "source", "digest", "term").checkpoint()
+    split = _total(spelled(docs, shared), "lang", "source", "digest", "term").checkpoint()
     apart = _total(split, "lang", "digest", "term").where(often).select("lang", "digest", F.col("term").alias("piece"), "term")
     recounted = split.withColumnRenamed("term", "piece").join(apart, ["lang", "digest", "piece"]).select(*kept.columns)
     return kept.unionByName(recounted), single.unionByName(apart)
