@@ -1,179 +1,279 @@
-"""A small HTML reader for fetched pages, run inside ``mapInPandas``.
+"""A reader for fetched pages, run on the executors in Arrow batches.
 
-Spark has no HTML parser, so this is the one place where Python touches
-page content.  It uses the standard library's tolerant ``html.parser`` with
-a tag stack (pages have unclosed tags and stray end tags) and returns, per
-page, the title, the main text without page chrome, the same text with
-block-level line breaks, and the text of elements around keywords.
+Spark has no HTML parser, so this is the one place where Python touches page
+content.  A page becomes two flat lists: its pieces of text in order, and its
+elements, each a range of pieces.  Texts, outlines and items are then cut from
+these ranges.
+
+Tags are closed as browsers close them: a new block ends an open paragraph, a
+list item ends the one before it, a cell ends with its row, and stray end tags
+change nothing.  Where elements are open is kept per tag, so no tag searches the
+open elements and a page of any size is read in linear time.
 """
 
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from collections import defaultdict
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, field
+from html import unescape
 
 # Elements whose text is page chrome, never content.
-CHROME_TAGS = {"script", "style", "nav", "header", "footer", "aside", "noscript", "template"}
-# Elements that end a line in the line-broken text.
-BLOCK_TAGS = {
-    "p", "div", "li", "ul", "ol", "tr", "table", "h1", "h2", "h3", "h4", "h5", "h6", "br", "section",
-    "article", "main", "dt", "dd", "dl", "th", "td", "blockquote", "pre", "address", "hr", "form",
-}
-VOID_TAGS = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
+CHROME_TAGS = frozenset({"script", "style", "nav", "header", "footer", "aside"})
+# Elements that browsers with scripts do not show either.
+UNSEEN_TAGS = frozenset({"noscript", "template"})
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 CONTENT_ROOTS = ("main", "article", "body")
-# Content containers tried in order by the ``selectors`` profile: a tag name,
-# a class (.name) or an id (#name).
-SELECTOR_ROOTS = ("main", ".main-content", ".content", ".main", "#main", "#content", ".container", ".wrapper", "body")
+
+# Tag sets of the HTML standard's parsing rules.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CELLS = frozenset({"td", "th"})
+_SCOPES = frozenset({"caption", "html", "table", "td", "th", "marquee", "object", "template"})
+_ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+    " header hgroup hr li dd dt main menu nav ol p pre search section summary table ul".split()
+)
+_BLOCKS = _ENDS_PARAGRAPH | _SCOPES | frozenset("body button head iframe noscript select script style tbody textarea tfoot thead title tr".split())
+_PASSED_BY_ITEMS = frozenset({"address", "div", "p"})
+
+#: Pieces that are no text: a line break, and the edge of a block.
+BREAK, EDGE = 0, 1
 _WS = re.compile(r"\s+")
 
+# A tag; quotes only count after an equals sign.  No part is tried twice.
+_TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
+_ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++)))?+""")
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "title", "textarea")}
+
+
+def squeeze(text: str) -> str:
+    """Each run of white space as one space, trimmed."""
+    return _WS.sub(" ", text).strip()
+
+
+@dataclass(slots=True)
+class Element:
+    """An element, holding the pieces from ``begin`` up to ``end``."""
+
+    tag: str
+    inner: str
+    ignored: bool
+    begin: int
+    end: int = -1
+
+    def attribute(self, name: str) -> str:
+        """An attribute's value; of several, the first.  Absent ones are empty."""
+        found = (m for m in _ATTRIBUTE.finditer(self.inner) if m[1].lower() == name)
+        return next((unescape(m[2] or m[3] or m[4] or "") for m in found), "")
+
+
+@dataclass
+class Page:
+    """A page's text pieces, whether each is ignored, the number of the element
+    that directly holds it, and the elements in order of their start tags."""
+
+    pieces: list[str | int] = field(default_factory=list)
+    ignored: list[bool] = field(default_factory=list)
+    holder: list[int] = field(default_factory=list)
+    elements: list[Element] = field(default_factory=list)
+
+    def text(self, begin: int, end: int, edge: str = "", everything: bool = False) -> str:
+        """The text of a range.  A line break is a space, a block's edge ``edge``;
+        ignored text only comes with ``everything``."""
+        shown = (p for p, skip in zip(self.pieces[begin:end], self.ignored[begin:end], strict=True) if everything or not skip)
+        return squeeze("".join(p if isinstance(p, str) else " " if p == BREAK else edge for p in shown))
+
+    def lines(self, begin: int, end: int) -> str:
+        """The text of a range with blocks and line breaks on lines of their own."""
+        shown = (p for p, skip in zip(self.pieces[begin:end], self.ignored[begin:end], strict=True) if not skip)
+        broken = "".join(_WS.sub(" ", p) if isinstance(p, str) else "\n" for p in shown)
+        return "\n".join(line for line in map(str.strip, broken.split("\n")) if line)
+
+
+class _Builder:
+    def __init__(self, ignore: Collection[str]):
+        self.ignore = ignore
+        self.page = Page()
+        self.open: list[int] = []
+        # Depths of the open elements: per tag, and of those that stop a search.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+        self.scopes: list[int] = []
+        self.blocks: list[int] = []
+        self.walls: list[int] = []
+
+    def piece(self, piece: str | int) -> None:
+        top = self.open[-1] if self.open else -1
+        self.page.pieces.append(piece)
+        self.page.ignored.append(top >= 0 and self.page.elements[top].ignored)
+        self.page.holder.append(top)
+
+    def close_to(self, depth: int) -> None:
+        while len(self.open) > depth:
+            element = self.page.elements[self.open[-1]]
+            if element.tag in _BLOCKS:
+                self.piece(EDGE)
+            element.end = len(self.page.pieces)
+            self.open.pop()
+            self.depths[element.tag].pop()
+            for stops in (self.scopes, self.blocks, self.walls):
+                if stops and stops[-1] == len(self.open):
+                    stops.pop()
 
-class _Page(HTMLParser):
-    def __init__(self, keywords: list[str], extra_chrome_classes: tuple[str, ...] = (), headings: list[str] = ()):
-        super().__init__(convert_charrefs=True)
-        self.keywords = keywords
-        self.headings = headings
-        self.overview_marked = False
-        self.extra = extra_chrome_classes
-        self.stack: list[list] = []  # [tag, chrome, text parts]
-        self.title: list[str] = []
-        self.roots: dict[str, list[str]] = {r: [] for r in CONTENT_ROOTS}
-        self.root_lines: dict[str, list[str]] = {r: [] for r in CONTENT_ROOTS}
-        self.seen_root: dict[str, bool] = {r: False for r in CONTENT_ROOTS}
-        self.all_text: list[str] = []
-        self.selector_text: dict[str, list[str]] = {r: [] for r in SELECTOR_ROOTS}
-        self.selector_done: dict[str, bool] = {r: False for r in SELECTOR_ROOTS}
-        self.sections: list[tuple[int, int, str]] = []  # (keyword index, text-node number, element text)
-        self.pending: list[list] = []  # per open element: (keyword index, text-node number) found in it
-        self.seq = 0
-
-    def _chrome(self) -> bool:
-        return any(e[1] for e in self.stack)
-
-    def handle_starttag(self, tag, attrs):
-        if tag in VOID_TAGS:
+    def _last(self, *tags: str) -> int:
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=-1)
+
+    def _close_in_scope(self, *tags: str, scope: int | None = None) -> None:
+        depth = self._last(*tags)
+        if depth > (scope if scope is not None else self.scopes[-1] if self.scopes else -1):
+            self.close_to(depth)
+
+    def start(self, tag: str, inner: str) -> None:
+        if tag in _ENDS_PARAGRAPH:
+            if tag in ("li", "dd", "dt") and self.walls:
+                last = self.page.elements[self.open[self.walls[-1]]].tag
+                if last == tag == "li" or (tag != "li" and last in ("dd", "dt")):
+                    self.close_to(self.walls[-1])
+            self._close_in_scope("p", scope=max(self.scopes[-1] if self.scopes else -1, self._last("button")))
+            if tag in HEADINGS and self.open and self.page.elements[self.open[-1]].tag in HEADINGS:
+                self.close_to(len(self.open) - 1)
+        elif tag in _CELLS or tag in ("tr", "tbody", "thead", "tfoot"):
+            closed = ("td", "th") if tag in _CELLS else ("tr",) if tag == "tr" else ("tbody", "thead", "tfoot")
+            self._close_in_scope(*closed, scope=self._last("table"))
+        elif tag == "option":
+            self._close_in_scope("option", scope=self._last("select"))
+        if tag in _VOID:
             if tag in ("br", "hr"):
-                self._newline()
+                self.piece(BREAK if tag == "br" else EDGE)
             return
-        classes = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
-        chrome = tag in CHROME_TAGS or any(c in classes for c in self.extra)
-        cls = set((dict(attrs).get("class") or "").split())
-        ident = dict(attrs).get("id") or ""
-        marks = [
-            r for r in SELECTOR_ROOTS
-            if not self.selector_done[r]
-            and ((r[0] == "." and r[1:] in cls) or (r[0] == "#" and r[1:] == ident) or r == tag)
-        ]
-        for r in marks:
-            self.selector_done[r] = True
-        self.stack.append([tag, chrome, [], marks])
-        self.pending.append([])
-        if tag in self.seen_root:
-            self.seen_root[tag] = True
-        if tag in BLOCK_TAGS:
-            self._newline()
-
-    def handle_endtag(self, tag):
-        if tag in VOID_TAGS:
+        if tag in _BLOCKS:
+            self.piece(EDGE)
+        inside = bool(self.open) and self.page.elements[self.open[-1]].ignored
+        depth = len(self.open)
+        self.open.append(len(self.page.elements))
+        self.page.elements.append(Element(tag, inner, inside or tag in self.ignore, len(self.page.pieces)))
+        self.depths[tag].append(depth)
+        if tag in _SCOPES:
+            self.scopes.append(depth)
+        if tag in _BLOCKS:
+            self.blocks.append(depth)
+            if tag not in _PASSED_BY_ITEMS:
+                self.walls.append(depth)
+
+    def end(self, tag: str) -> None:
+        if tag == "br":
+            self.piece(BREAK)
+        elif tag in ("body", "html") or tag in _VOID:
             return
-        # Close up to the matching open tag; ignore stray end tags.
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                while len(self.stack) > i:
-                    self._close()
+        elif tag in HEADINGS:
+            self._close_in_scope(*HEADINGS)
+        elif tag in _CELLS or tag in ("caption", "tr", "tbody", "thead", "tfoot"):
+            self._close_in_scope(tag, scope=self._last("table"))
+        elif tag == "li":
+            self._close_in_scope("li", scope=max(self.scopes[-1] if self.scopes else -1, self._last("ul", "ol")))
+        elif tag in _SCOPES:
+            self._close_in_scope(tag, scope=-1)
+        elif tag in _BLOCKS:
+            self._close_in_scope(tag)
+        else:
+            self._close_in_scope(tag, scope=self.blocks[-1] if self.blocks else -1)
+
+
+def read_page(html: str, ignore: Collection[str] = CHROME_TAGS) -> Page:
+    """Read a whole page; text inside the elements ``ignore`` names is marked.
+    As in browsers, a tag or comment that never ends takes the rest of the page."""
+    builder = _Builder(ignore)
+    at, size = 0, len(html)
+    while at < size:
+        opened = html.find("<", at + (html[at] == "<"))
+        tag = _TAG.match(html, at) if html[at] == "<" else None
+        if tag:
+            at, name = tag.end(), tag[2].lower()
+            if tag[1]:
+                builder.end(name)
+                continue
+            builder.start(name, tag[3])
+            if name in _RAW_END:
+                close = _RAW_END[name].search(html, at)
+                stop = close.start() if close else size
+                if name in ("title", "textarea"):
+                    builder.piece(unescape(html[at:stop]))
+                at = stop
+        elif html[at] == "<" and (html[at + 1 : at + 2].isalpha() or html[at + 1 : at + 2] in ("!", "?", "/")):
+            comment = html.startswith("<!--", at)
+            stop = html.find("-->" if comment else ">", at + 1)
+            if stop < 0 or html[at + 1 : at + 3].lstrip("/")[:1].isalpha():
                 break
-        if tag in BLOCK_TAGS:
-            self._newline()
-
-    def _close(self):
-        tag, _, parts, _ = self.stack.pop()
-        found = self.pending.pop()
-        text = "".join(parts)
-        for k, seq in found:
-            self.sections.append((k, seq, text))
-        if self.stack:
-            self.stack[-1][2].append(text)
-
-    def _newline(self):
-        for r in CONTENT_ROOTS:
-            if any(e[0] == r for e in self.stack):
-                self.root_lines[r].append("\n")
-
-    def handle_data(self, data):
-        if not self.stack:
-            return
-        if any(e[0] == "title" for e in self.stack):
-            self.title.append(data)
-            return
-        self.stack[-1][2].append(data)
-        self.seq += 1
-        low = data.lower()
-        for i, k in enumerate(self.keywords):
-            if k.lower() in low:
-                self.pending[-1].append((i, self.seq))
-        if not self.overview_marked and any(h in data for h in self.headings):
-            # The first text naming an overview: its element holds the passage.
-            self.overview_marked = True
-            self.pending[-1].append((-1, self.seq))
-        if self._chrome():
-            return
-        self.all_text.append(data)
-        for e in self.stack:
-            for r in e[3]:
-                self.selector_text[r].append(data)
-        for r in CONTENT_ROOTS:
-            if any(e[0] == r for e in self.stack):
-                self.roots[r].append(data)
-                self.root_lines[r].append(data)
-
-    def finish(self):
-        self.close()
-        while self.stack:
-            self._close()
-
-
-def parse_page(
-    html: str | None,
-    keywords: list[str] | None = None,
-    profile: str = "semantic",
-    limit: int | None = None,
-    headings: list[str] = (),
-) -> dict:
-    """Title, main text, line-broken text and keyword sections of one page.
-
-    ``semantic`` takes ``main``, else ``article``, else ``body`` (and cuts the
-    text at ``limit`` characters when one is given); ``selectors`` tries
-    common content containers in order, cuts the HTML at ``limit`` first when
-    given, and also drops elements marked as advertisements.
+            at = stop + (3 if comment else 1)
+        else:
+            stop = opened if opened >= 0 else size
+            builder.piece(unescape(html[at:stop]))
+            at = stop
+    builder.close_to(0)
+    return builder.page
+
+
+@dataclass(slots=True)
+class PageText:
+    title: str
+    text: str
+    lines: str
+
+
+def main_text(page: Page) -> PageText:
+    """The page's title and the text of its ``main`` elements, else of its
+    ``article`` elements, else of its body, in one line and by lines."""
+    title = next((e for e in page.elements if e.tag == "title"), None)
+    ranges: list[tuple[int, int]] = []
+    for root in CONTENT_ROOTS:
+        for e in page.elements:
+            if e.tag == root and not e.ignored and (not ranges or e.begin >= ranges[-1][1]):
+                ranges.append((e.begin, e.end))
+        if any(page.text(*r) for r in ranges):
+            break
+        ranges = []
+    else:
+        ranges = [(title.end if title else 0, len(page.pieces))]
+    return PageText(
+        page.text(title.begin, title.end, everything=True) if title else "",
+        " ".join(filter(None, (page.text(*r, edge=" ") for r in ranges))),
+        "\n".join(filter(None, (page.lines(*r) for r in ranges))),
+    )
+
+
+def passage_under_heading(page: Page, names: Collection[str], longer_than: int = 100) -> tuple[str | None, str | None]:
+    """The first heading that holds one of ``names``, and the first paragraph of
+    its section with more than ``longer_than`` characters.
+
+    A section runs to the next heading of the same or a higher level.
     """
-    out = {"title": "", "text": "", "lines": "", "sections": [], "overview": None}
-    if not html:
-        return out
-    extra = ("advertisement",) if profile == "selectors" else ()
-    if profile == "selectors" and limit:
-        html = html[:limit]
-    p = _Page(keywords or [], extra, headings)
-    try:
-        p.feed(html)
-        p.finish()
-    except Exception:
-        return out
-    root = next((r for r in CONTENT_ROOTS if p.seen_root[r] and p.roots[r]), None)
-    parts = p.roots[root] if root else p.all_text
-    line_parts = p.root_lines[root] if root else p.all_text
-    if profile == "selectors":
-        chosen = next((r for r in SELECTOR_ROOTS if p.selector_text[r]), None)
-        if chosen is not None:
-            parts = p.selector_text[chosen]
-    text = _WS.sub(" ", " ".join(parts)).strip()
-    lines = "\n".join(_WS.sub(" ", ln).strip() for ln in "".join(line_parts).split("\n"))
-    lines = re.sub(r"\n+", "\n", lines).strip("\n")
-    if profile == "semantic" and limit:
-        text, lines = text[:limit], lines[:limit]
-    out["title"] = _WS.sub(" ", "".join(p.title)).strip()
-    out["text"] = text
-    out["lines"] = lines
-    found = sorted(p.sections, key=lambda x: (x[0], x[1]))
-    out["sections"] = [(k, _WS.sub(" ", t).strip()) for k, _, t in found if k >= 0]
-    overview = [_WS.sub(" ", t).strip() for k, _, t in found if k < 0]
-    out["overview"] = overview[0] if overview else None
-    return out
+    heading = level = None
+    for e in page.elements:
+        if e.ignored:
+            continue
+        if e.tag in HEADINGS:
+            if heading is None:
+                text = page.text(e.begin, e.end)
+                if any(name in text for name in names):
+                    heading, level = text, e.tag
+            elif e.tag <= level:
+                break
+        elif heading is not None and e.tag == "p":
+            text = page.text(e.begin, e.end)
+            if len(text) > longer_than:
+                return heading, text
+    return heading, None
+
+
+def around_keywords(page: Page, keywords: list[str]) -> Iterator[tuple[int, str]]:
+    """For each keyword in order, the text of every element that directly holds
+    it, page chrome included, once per element."""
+    found: dict[tuple[int, int], None] = {}
+    lowered = [k.lower() for k in keywords]
+    for piece, holder in zip(page.pieces, page.holder, strict=True):
+        if isinstance(piece, str) and holder >= 0 and page.elements[holder].tag != "title":
+            text = piece.lower()
+            found.update({(i, holder): None for i, keyword in enumerate(lowered) if keyword in text})
+    for i, holder in sorted(found):
+        element = page.elements[holder]
+        yield i, page.text(element.begin, element.end, edge=" ", everything=True)

@@ -1,7 +1,7 @@
 """Mining the page corpus: page text, keyword sections, result links and the
 facts stated on pages.
 
-Only :func:`page_text` and :func:`page_sections` run Python (the HTML
+Only the functions that read HTML run Python (the HTML
 reader, batched through Arrow with ``mapInPandas``); every step after the
 text exists is a native expression.  Columns are pruned before the Python
 step so only the HTML crosses into it.
@@ -9,14 +9,15 @@ step so only the HTML crosses into it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import extract as X
-from ..functions.html import parse_page
+from ..functions.html import CHROME_TAGS, UNSEEN_TAGS, Page, PageText, around_keywords, main_text, passage_under_heading, read_page
 from ..functions.lexicon import OVERVIEW_HEADINGS, PREFECTURES, PRODUCT_KEYWORDS, SECTION_KEYWORDS, SERVICE_KEYWORDS
 from ..functions.text import PY_WS, contains_any, nz, trim_ws
 
@@ -26,23 +27,25 @@ PAGE_TEXT_SCHEMA = (
 )
 
 
-def page_text(pages: DataFrame, profile: str = "semantic", limit: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def _read(html: object, status: str, ignore: Collection[str] = CHROME_TAGS) -> Page | None:
+    """The page of a successful fetch; None where there is none."""
+    return read_page(html, ignore) if status == "success" and isinstance(html, str) and html else None
+
+
+def page_text(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Title, main text (chrome removed), line-broken text and length per
-    page, whole unless a character ``limit`` is given, and the columns named
-    in ``keep``.  Failed fetches keep their status and get empty text."""
+    page, whole, and the columns named in ``keep``.  Failed fetches keep their
+    status and get empty text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = []
-            for html, status in zip(b["html"], b["status"]):
-                ok = status == "success" and isinstance(html, str) and html != ""
-                r = parse_page(html, profile=profile, limit=limit) if ok else {"title": "", "text": "", "lines": ""}
-                rows.append((r["title"], r["text"], r["lines"], len(r["text"])))
+            read = (_read(html, status, CHROME_TAGS | UNSEEN_TAGS) for html, status in zip(b["html"], b["status"]))
+            texts = [main_text(page) if page else PageText("", "", "") for page in read]
             out = b[["page_id", "website", "url", "page_type", "status"]].copy()
-            out["title"] = [r[0] for r in rows]
-            out["text"] = [r[1] for r in rows]
-            out["lines"] = [r[2] for r in rows]
-            out["length"] = [r[3] for r in rows]
+            out["title"] = [t.title for t in texts]
+            out["text"] = [t.text for t in texts]
+            out["lines"] = [t.lines for t in texts]
+            out["length"] = [len(t.text) for t in texts]
             for c in keep:
                 out[c] = b[c]
             yield out
@@ -56,40 +59,50 @@ SECTION_SCHEMA = "page_id long, website string, kind string, keyword_rank int, k
 
 
 def page_sections(
-    pages: DataFrame,
-    keywords: list[str] = SECTION_KEYWORDS,
-    headings: list[str] = OVERVIEW_HEADINGS,
-    overview_cut: int = 500,
-    overview_min: int = 100,
+    pages: DataFrame, keywords: list[str] = SECTION_KEYWORDS, headings: list[str] = OVERVIEW_HEADINGS, overview_min: int = 100
 ) -> DataFrame:
-    """Per page: for each keyword in order, the text of the element around
-    each text node holding it; then the whole page text; plus the overview
-    passage (the first overview heading's parent, cut at ``overview_cut`` and
-    kept when longer than ``overview_min``)."""
+    """Per page: for each keyword in order, the text of every element that
+    directly holds it, once per element; then the whole page text; plus the
+    overview passage of :func:`page_overview_passages`, where there is one."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for pid, site, html, status in zip(b["page_id"], b["website"], b["html"], b["status"]):
-                if status != "success" or not isinstance(html, str) or not html:
+                page = _read(html, status)
+                if not page:
                     continue
-                r = parse_page(html, keywords, headings=headings)
-                seen: dict[int, int] = {}
-                for k, text in r["sections"]:
-                    seen[k] = seen.get(k, 0) + 1
+                seen: Counter[int] = Counter()
+                for k, text in around_keywords(page, keywords):
+                    seen[k] += 1
                     out.append((pid, site, "keyword", k + 1, keywords[k], seen[k], text))
-                out.append((pid, site, "page", len(keywords) + 1, None, 1, r["text"]))
-                ov = r["overview"]
-                if ov is not None:
-                    ov = ov[:overview_cut]
-                    if len(ov) > overview_min:
-                        out.append((pid, site, "overview", 0, None, 1, ov))
+                out.append((pid, site, "page", len(keywords) + 1, None, 1, main_text(page).text))
+                passage = passage_under_heading(page, headings, overview_min)[1]
+                if passage is not None:
+                    out.append((pid, site, "overview", 0, None, 1, passage))
             yield pd.DataFrame(out, columns=["page_id", "website", "kind", "keyword_rank", "keyword", "section_no", "text"])
 
     cols = pages.select("page_id", "website", "status", "html")
     return cols.mapInPandas(run, SECTION_SCHEMA)
 
 
+def page_overview_passages(pages: DataFrame, headings: list[str] = OVERVIEW_HEADINGS, longer_than: int = 100) -> DataFrame:
+    """Each page's company-overview passage and the heading it stands under.
+
+    The heading is the page's first one that names an overview; the passage is
+    the first paragraph of its section with more than ``longer_than``
+    characters, whole.  Failed fetches and pages without them give NULL.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            read = (_read(html, status) for html, status in zip(b["html"], b["status"]))
+            found = [passage_under_heading(page, headings, longer_than) if page else (None, None) for page in read]
+            yield b[["page_id", "website"]].assign(heading=[h for h, _ in found], overview=[o for _, o in found])
+
+    return pages.select("page_id", "website", "status", "html").mapInPandas(run, "page_id long, website string, heading string, overview string")
+
+
 # Result links ------------------------------------------------------------------
 
 HREF = r"""(?i)<a\b[^>]*?\shref\s*=\s*["']?([^"'\s>]*)"""

@@ -354,6 +354,11 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_text(_t(spark, folder, "web_pages"))
 
 
+def page_overview_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The company-overview passage of each stored page, with its heading."""
+    return pages.page_overview_passages(_t(spark, folder, "web_pages"))
+
+
 def page_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Per page and keyword, the text around each occurrence, plus the overview passage."""
     return pages.page_sections(_t(spark, folder, "web_pages"))

@@ -3,11 +3,13 @@ SQL, and the page jobs over the stored pages."""
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from conftest import assert_same, duck, sf_dir
-from firmspark.functions.html import parse_page
-from firmspark.operators import pages
+from firmspark.functions.html import around_keywords, main_text, read_page
+from firmspark.operators import news, pages
 from firmspark.plans import queries
 
 # A made-up company page with chrome, an unclosed tag and a stray end tag.
@@ -21,12 +23,56 @@ PAGE = (
 
 
 def test_reader_drops_chrome_and_keeps_blocks():
-    r = parse_page(PAGE, ["所在地"])
-    assert r["title"] == "例 | 会社概要"
-    assert "ホーム" not in r["text"] and "Copyright" not in r["text"] and "var s" not in r["text"]
-    assert "東京都千代田区千代田1-1" in r["text"]
-    assert "・Webサイト制作サービスを提供しています" in r["lines"].split("\n")
-    assert r["sections"] == [(0, "所在地")]
+    page = read_page(PAGE)
+    r = main_text(page)
+    assert r.title == "例 | 会社概要"
+    assert "ホーム" not in r.text and "Copyright" not in r.text and "var s" not in r.text
+    assert "東京都千代田区千代田1-1" in r.text
+    assert "・Webサイト制作サービスを提供しています" in r.lines.split("\n")
+    assert list(around_keywords(page, ["所在地"])) == [(0, "所在地")]
+
+
+@pytest.mark.parametrize("part", ["<p>x", "<div>", "<li>a", "<a b ", "<a b='", "<!--", "<![CDATA[", "</a ", "<table><td>", "<b>x", "<"])
+def test_unclosed_tags_are_read_in_linear_time(part):
+    started = time.process_time()
+    main_text(read_page(part * 100_000))
+    assert time.process_time() - started < 20
+
+
+# Made-up passages of just over and exactly a hundred characters.
+LONG, SHORT = "あ" * 101, "い" * 100
+
+
+@pytest.mark.parametrize(("html", "heading", "overview"), [
+    (f"<h1>例</h1><h2>会社<b>概要</b></h2><p>{SHORT}<p>{LONG[:50]}<i>{LONG[50:]}</i><h2>次</h2>", "会社概要", LONG),
+    (f"<h2>企業概要</h2><h3>沿革</h3><div><p>{LONG}</div>", "企業概要", LONG),
+    (f"<h3>企業概要</h3><h2>沿革</h2><p>{LONG}", "企業概要", None),
+    (f"<nav><h2>会社案内</h2><p>{LONG}</nav><p>{LONG}", None, None),
+    (f"<h2>会社案内</h2><aside><p>{LONG}</aside><p>{LONG}<br>&amp;\n end", "会社案内", LONG + " & end"),
+    (f"<ul><li><h2>会社 概要</h3><li><h4>会社案内</h4></h3><li><p>{LONG}</ul>", "会社案内", LONG),
+    ("", None, None),
+    (None, None, None),
+])
+def test_overview_passages(spark, html, heading, overview):
+    rows = [(1, "a", "success", html), (2, "b", "timeout", html)]
+    got = pages.page_overview_passages(spark.createDataFrame(rows, "page_id long, website string, status string, html string")).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", heading, overview), (2, "b", None, None)]
+
+
+def test_news_items_with_nested_blocks(spark):
+    item = '<div class="item"><div class="item-head"><h3>{0} &amp; <b>Co</b></h3><a href="{1}">more</a></div><div><span class="date">{2}</span></div></div>'
+    html = '<div class="list">' + item.format("A", "/a?x=1&amp;y=2", "1月") + item.format("B", "b", "2月") + "</div>"
+    press = '<ul><li><a href="/p/1">New <i>plant</i></a><p>Opens<p>later<li><a href="https://ex.jp/2">Two</a></ul>'
+    found = '<article><div><div><h4>C</h4></div><time>3日前</time></div><a href="./articles/1">x</a></article><article>no link</article>'
+    rows = [("w", "press_wire", html), ("w", "site_press", press), ("w", "news_search", found), ("w", "other", html), ("w", "site_press", None)]
+    got = news.parse_news_listings(spark.createDataFrame(rows, "website string, layout string, html string")).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [
+        ("news_search", 1, "C", "https://news.google.com/articles/1", "3日前", ""),
+        ("press_wire", 1, "A & Co", "https://prtimes.jp/a?x=1&y=2", "1月", ""),
+        ("press_wire", 2, "B & Co", "https://prtimes.jp/b", "2月", ""),
+        ("site_press", 1, "New plant", "/p/1", "", "Opens"),
+        ("site_press", 2, "Two", "https://ex.jp/2", "", ""),
+    ]
 
 
 def test_page_facts_on_made_up_page(spark):
