@@ -66,19 +66,23 @@ def _replies(replies: DataFrame, kind: str) -> DataFrame:
 # Requests --------------------------------------------------------------------
 
 
-def name_variants(company_lists: DataFrame) -> DataFrame:
-    """Up to four search aliases per listed name: without 株式会社, without
-    有限会社, with full-width brackets opened out, and cut at the first '（'.
-    Aliases equal to the name or empty are dropped."""
-    name = F.col("name")
-    cands = F.array(
+def name_spellings(name: Column) -> Column:
+    """The four spellings tried as aliases of a name; some may equal it."""
+    return F.array(
         F.replace(name, F.lit("株式会社"), F.lit("")),
         F.replace(name, F.lit("有限会社"), F.lit("")),
         F.replace(F.replace(name, F.lit("（"), F.lit(" ")), F.lit("）"), F.lit("")),
         F.substring_index(name, "（", 1),
     )
+
+
+def name_variants(company_lists: DataFrame) -> DataFrame:
+    """Up to four search aliases per listed name: without 株式会社, without
+    有限会社, with full-width brackets opened out, and cut at the first '（'.
+    Aliases equal to the name or empty are dropped."""
+    name = F.col("name")
     rows = company_lists.where(name.isNotNull() & (trim_ws(name, PY_WS) != "")).select(
-        "list_file", "line_no", "name", F.posexplode(cands).alias("i", "alias")
+        "list_file", "line_no", "name", F.posexplode(name_spellings(name)).alias("i", "alias")
     )
     return rows.where((F.col("alias") != F.col("name")) & (F.col("alias") != "")).select(
         "list_file", "line_no", "name", (F.col("i") + 1).cast("int").alias("variant_no"), "alias"

@@ -1,7 +1,7 @@
 """Keyed merges into the profile table: whole-row upserts and field patches.
 
 Parquet tables cannot be updated in place, so a merge returns the new table
-as a DataFrame and :func:`store_table` swaps it in atomically.  Updates are
+as a DataFrame and :func:`store_table` makes it the current version in one step.  Updates are
 reduced to one row per key with a map-side ``max_by`` aggregate, so a key
 with very many updates never lands on a single task.  The reduced batch is
 checkpointed to the shared checkpoint folder, so it is computed once and
@@ -12,11 +12,14 @@ adaptive execution, which measures both sides in bytes.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, path_exists, rename, run_folder
+from ..functions.text import WS_UNICODE, is_blank, trim_ws
+from ..session import checkpoint_root, read_text, replace_text, run_folder
+from .selection import poor_address
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 29, tzinfo=dt.timezone.utc)
 
@@ -98,24 +101,95 @@ def patch_profiles(
     return joined.select(*out, hit.alias("patched"))
 
 
+def _usable(column: str, kind: str) -> F.Column:
+    """Whether a value says something: not NULL, blank, 0 or an empty list."""
+    value = F.col(column)
+    if kind == "string":
+        return ~is_blank(value, WS_UNICODE)
+    if kind.startswith("array"):
+        return value.isNotNull() & (F.size(value) > 0)
+    return value.isNotNull() & (value != 0) if kind in ("int", "bigint") else value.isNotNull()
+
+
+_TOGETHER = ["hq_address_raw", "prefecture_name", "location_source"]
+_FROM_FIRST = ["website", "status", "signals", "last_crawled_at"]
+
+
+def merge_twin_profiles(profiles: DataFrame) -> DataFrame:
+    """One row per company from profiles stored under several spellings of one
+    website (case, scheme, a final '/'), with ``n_rows`` merged.
+
+    Twins are ordered: status ``ok`` first, then the latest crawl, then the
+    smallest website.  Each column takes its first usable value in that order;
+    the address, its prefecture and its source stay together and come from the
+    first twin whose address is not poor.  Website, status, signals and crawl
+    time are the first twin's, the creation time is the earliest and the update
+    time the latest.  Rows without a website of their own kind stay as they are.
+
+    Every value is picked by its own ordered aggregate, which Spark reduces in
+    each task before the shuffle.
+    """
+    site = F.regexp_replace(F.regexp_replace(F.lower(trim_ws("website", WS_UNICODE)), "^https?://", ""), "/$", "")
+    alone = F.when(F.coalesce(site, F.lit("")) == "", F.col("website"))
+    place = F.struct(
+        (~F.coalesce(F.col("status") == "ok", F.lit(False))).alias("unfinished"),
+        F.col("last_crawled_at").isNull().alias("never"),
+        (-F.unix_micros("last_crawled_at")).alias("age"),
+        F.col("website").alias("name"),
+    )
+    own = [c for c in profiles.columns if c not in (*_TOGETHER, *_FROM_FIRST, "created_at", "updated_at")]
+    kinds = dict(profiles.dtypes)
+    picked = [F.min_by(c, F.when(_usable(c, kinds[c]), F.col("__place"))).alias(c) for c in own]
+    rows = profiles.select("*", site.alias("__site"), alone.alias("__alone"), place.alias("__place"))
+    merged = rows.groupBy("__site", "__alone").agg(
+        F.min_by(F.struct(*profiles.columns), F.col("__place")).alias("__first"),
+        F.min_by(F.struct(*_TOGETHER), F.when(~poor_address("poor"), F.col("__place"))).alias("__address"),
+        F.min("created_at").alias("created_at"),
+        F.max("updated_at").alias("updated_at"),
+        F.count(F.lit(1)).alias("n_rows"),
+        *picked,
+    )
+    first = F.col("__first")
+
+    def value(c: str) -> F.Column:
+        if c in _FROM_FIRST:
+            return first[c]
+        if c in _TOGETHER:
+            return F.when(F.col("__address").isNotNull(), F.col("__address")[c]).otherwise(first[c])
+        return F.col(c) if c in ("created_at", "updated_at") else F.coalesce(F.col(c), first[c])
+
+    return merged.select(*[value(c).alias(c) for c in profiles.columns], "n_rows")
+
+
+_POINTER = "CURRENT"
+
+
 def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a merged table to a new folder, then swap it in for ``path``.
+    """Store a new version of the table at ``path`` and make it the current one.
 
-    The new version is complete before the swap, so a stopped run leaves the
-    old table intact; the previous version is kept beside it under a
-    timestamped name.  Returns the path of the previous version (or '')."""
+    Each version is a folder of its own under ``path``, and one small file names
+    the current one.  That file is replaced in a single step after the version
+    is complete, so a reader or a stopped run sees the old version or the new
+    one, never neither.  Earlier versions stay.  Returns the version's folder.
+    """
     spark = df.sparkSession
-    staging = run_folder(spark, "merge-staging")
+    version = f"version-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    previous = ""
-    if path_exists(spark, path):
-        previous = f"{path}.prev-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-        rename(spark, path, previous)
-    rename(spark, staging, path)
-    return previous
+    writer.parquet(f"{path}/{version}")
+    replace_text(spark, f"{path}/{_POINTER}", version)
+    return f"{path}/{version}"
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the current version of a table."""
+    return f"{path}/{read_text(spark, f'{path}/{_POINTER}')}"
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by :func:`store_table`."""
+    return spark.read.parquet(current_version(spark, path))
 
 
 # The stored enriched table ----------------------------------------------------
@@ -159,7 +233,7 @@ def write_enriched(profiles: DataFrame, path: str, as_of: dt.datetime = DEFAULT_
     spark = profiles.sparkSession
     conformed = conform_enriched(profiles, as_of).sortWithinPartitions("crawl_date", "industry", "status")
     store_table(conformed, path, partition_by=["crawl_date"])
-    return spark.read.parquet(path).select(*ENRICHED_COLUMNS, "crawl_date")
+    return read_stored(spark, path).select(*ENRICHED_COLUMNS, "crawl_date")
 
 
 WRITE_ENRICHED_SQL = f"""
@@ -182,4 +256,4 @@ def store_and_read(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, label)
     store_table(df, path)
-    return spark.read.parquet(path)
+    return read_stored(spark, path)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import canonical_website, prefecture_in, site_key
 from ..operators import complete, evidence, exchange, merge, pages, quality, search, selection
+from ..session import list_names
+from ..sources.tables import stream_parquet
 
 AS_OF = merge.DEFAULT_AS_OF
 EMPTY = "array<string>"
@@ -408,6 +410,34 @@ def repair_text(profiles: DataFrame, hits: DataFrame | None = None, site_pages:
 # Streamed enrichment ----------------------------------------------------------------------
 
 
+#: Parts that the streamed profile table is stored in, by a hash of the site.
+STREAM_PARTS = 256
+
+
+def _site_part(parts: int) -> F.Column:
+    return F.pmod(F.xxhash64(site_key("website")), F.lit(parts)).cast("int")
+
+
+def _stored_parts(spark: SparkSession, versions: str, before: int) -> dict[int, str]:
+    """The newest folder of each part, written by a batch below ``before``."""
+    newest: dict[int, tuple[int, str]] = {}
+    for batch in list_names(spark, versions):
+        number = int(batch.partition("=")[2]) if batch.startswith("batch=") else before
+        if number >= before or "_SUCCESS" not in (names := list_names(spark, f"{versions}/{batch}")):
+            continue
+        for name in names:
+            if name.startswith("part_no="):
+                part = int(name.partition("=")[2])
+                newest[part] = max(newest.get(part, (-2, "")), (number, f"{versions}/{batch}/{name}"))
+    return {part: path for part, (_, path) in newest.items()}
+
+
+def streamed_profiles(spark: SparkSession, versions: str, profiles_path: str) -> DataFrame:
+    """The whole profile table as the last batch left it; the table that the
+    stream began with where nothing is stored."""
+    return spark.read.parquet(*(_stored_parts(spark, versions, 1 << 62).values() or [profiles_path]))
+
+
 def stream_enrich(
     spark: SparkSession,
     tasks_source: str,
@@ -416,33 +446,36 @@ def stream_enrich(
     companies: DataFrame,
     out: str,
     task_schema: str,
+    parts: int = STREAM_PARTS,
 ) -> str:
     """Enrich tasks arriving as files under ``tasks_source`` in micro-batches.
 
-    Each batch reads the profile table as of the previous batch, skips
-    companies already ``ok``, enriches the rest and writes the merged table
-    to ``out/profiles/batch=<id>``; a replayed batch rewrites its own folder
-    from the same input, so redelivered tasks change nothing.  Returns the
-    folder of profile versions.
+    The profile table is kept in ``parts`` parts by a hash of the site.  A batch
+    reads the parts of its companies as earlier batches left them, skips
+    companies already ``ok``, enriches the rest from their own replies and
+    writes these parts anew under ``profiles/batch=<id>``; all other parts stay
+    as they are.  A replayed batch rewrites its own folder from the same input,
+    so redelivered tasks change nothing.  Returns the folder of the batches,
+    which :func:`streamed_profiles` reads.
     """
     versions = f"{out}/profiles"
 
-    def latest(batch_id: int) -> DataFrame:
-        from ..session import list_names
+    def store(profiles: DataFrame, batch_id: int) -> None:
+        numbered = profiles.withColumn("part_no", _site_part(parts)).repartition("part_no")
+        numbered.write.mode("overwrite").partitionBy("part_no").parquet(f"{versions}/batch={batch_id}")
 
-        done = sorted(
-            int(n.split("=", 1)[1]) for n in list_names(spark, versions) if n.startswith("batch=") and int(n.split("=", 1)[1]) < batch_id
-        )
-        path = f"{versions}/batch={done[-1]}" if done else profiles_path
-        return spark.read.parquet(path)
+    if not _stored_parts(spark, versions, 0):
+        store(spark.read.parquet(profiles_path), -1)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        current = latest(batch_id)
         work = batch.dropDuplicates(["website"])
-        res = enrich_phased(work, current, replies, companies)
-        res.profiles.write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
-
-    from ..sources.tables import stream_parquet
+        sites = work.select(site_key("website").alias("__site")).distinct()
+        touched = [r[0] for r in work.select(_site_part(parts)).distinct().collect()]
+        stored = _stored_parts(spark, versions, batch_id)
+        paths = [stored[part] for part in touched if part in stored]
+        current = spark.read.parquet(*paths) if paths else spark.read.parquet(profiles_path).limit(0)
+        own = replies.join(sites, site_key("website") == F.col("__site"), "left_semi")
+        store(enrich_phased(work, current, own, companies).profiles, batch_id)
 
     q = (
         stream_parquet(spark, tasks_source, task_schema)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import site_key
-from ..operators import complete, evidence, exchange, facts, merge, news, pages, quality, reports, search, selection
-from ..session import list_names, run_folder
+from ..operators import address_search, complete, evidence, exchange, facts, merge, news, pages, quality, reports, search, selection
+from ..session import run_folder
 from ..sources import lists
 from ..sources.tables import read_table, table_path
 from ..streaming import triggers
@@ -406,6 +406,17 @@ def extract_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return from_hits.unionByName(from_pages)
 
 
+def widen_address_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that searches by industry word and by alias found for
+    companies whose stored address is poor."""
+    return address_search.widen_address_search(_t(spark, folder, "profiles"), _t(spark, folder, "search_hits"))
+
+
+def merge_twin_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per company, with the best value of each column."""
+    return merge.merge_twin_profiles(_t(spark, folder, "profiles"))
+
+
 def resolve_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's first valid evidence address, or not_found."""
     profiles = _t(spark, folder, "profiles")
@@ -591,11 +602,7 @@ def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
     versions = jobs.stream_enrich(
         spark, work, table_path(folder, "profiles"), _t(spark, folder, "model_replies"), raw, out, schema
     )
-    names = [n for n in list_names(spark, versions) if n.startswith("batch=")]
-    if not names:
-        return _t(spark, folder, "profiles")
-    last = max(names, key=lambda n: int(n.split("=", 1)[1]))
-    return spark.read.parquet(f"{versions}/{last}")
+    return jobs.streamed_profiles(spark, versions, table_path(folder, "profiles"))
 
 
 def query_views(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,7 +85,7 @@ def test_write_enriched_defaults_and_partitions(spark):
     b = out["https://b.jp"]
     assert b["hq_address_raw"] == "" and b["signals"] == "{}" and b["pain_hypotheses"] == []
     assert str(b["crawl_date"]) == "2026-06-29"
-    assert any(n.startswith("crawl_date=") for n in __import__("os").listdir(path))
+    assert any(n.startswith("crawl_date=") for n in __import__("os").listdir(merge.current_version(spark, path)))
 
 
 def test_export_round_trip_keeps_awkward_cells(spark):
