@@ -164,3 +164,9 @@ def site_key(c: str | Column) -> Column:
     differently: trimmed, lower-cased, without scheme or trailing '/'."""
     t = F.lower(trim_ws(col(c), WS_JA))
     return F.regexp_replace(F.regexp_replace(t, r"^[a-z][a-z0-9+.\-]*://", ""), "/+$", "")
+
+
+def plain_site(c: str | Column) -> Column:
+    """A website without the ways to spell it: trimmed, lower-cased, without
+    ``http://`` or ``https://`` in front or one '/' behind."""
+    return F.regexp_replace(F.regexp_replace(F.lower(trim_ws(col(c), WS_UNICODE)), "^https?://", ""), "/$", "")

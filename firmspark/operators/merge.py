@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import WS_UNICODE, is_blank, trim_ws
+from ..functions.text import WS_UNICODE, is_blank, plain_site, trim_ws
 from ..session import checkpoint_root, read_text, replace_text, run_folder
 from .selection import poor_address
 
@@ -115,6 +115,17 @@ _TOGETHER = ["hq_address_raw", "prefecture_name", "location_source"]
 _FROM_FIRST = ["website", "status", "signals", "last_crawled_at"]
 
 
+def twin_order() -> F.Column:
+    """Orders the profiles of one company: status ``ok`` first, then the latest
+    crawl, then the smallest website."""
+    return F.struct(
+        (~F.coalesce(F.col("status") == "ok", F.lit(False))).alias("unfinished"),
+        F.col("last_crawled_at").isNull().alias("never"),
+        (-F.unix_micros("last_crawled_at")).alias("age"),
+        F.col("website").alias("name"),
+    )
+
+
 def merge_twin_profiles(profiles: DataFrame) -> DataFrame:
     """One row per company from profiles stored under several spellings of one
     website (case, scheme, a final '/'), with ``n_rows`` merged.
@@ -129,18 +140,12 @@ def merge_twin_profiles(profiles: DataFrame) -> DataFrame:
     Every value is picked by its own ordered aggregate, which Spark reduces in
     each task before the shuffle.
     """
-    site = F.regexp_replace(F.regexp_replace(F.lower(trim_ws("website", WS_UNICODE)), "^https?://", ""), "/$", "")
+    site = plain_site("website")
     alone = F.when(F.coalesce(site, F.lit("")) == "", F.col("website"))
-    place = F.struct(
-        (~F.coalesce(F.col("status") == "ok", F.lit(False))).alias("unfinished"),
-        F.col("last_crawled_at").isNull().alias("never"),
-        (-F.unix_micros("last_crawled_at")).alias("age"),
-        F.col("website").alias("name"),
-    )
     own = [c for c in profiles.columns if c not in (*_TOGETHER, *_FROM_FIRST, "created_at", "updated_at")]
     kinds = dict(profiles.dtypes)
     picked = [F.min_by(c, F.when(_usable(c, kinds[c]), F.col("__place"))).alias(c) for c in own]
-    rows = profiles.select("*", site.alias("__site"), alone.alias("__alone"), place.alias("__place"))
+    rows = profiles.select("*", site.alias("__site"), alone.alias("__alone"), twin_order().alias("__place"))
     merged = rows.groupBy("__site", "__alone").agg(
         F.min_by(F.struct(*profiles.columns), F.col("__place")).alias("__first"),
         F.min_by(F.struct(*_TOGETHER), F.when(~poor_address("poor"), F.col("__place"))).alias("__address"),
@@ -161,6 +166,32 @@ def merge_twin_profiles(profiles: DataFrame) -> DataFrame:
     return merged.select(*[value(c).alias(c) for c in profiles.columns], "n_rows")
 
 
+_LISTED = ["name", "prefecture", "inquiry_url", "notes"]
+_FOUND = [
+    "status", "name_legal", "industry", "hq_address_raw", "prefecture_name", "overview_text", "services_text", "products_text",
+    "pain_hypotheses", "personalization_notes", "employee_count", "employee_count_source_url",
+]
+
+
+def sales_list(company_lists: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per listed company with what enrichment found about it.
+
+    Companies are matched by their site, however it is spelled.  Listed values
+    come from the latest list row that has one (ties: the smallest value), the
+    others from the company's first profile in :func:`twin_order`; companies
+    without a profile stay, rows without a website go.
+    """
+    rows = company_lists.withColumn("site", plain_site("website")).where("site != ''")
+
+    def latest(c: str) -> F.Column:
+        value = trim_ws(c, WS_UNICODE)
+        return F.min_by(value, F.when(~is_blank(c, WS_UNICODE), F.struct(-F.unix_micros("loaded_at"), value))).alias(c)
+
+    listed = rows.groupBy("site").agg(F.array_sort(F.collect_set("list_file")).alias("list_files"), *map(latest, _LISTED))
+    found = profiles.groupBy(plain_site("website").alias("site")).agg(F.min_by(F.struct(*_FOUND), twin_order()).alias("found"))
+    return listed.join(found, "site", "left").select("site", "list_files", *_LISTED, *[F.col("found")[c].alias(c) for c in _FOUND])
+
+
 _POINTER = "CURRENT"
 
 

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from ..functions.lexicon import ADDRESS_REJECT_WORDS, JP_SECOND_LEVEL, NAME_FORBIDDEN, PREFECTURES
 from ..functions.text import (
+    ASCII_DIGITS,
+    FULLWIDTH_DIGITS,
     PY_WS,
     WS_JA,
+    WS_UNICODE,
     apex_of,
     canonical_website,
     clean_text,
+    collapse_ws,
     contains_any,
     host_of,
     is_blank,
@@ -24,6 +28,7 @@ from ..functions.text import (
     prefecture_in,
     trim_ws,
 )
+from .selection import poor_address
 
 PROFILE_TEXT_FIELDS = [
     "name", "name_legal", "industry", "hq_address_raw", "prefecture_name",
@@ -320,3 +325,27 @@ SELECT website, a1 AS hq_address_raw, p1 AS prefecture_name,
   (a1 IS DISTINCT FROM a0) OR (p1 IS DISTINCT FROM p0) AS changed
 FROM c
 """
+
+
+_FACT_NUMBERS = "(?:TEL|FAX|電話|フリーコール)[:：][0-9][0-9-]*"
+_POSTAL_CODE = rf"〒{WS_UNICODE}*([0-9]{{3}}-[0-9]{{4}})"
+
+
+def split_addresses(profiles: DataFrame) -> DataFrame:
+    """Each usable head-office address as ``postal_code``, ``prefecture`` and the
+    ``rest``, for mailing and sales territories.
+
+    Digits become half-width; phone numbers and copyright notes are removed.
+    Missing, placeholder and vague addresses give NULL in all parts.
+    """
+    half = F.translate("hq_address_raw", FULLWIDTH_DIGITS + "－", ASCII_DIGITS + "-")
+    text = F.when(~poor_address("poor_or_vague"), F.regexp_replace(F.regexp_replace(half, _FACT_NUMBERS, ""), "(?s)Copyright.*", ""))
+    names = "|".join(PREFECTURES)
+    after = F.when(F.col("prefecture").isNotNull(), F.regexp_extract("text", f"(?s)(?:{names})(.*)", 1)).when(
+        F.col("postal_code").isNotNull(), F.regexp_extract("text", f"(?s){_POSTAL_CODE}(.*)", 2)).otherwise(F.col("text"))
+    parts = profiles.select("website", text.alias("text")).select(
+        "website", "text",
+        F.nullif(F.regexp_extract("text", _POSTAL_CODE, 1), F.lit("")).alias("postal_code"),
+        F.nullif(F.regexp_extract("text", names, 0), F.lit("")).alias("prefecture"),
+    )
+    return parts.select("website", "postal_code", "prefecture", collapse_ws(after, WS_UNICODE).alias("rest"))

@@ -411,7 +411,7 @@ def repair_text(profiles: DataFrame, hits: DataFrame | None = None, site_pages:
 
 
 #: Parts that the streamed profile table is stored in, by a hash of the site.
-STREAM_PARTS = 256
+STREAM_PARTS = 64
 
 
 def _site_part(parts: int) -> F.Column:

@@ -417,6 +417,21 @@ def merge_twin_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_twin_profiles(_t(spark, folder, "profiles"))
 
 
+def sales_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The company lists with what enrichment found, one row per company."""
+    return merge.sales_list(_t(spark, folder, "company_lists"), _t(spark, folder, "profiles"))
+
+
+def split_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable addresses split into postal code, prefecture and the rest."""
+    return quality.split_addresses(_t(spark, folder, "profiles"))
+
+
+def success_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Address quality, success rate and API error rate against their targets."""
+    return reports.success_targets(*(_t(spark, folder, t) for t in ("profiles", "task_log", "model_replies")))
+
+
 def resolve_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's first valid evidence address, or not_found."""
     profiles = _t(spark, folder, "profiles")
