@@ -129,11 +129,11 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         "first": F.expr("if(array_min(likely) < array_max(likely) or size(likely) = 1, int(array_position(likely, array_max(likely)) - 1), null)"),
         "said": F.array_position(named, F.col("declared")).cast("int"),
         "every": F.lit(0),
-    }).withColumns({"domain": F.regexp_extract("host", r"([^.]*\.[^.]*)$", 1), "suffix": F.substring_index("host", ".", -1)})
+    }).withColumns({"domain": F.regexp_extract("host", r"([^.]*\.[^.]*|[^.]*)$", 1), "suffix": F.substring_index("host", ".", -1)})
     count = len(langs)
     everywhere = _shares(read, "every", None, None, count)
     suffixes = _shares(read, "suffix", everywhere, "every", count)
-    domains = _shares(read.withColumn("domain", F.coalesce("domain", "host")), "domain", suffixes, "suffix", count)
+    domains = _shares(read, "domain", suffixes, "suffix", count)
     hosts = _shares(read, "host", domains, "domain", count)
     # How often pages of each language declare what this page declares.
     sums = [F.count_if(F.col("first") == i).cast("double") for i in range(count)]

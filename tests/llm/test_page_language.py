@@ -31,3 +31,10 @@ def test_evidence_beside_the_text(spark):
     assert [got[i].lang for i in (200, 201, 202, 203)] == ["x", "y", "y", "y"]
     assert pl.identify_languages(pages.limit(0), docs).count() == 0
     assert {r.lang for r in pl.identify_languages(pages, docs.limit(0)).collect()} == {None}
+
+
+def test_hosts_without_a_dot_keep_one_row_per_page(spark):
+    docs = spark.createDataFrame([("x", "abc abd " * 50), ("y", "vwx vyz " * 50)], "lang string, text string")
+    urls = ["http://localhost/", "http://intranet/", "http://intranet/b", None, "", "http://a.b/", "http://b/", "http://x.a.b/", "http://./", "http://b./"]
+    pages = spark.createDataFrame([(i, url, "abc abd") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    assert sorted(r.page_id for r in pl.identify_languages(pages, docs).collect()) == list(range(len(urls)))
