@@ -109,8 +109,9 @@ def test_failures_never_cover_good_rows(spark):
 
 
 def test_headline_scores(spark):
+    words = ["事業", "サービス", "製品", "技術", "開発", "提供", "解決", "課題"]
     got = _one(
-        spark, news.headline_score(F.col("t"), F.col("n")), "t string, n string",
+        spark, news.headline_score(F.col("t"), F.col("n"), words), "t string, n string",
         [("ABC株式会社が新サービスを提供", "ABC株式会社"), ("無関係な話題", "ABC株式会社"), ("Alpha Beta 技術 開発 提供 解決 課題 事業 製品", "alpha beta"), (None, None)],
     )
     # Whole name 0.5, the one-word name again 0.1, two business words 0.1.
