@@ -7,6 +7,8 @@ as distributed top-k (``TakeOrderedAndProject`` or a window group limit).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,3 +235,55 @@ SELECT q.by, q.value, p.website IS NOT NULL AS found, p.website, p.name, p.statu
 FROM q LEFT JOIN profiles p
   ON (q.by = 'website' AND p.website = q.value) OR (q.by = 'name' AND p.name = q.value)
 """
+
+
+#: Minutes to wait after the first, second, ... failed attempt.
+RETRY_MINUTES = (1, 5, 15, 60)
+
+
+def plan_retries(task_log: DataFrame, profiles: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """What to do about each company whose last attempt failed.
+
+    ``retry_at`` is the last attempt plus a wait that grows with the number of
+    attempts; ``state`` is ``due`` or ``waiting``, or ``exhausted`` once no wait
+    is left.  Copies of one attempt count once; skipped attempts, later ones
+    than ``as_of`` and companies with a finished profile do not count.
+    """
+    attempts = task_log.dropDuplicates(["attempt_id"]).where(
+        (F.col("event_time") <= F.lit(as_of)) & ~F.coalesce(F.col("status") == "skipped", F.lit(False))
+    )
+    last = F.max_by(F.struct("status", "error", "event_time"), F.struct("event_time", "attempt_id"))
+    failed = attempts.groupBy("website").agg(F.count(F.lit(1)).alias("attempts"), last.alias("last")).where(
+        ~F.coalesce(F.col("last.status").isin("ok", "success"), F.lit(False))
+    )
+    wait = F.get(F.array(*map(F.lit, RETRY_MINUTES)), F.col("attempts").cast("int") - 1)
+    planned = failed.join(profiles.where("status = 'ok'").select("website"), "website", "left_anti").select(
+        "website", "attempts", F.col("last.error").alias("last_error"), F.col("last.event_time").alias("last_attempt_at"),
+        (F.col("last.event_time") + F.make_interval(mins=wait)).alias("retry_at"),
+    )
+    state = F.when(F.col("retry_at").isNull(), "exhausted").when(F.col("retry_at") <= F.lit(as_of), "due").otherwise("waiting")
+    return planned.withColumn("state", state)
+
+
+def store_exhausted(plan: DataFrame, path: str) -> None:
+    """Write the companies without a further attempt to a table of their own,
+    for review by hand."""
+    plan.where("state = 'exhausted'").drop("retry_at", "state").write.mode("errorifexists").parquet(path)
+
+
+PLAN_RETRIES_SQL = """
+WITH a AS (
+  SELECT DISTINCT ON (attempt_id) * FROM task_log
+  WHERE event_time <= TIMESTAMP '2026-06-29' AND status IS DISTINCT FROM 'skipped'
+), r AS (
+  SELECT *, count(*) OVER (PARTITION BY website) AS attempts,
+    row_number() OVER (PARTITION BY website ORDER BY event_time DESC, attempt_id DESC) AS back
+  FROM a
+), p AS (
+  SELECT website, attempts, error AS last_error, event_time AS last_attempt_at,
+    event_time + to_minutes([1, 5, 15, 60][attempts]) AS retry_at
+  FROM r WHERE back = 1 AND coalesce(status, '') NOT IN ('ok', 'success')
+    AND website NOT IN (SELECT website FROM profiles WHERE status = 'ok')
+)
+SELECT *, CASE WHEN attempts >= 5 THEN 'exhausted' WHEN retry_at <= TIMESTAMP '2026-06-29' THEN 'due' ELSE 'waiting' END AS state FROM p
+"""

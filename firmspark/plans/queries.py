@@ -432,6 +432,14 @@ def success_targets(spark: SparkSession, folder: str) -> DataFrame:
     return reports.success_targets(*(_t(spark, folder, t) for t in ("profiles", "task_log", "model_replies")))
 
 
+def plan_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Which failed companies to try again and when; exhausted ones are also
+    written to a table for review by hand."""
+    plan = selection.plan_retries(_t(spark, folder, "task_log"), _t(spark, folder, "profiles"), merge.DEFAULT_AS_OF)
+    selection.store_exhausted(plan, run_folder(spark, "exhausted-companies"))
+    return plan
+
+
 def resolve_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's first valid evidence address, or not_found."""
     profiles = _t(spark, folder, "profiles")

@@ -1,14 +1,15 @@
-"""The sales list, split addresses and the report against targets."""
+"""The sales list, split addresses, retries and the report against targets."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections import defaultdict
 
 import pytest
 
 from conftest import assert_same, duck, sf_dir
-from firmspark.operators import quality, reports
+from firmspark.operators import quality, reports, selection
 from firmspark.plans import queries
 
 FIELDS = ("name", "prefecture", "inquiry_url", "notes")
@@ -68,3 +69,24 @@ def test_targets_of_empty_tables(spark):
         "generic_addresses": (0.0, 500.0, True), "good_addresses": (0.0, 3500.0, False),
         "success_rate": (None, 95.0, None), "api_error_rate": (None, 5.0, None),
     }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retries_match_sql(spark, folder):
+    assert_same(queries.plan_retries(spark, sf_dir(folder)), duck(sf_dir(folder)), selection.PLAN_RETRIES_SQL)
+
+
+def test_waits_grow_until_attempts_are_exhausted(spark):
+    noon = dt.datetime(2026, 6, 1, 12)
+    minute = lambda n: noon + dt.timedelta(minutes=n)
+    rows = [(100 * n + i, f"failed {n} times", "error", "m", minute(i)) for n in range(1, 7) for i in range(n)]
+    rows += [(1, "once", None, None, noon), (1, "once", None, None, noon), (2, "once", "skipped", None, minute(1)), (3, "once", "ok", None, minute(999))]
+    rows += [(4, "mended", "error", "m", noon), (5, "mended", "success", None, noon), (6, "finished", "error", "m", noon)]
+    log = spark.createDataFrame(rows, "attempt_id long, website string, status string, error string, event_time timestamp")
+    profiles = spark.createDataFrame([("finished", "ok"), ("once", "OK")], "website string, status string")
+    got = {r.website: (r.attempts, r.retry_at, r.state) for r in selection.plan_retries(log, profiles, minute(10)).collect()}
+    assert got == {
+        "once": (1, minute(1), "due"),
+        "failed 1 times": (1, minute(1), "due"), "failed 2 times": (2, minute(6), "due"), "failed 3 times": (3, minute(17), "waiting"),
+        "failed 4 times": (4, minute(63), "waiting"), "failed 5 times": (5, None, "exhausted"), "failed 6 times": (6, None, "exhausted"),
+    }
