@@ -169,7 +169,7 @@ FROM x
 """
 
 
-def _message_content(body: str = "body") -> Column:
+def message_content(body: str = "body") -> Column:
     """``choices[0].message.content`` of a chat-style response body."""
     return vget(F.try_parse_json(body), "$.choices[0].message.content")
 
@@ -179,10 +179,11 @@ def _candidate_text(body: str = "body") -> Column:
     return vget(F.try_parse_json(body), "$.candidates[0].content.parts[0].text")
 
 
-def load_structured_profiles(replies: DataFrame) -> DataFrame:
-    """Structured answers as profile rows; ``ok`` needs all seven keys."""
+def load_structured_profiles(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Structured answers as profile rows, with the reply's columns named in
+    ``keep``; ``ok`` needs all seven keys."""
     rows = _replies(replies, "structured").select(
-        "reply_id", "website", "http_status", _message_content().alias("content")
+        "reply_id", "website", "http_status", message_content().alias("content"), *keep
     ).withColumn("cv", F.try_parse_json("content"))
     cv = F.col("cv")
     keys = F.json_object_keys("content")
@@ -205,6 +206,7 @@ def load_structured_profiles(replies: DataFrame) -> DataFrame:
         when_ok(
             F.when(F.coalesce(issue != "", F.lit(False)), F.array(issue)).otherwise(F.array().cast("array<string>"))
         ).alias("pain_hypotheses"),
+        *keep,
     )
 
 
@@ -247,12 +249,13 @@ def unfence(text: Column) -> Column:
 PAGE_STRING_FIELDS = ["overview_text", "services_text", "products_text", "hq_address_raw", "prefecture_name"]
 
 
-def load_page_profiles(replies: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Page-extraction answers as profile fields; failures give an empty
-    record.  A missing legal name falls back to the stored company name."""
+def load_page_profiles(replies: DataFrame, profiles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Page-extraction answers as profile fields, with the reply's columns named
+    in ``keep``; failures give an empty record.  A missing legal name falls back
+    to the stored company name."""
     rows = (
         _replies(replies, "page")
-        .select("reply_id", "website", "http_status", _candidate_text().alias("__t"))
+        .select("reply_id", "website", "http_status", _candidate_text().alias("__t"), *keep)
         .withColumn("pv", F.try_parse_json(unfence(F.col("__t"))))
     )
     names = profiles.select(F.col("website").alias("__w"), F.col("name").alias("__name"))
@@ -270,6 +273,7 @@ def load_page_profiles(replies: DataFrame, profiles: DataFrame) -> DataFrame:
         *[F.when(ok, vget(pv, f"$.{c}")).otherwise(F.lit("")).alias(c) for c in PAGE_STRING_FIELDS],
         F.when(ok, whole_number(pv, "$.employee_count")).alias("employee_count"),
         F.when(ok, hyps).otherwise(F.array().cast("array<string>")).alias("pain_hypotheses"),
+        *keep,
     )
 
 
@@ -381,7 +385,7 @@ def load_synthesized_profiles(replies: DataFrame, profiles: DataFrame) -> DataFr
     Failed answers are ``parse_error`` rows with NULL fields.
     """
     rows = _replies(replies, "synthesis").select(
-        "reply_id", "website", "http_status", F.try_parse_json(_message_content()).alias("sv")
+        "reply_id", "website", "http_status", F.try_parse_json(message_content()).alias("sv")
     )
     known = profiles.select(F.col("website").alias("__w"), F.col("name").alias("__name"), F.col("industry").alias("__ind"))
     rows = rows.join(known, rows["website"] == known["__w"], "left")
@@ -427,7 +431,7 @@ def load_elements(replies: DataFrame) -> DataFrame:
     lines: '所在地:' gives the address line, '従業員数:' the headcount mention
     and 'サービス:' the services, split on '、'."""
     rows = replies.where((F.col("kind") == "elements") & (F.col("http_status") == 200)).select(
-        "reply_id", "website", _message_content().alias("content")
+        "reply_id", "website", message_content().alias("content")
     )
     ev = F.try_parse_json("content")
     ok = is_object(ev)

@@ -55,6 +55,19 @@ def page_text(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return cols.mapInPandas(run, PAGE_TEXT_SCHEMA + kept)
 
 
+def whole_text(pages: DataFrame) -> DataFrame:
+    """All text of each successfully fetched page but its chrome: ``page_id``,
+    ``website`` and ``text``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            read = (_read(html, "success") for html in b["html"])
+            yield b[["page_id", "website"]].assign(text=[page.text(0, len(page.pieces)) if page else "" for page in read])
+
+    fetched = pages.where("status = 'success' AND html != ''").select("page_id", "website", "html")
+    return fetched.mapInPandas(run, "page_id long, website string, text string")
+
+
 SECTION_SCHEMA = "page_id long, website string, kind string, keyword_rank int, keyword string, section_no int, text string"
 
 

@@ -331,9 +331,9 @@ _FACT_NUMBERS = "(?:TEL|FAX|電話|フリーコール)[:：][0-9][0-9-]*"
 _POSTAL_CODE = rf"〒{WS_UNICODE}*([0-9]{{3}}-[0-9]{{4}})"
 
 
-def split_addresses(profiles: DataFrame) -> DataFrame:
+def split_addresses(profiles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each usable head-office address as ``postal_code``, ``prefecture`` and the
-    ``rest``, for mailing and sales territories.
+    ``rest``, for mailing and sales territories, with the columns in ``keep``.
 
     Digits become half-width; phone numbers and copyright notes are removed.
     Missing, placeholder and vague addresses give NULL in all parts.
@@ -343,9 +343,9 @@ def split_addresses(profiles: DataFrame) -> DataFrame:
     names = "|".join(PREFECTURES)
     after = F.when(F.col("prefecture").isNotNull(), F.regexp_extract("text", f"(?s)(?:{names})(.*)", 1)).when(
         F.col("postal_code").isNotNull(), F.regexp_extract("text", f"(?s){_POSTAL_CODE}(.*)", 2)).otherwise(F.col("text"))
-    parts = profiles.select("website", text.alias("text")).select(
-        "website", "text",
+    parts = profiles.select("website", *keep, text.alias("text")).select(
+        "website", *keep, "text",
         F.nullif(F.regexp_extract("text", _POSTAL_CODE, 1), F.lit("")).alias("postal_code"),
         F.nullif(F.regexp_extract("text", names, 0), F.lit("")).alias("prefecture"),
     )
-    return parts.select("website", "postal_code", "prefecture", collapse_ws(after, WS_UNICODE).alias("rest"))
+    return parts.select("website", "postal_code", "prefecture", collapse_ws(after, WS_UNICODE).alias("rest"), *keep)

@@ -69,9 +69,10 @@ def lookup_companies(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def poor_address(profile: str) -> F.Column:
-    """Predicate for one of the five poor-address profiles."""
-    addr = F.col("hq_address_raw")
+def poor_address(profile: str, addr: F.Column | None = None) -> F.Column:
+    """Predicate for one of the five poor-address profiles, on the stored
+    address or another one."""
+    addr = F.col("hq_address_raw") if addr is None else addr
     base = contains_any(addr, PLACEHOLDER_MARKS)
     missing = addr.isNull() | (addr == "")
     poor = missing | base

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import site_key
-from ..operators import address_search, complete, evidence, exchange, facts, merge, news, pages, quality, reports, search, selection
+from ..operators import accuracy, address_search, complete, evidence, exchange, facts, fetching, merge, news, pages, publishing
+from ..operators import quality, refresh, reports, search, selection
 from ..session import run_folder
 from ..sources import lists
 from ..sources.tables import read_table, table_path
-from ..streaming import triggers
+from ..streaming import alerts, triggers
 from . import jobs, views
 
 
@@ -440,6 +441,54 @@ def plan_retries(spark: SparkSession, folder: str) -> DataFrame:
     return plan
 
 
+def confirm_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored addresses and headcounts checked against the company's own search
+    hits and pages; the share confirmed per field is written to a table."""
+    facts_found = accuracy.confirm_facts(*(_t(spark, folder, t) for t in ("profiles", "search_hits", "web_pages")))
+    checked = merge.store_and_read(facts_found, "confirmed-facts")
+    merge.store_table(accuracy.fact_accuracy(checked), run_folder(spark, "fact-accuracy"))
+    return checked
+
+
+def schedule_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """A start second for every page to fetch, within the allowed request rates."""
+    return fetching.schedule_fetches(exchange.crawl_targets(_t(spark, folder, "profiles")))
+
+
+def publish_clean_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned profile table, one row per company; rows that break a rule are
+    stored apart from the others."""
+    clean, quarantine = publishing.publish_profiles(_t(spark, folder, "profiles"), run_folder(spark, "published-profiles"))
+    return clean.unionByName(quarantine)
+
+
+def reprocess_generic_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Placeholder addresses replaced by addresses that answers and search hits
+    give, in a new version of the profile table; the counts of companies tried,
+    repaired and left are written to a table."""
+    profiles = _t(spark, folder, "profiles")
+    done = refresh.reprocess_generic_addresses(profiles, _t(spark, folder, "model_replies"), _t(spark, folder, "search_hits"))
+    done = merge.store_and_read(done, "reprocessed")
+    merge.store_table(done.select(*profiles.columns), run_folder(spark, "profiles-reprocessed"))
+    merge.store_table(refresh.repair_counts(done), run_folder(spark, "reprocessed-counts"))
+    return done.select(
+        "website", "hq_address_raw", "prefecture_name", "location_source", "overview_text", "employee_count", "source"
+    )
+
+
+def refresh_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Unfinished profiles brought up to date from synthesis answers and news, in
+    a new version of the profile table."""
+    tables = (_t(spark, folder, t) for t in ("profiles", "model_replies", "news_items"))
+    return merge.store_and_read(refresh.refresh_profiles(*tables, merge.DEFAULT_AS_OF), "profiles-refreshed")
+
+
+def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly outcomes of the task log read as a stream, with alerts."""
+    hours, _ = alerts.stream_alerts(spark, table_path(folder, "task_log"), run_folder(spark, "alerts"))
+    return merge.read_stored(spark, hours)
+
+
 def resolve_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's first valid evidence address, or not_found."""
     profiles = _t(spark, folder, "profiles")
