@@ -56,16 +56,22 @@ NAMES = """ad ads advert adverts advertisement banner breadcrumb breadcrumbs com
 # Of these names, the ones of elements that may hold articles beside the page's own.
 BESIDE = """ad ads advert adverts advertisement aside comment comments disqus footer nav promo promoted related replies reply
     respond sponsor sponsored"""
+# With one of these words, a header is that of an article.
+HEADED = "article entry post story"
 # Elements that run inside a line of text.
 INLINE = """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong
     sub sup time tt u var wbr"""
 VOID = "area base br col embed hr img input link meta source track wbr"
 
-_HIDDEN, _ASIDE, _NAMES, _BESIDE, _INLINE, _VOID = (frozenset(x.split()) for x in (HIDDEN, ASIDE, NAMES, BESIDE, INLINE, VOID))
+_HIDDEN, _ASIDE, _NAMES, _BESIDE, _HEADED, _INLINE, _VOID = (
+    frozenset(x.split()) for x in (HIDDEN, ASIDE, NAMES, BESIDE, HEADED, INLINE, VOID)
+)
 _CONTENT = frozenset(("article", "main"))
 _NEVER_ASIDE = _CONTENT | {"html", "body"}
+# A tag ends at its bracket, or where the next tag begins.
+_TAG_END = r"""((?:[^<>"']|"[^"]*"|'[^']*')*+)(?:>|(?=<)|\Z)"""
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN.split())})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN.split())})\b{_TAG_END}.*?(?:</\1\s*>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/<>]*){_TAG_END}", re.S | re.I
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -113,6 +119,7 @@ def read_blocks(page: str) -> list[Block]:
     opened: list[tuple[str, str, tuple[Mark, ...], bool]] = []
     blocks: list[Block] = []
     held: list[Mark] = []
+    depths: Counter[str] = Counter()
 
     def begin(tag: str) -> None:
         _, around, marks, content = opened[-1] if opened else ("", "", (), False)
@@ -124,7 +131,7 @@ def read_blocks(page: str) -> list[Block]:
         if found.start() > at:
             blocks[-1].parts.append(page[at : found.start()])
         at = found.end()
-        closing, tag = found[2], (found[3] or "").lower()
+        closing, tag = found[3], (found[4] or "").lower()
         if not tag:
             continue
         if tag in _INLINE or tag == "br":
@@ -133,25 +140,32 @@ def read_blocks(page: str) -> list[Block]:
                 blocks[-1].parts.append(" ")
             continue
         if closing:
-            for i in range(len(opened) - 1, -1, -1):
-                if opened[i][0] == tag:
-                    del opened[i:]
+            while depths[tag]:
+                last = opened.pop()[0]
+                depths[last] -= 1
+                if last == tag:
                     break
             begin("")
         else:
             if tag not in _VOID and tag not in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):
                 _, around, marks, content = opened[-1] if opened else ("", "", (), False)
-                words = {w for x in _NAMED.findall(found[4] or "") for w in _WORD.findall(x.lower())}
+                words = {w for x in _NAMED.findall(found[5] or "") for w in _WORD.findall(x.lower())}
                 if tag in _CONTENT:
                     for mark in marks:
                         mark.counts = mark.beside and tag != "main" and mark.counts
                     held += marks
-                if tag not in _NEVER_ASIDE and (tag in _ASIDE or (tag == "header" and not content) or words & _NAMES):
+                own_header = content or words & _HEADED
+                named = words & _NAMES - ({"header"} if own_header else set())
+                if tag not in _NEVER_ASIDE and (tag in _ASIDE or (tag == "header" and not own_header) or named):
                     marks = (*marks, Mark(bool((words | {tag}) & _BESIDE)))
                 content = content or tag in _CONTENT
+                if tag == "h1" and content:
+                    # What the box around an article's headline is called doesn't matter.
+                    marks = tuple(m for m in marks if m.beside)
                 plain = tag in ("div", "section", "span", "body", "html") and not words
                 around = around if plain else " ".join([tag, *sorted(words)])
                 opened.append((tag, around, marks, content))
+                depths[tag] += 1
             begin(tag)
         blocks[-1].tags.append(tag)
     if at < len(page):

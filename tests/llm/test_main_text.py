@@ -1,5 +1,6 @@
 import html
 import re
+import time
 
 from conftest import sf_dir
 from firmspark.llm import main_text as mt
@@ -49,6 +50,14 @@ def test_layout_names_and_kinds_never_empty_an_article(spark):
         f'<article>{text}</article><div id="comments"><article class="comment">{"I read it all. " * 20}</article></div>',
         f'<div class="post">{text}</div><div id="comments"><article class="comment">{"I read it all. " * 20}</article></div>',
     ]
+    # Headlines in boxes of their own.
+    head, rest = text.split("<p>")
+    whole += [
+        f'<article><header class="entry-header">{head}</header><p>{rest}</article>',
+        f'<nav>Menu</nav><article><div class="article-header">{head}</div><p>{rest}</article>',
+        f'<article><div class="post-banner">{head}</div><p>{rest}</article>',
+        f'<header class="site-header">Site</header><div class="post"><header class="entry-header">{head}</header><p>{rest}</div>',
+    ]
     # A kind of block that other pages only show outside their content.
     links = '<article><p>x</p></article><div class="list"><p>' + "link " * 5000 + "</p></div>"
     whole.append('<article><div class="list"><h1>Head</h1><p>A made-up text of some words.</p></div></article>')
@@ -56,3 +65,11 @@ def test_layout_names_and_kinds_never_empty_an_article(spark):
     scores = mt.learn_scores(known.select("html").unionByName(spark.createDataFrame([(links,)], "html string")))
     for row in mt.extract_main_text(pages, scores).collect():
         assert row.text == "Head\nA made-up text of some words.", whole[row.page_id]
+
+
+def test_broken_markup_takes_linear_time():
+    # A megabyte each of made-up tags that never end, in nested and repeated forms.
+    for part in ("<a b ", "<div ", "<script ", "<div>", "<div></p>", '<a "', "</div>"):
+        start = time.process_time()
+        assert not any(b.text() for b in mt.read_blocks(part * (1_000_000 // len(part))))
+        assert time.process_time() - start < 30, part
