@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import canonical_website, prefecture_in, site_key
+from ..operators.address_search import FULL_ADDRESS
 from ..operators import complete, evidence, exchange, merge, pages, quality, search, selection
 from ..session import list_names
 from ..sources.tables import stream_parquet
@@ -156,9 +157,12 @@ def _conform_target(profiles: DataFrame) -> DataFrame:
     return _as_updates(profiles, F.lit(0)).drop("seq")
 
 
-def _keep_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
+def _keep_stored(updates: DataFrame, stored: DataFrame, keep_addresses: bool = False) -> DataFrame:
     """Updates that never replace a stored value by nothing.
 
+    With ``keep_addresses``, a usable stored address also stays unless only the
+    new one is complete, down to a municipality and a number.
+
     A blank text or an unknown headcount takes the stored value, fewer than
     three hypotheses give way to a longer stored list, and a guessed location
     gives way to a stored address that is no guess.
@@ -170,6 +174,10 @@ def _keep_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
     blank = lambda c: F.coalesce(F.trim(c), F.lit("")) == ""
     place = ["hq_address_raw", "prefecture_name", "location_source"]
     keep_place = blank("hq_address_raw") | (guess & ~blank("__hq_address_raw"))
+    if keep_addresses:
+        whole = lambda c: F.coalesce(F.col(c).rlike(FULL_ADDRESS), F.lit(False))
+        good = ~selection.poor_address("poor_or_vague", F.col("__hq_address_raw")) & ~F.coalesce(F.col("__location_source").isin(guesses), F.lit(False))
+        keep_place |= good & (whole("__hq_address_raw") | ~whole("hq_address_raw"))
     kept = {}
     for c in ["name", "industry", "overview_text", "name_legal", "services_text", "products_text", "personalization_notes", "employee_count_source_url"]:
         kept[c] = F.when(blank(c), F.coalesce(f"__{c}", c)).otherwise(F.col(c))
@@ -183,9 +191,9 @@ def _keep_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.select(*[kept[c].alias(c) if c in kept else F.col(c) for c in updates.columns])
 
 
-def _upsert(profiles: DataFrame, written: DataFrame, as_of: dt.datetime) -> DataFrame:
+def _upsert(profiles: DataFrame, written: DataFrame, as_of: dt.datetime, keep_addresses: bool = False) -> DataFrame:
     target = _conform_target(profiles)
-    return merge.upsert_profiles(target, _keep_stored(written, target), as_of=as_of)
+    return merge.upsert_profiles(target, _keep_stored(written, target, keep_addresses), as_of=as_of)
 
 
 # Queued enrichment -----------------------------------------------------------------
@@ -196,6 +204,7 @@ def enrich_phased(
     profiles: DataFrame,
     replies: DataFrame,
     companies: DataFrame,
+    news: DataFrame | None = None,
     as_of: dt.datetime = AS_OF,
 ) -> EnrichResult:
     """Enrich queued work items through discovery, extraction and synthesis.
@@ -220,7 +229,7 @@ def enrich_phased(
     answered = joined.where(F.col("status") == "ok").withColumns(
         {"name": F.coalesce("name", "__wname"), "industry": F.coalesce("industry", "__wind")}
     ).drop("__k", "__wname", "__wind", "__wpref", "reply_id", "status")
-    finished = finalize_profiles(answered, companies, buckets, elements, as_of=as_of)
+    finished = finalize_profiles(answered, companies, buckets, elements, news, as_of)
     failed = joined.where(F.col("status") == "parse_error").select(
         "website", F.col("__wname").alias("name"), F.col("__wind").alias("industry"), F.lit("synthesis answer could not be parsed").alias("error")
     )
@@ -270,7 +279,7 @@ def enrich_with_fallback(
     done = primary.select(*[c for c in PROFILE_COLUMNS if c in primary.columns]).unionByName(fallback, allowMissingColumns=True)
     done = done.withColumns({"status": F.lit("ok"), "last_crawled_at": ts, "created_at": ts, "updated_at": ts})
     written = _as_updates(done, F.lit(1))
-    merged = _upsert(profiles, written, as_of)
+    merged = _upsert(profiles, written, as_of, keep_addresses=True)
     pending = rest.join(merged_facts.select("__k"), "__k", "left_anti").select("website", "name", "industry", "prefecture")
     return EnrichResult(merged, written.drop("seq"), exchange.search_requests(pending, "profile"))
 
@@ -303,7 +312,7 @@ def enrich_direct(work: DataFrame, profiles: DataFrame, replies: DataFrame, as_o
         ts.alias("last_crawled_at"), ts.alias("created_at"), ts.alias("updated_at"),
     )
     written = _as_updates(done, F.lit(1))
-    merged = _upsert(profiles, written, as_of)
+    merged = _upsert(profiles, written, as_of, keep_addresses=True)
     pending = w.join(synth.select("__k"), "__k", "left_anti").select("website", "name", "industry", "prefecture")
     return EnrichResult(merged, written.drop("seq"), exchange.search_requests(pending, "address"))
 

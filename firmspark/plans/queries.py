@@ -503,8 +503,8 @@ def fold_search_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    """One profile per company from search facts and page answers."""
-    return evidence.merge_evidence(fold_search_facts(spark, folder), load_page_profiles(spark, folder))
+    """One profile per company from search facts, pages and page answers."""
+    return evidence.merge_evidence(fold_search_facts(spark, folder), load_page_profiles(spark, folder), extract_offerings(spark, folder))
 
 
 # Completion --------------------------------------------------------------------------
@@ -600,7 +600,7 @@ def score_news(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_context(spark: SparkSession, folder: str) -> DataFrame:
     """One labelled context document per company from its pages and news."""
-    texts = pages.page_text(_t(spark, folder, "web_pages")).where(F.col("page_type") != "search")
+    texts = pages.page_text(_t(spark, folder, "web_pages").where("page_type <> 'search'"), keep=("crawl_rank",))
     return news.assemble_context(texts, _t(spark, folder, "news_items"))
 
 
@@ -618,7 +618,7 @@ def finalize_profiles(spark: SparkSession, folder: str) -> DataFrame:
     replies = _t(spark, folder, "model_replies")
     synth = exchange.load_synthesized_profiles(replies, listed_identity(spark, folder)).where(F.col("status") == "ok").drop("reply_id", "status")
     buckets = search.top_urls_per_category(exchange.load_hits(replies))
-    return jobs.finalize_profiles(synth, raw_companies(spark, folder), buckets, exchange.load_elements(replies))
+    return jobs.finalize_profiles(synth, raw_companies(spark, folder), buckets, exchange.load_elements(replies), _t(spark, folder, "news_items"))
 
 
 def all_work(spark: SparkSession, folder: str) -> DataFrame:
@@ -629,7 +629,8 @@ def all_work(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_phased(spark: SparkSession, folder: str) -> DataFrame:
     """Queued enrichment of every listed company, upserted into a new profile table."""
     res = jobs.enrich_phased(
-        all_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"), raw_companies(spark, folder)
+        all_work(spark, folder), _t(spark, folder, "profiles"), _t(spark, folder, "model_replies"), raw_companies(spark, folder),
+        _t(spark, folder, "news_items"),
     )
     return merge.store_and_read(res.profiles, "profiles-phased")
 

@@ -43,6 +43,10 @@ def apply_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+# The folder of each local application that names none.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -59,8 +63,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="firmspark-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="firmspark-")
+    root = _LOCAL_ROOTS[app]
     spark.sparkContext.setCheckpointDir(root)
     return root
 

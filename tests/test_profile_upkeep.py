@@ -194,7 +194,8 @@ def test_refreshed_profiles_only_gain(spark, folder):
         given, stored = ([h for h in hs or [] if h and h.strip()] for hs in (said.get("pain_hypotheses"), p.pain_hypotheses))
         if len(given) >= 3 or len(stored) >= 3:
             assert row.pain_hypotheses == (given if len(given) >= 3 else stored)
-        assert 3 <= len(set(row.pain_hypotheses))
+        else:
+            assert 3 <= len(set(row.pain_hypotheses)) == len(row.pain_hypotheses) <= 5
         assert row.status == ("ok" if valid[p.website] else "parse_error")
     assert changed
 
