@@ -12,10 +12,11 @@ lost.
 
 Documents with equal sets are one member of the join.  In a group of documents
 that share a token, each is first paired with its nearest neighbours by hashed
-id, which links large groups of near copies in linear time; the other pairs are
-looked at only where two documents are still in different components.  So
-neither copies nor near copies are expanded into all pairs, and no group is held
-by one task.
+id, in a large group with the next one and a representative, which links near
+copies in linear time.  The other pairs of large groups are looked at only where
+two documents are still in different components, and only those whose bitmaps
+differ in few enough bits go on.  So neither copies nor near copies are expanded
+into all pairs, and no group is held by one task.
 
 Words are runs of characters other than ASCII white space, A-Z read as a-z.  A
 text of one to four words has one shingle, its whole word sequence.  Null texts
@@ -46,6 +47,7 @@ _COUNT_BITS, _COUNT_SLICES = 23, 64
 _PARTS = 1 << 10
 _SET_BITS = 24
 INNER = 128
+_BITMAP_LONGS = 16
 
 
 def _pack(values: np.ndarray, size: int) -> bytes:
@@ -68,6 +70,13 @@ def _needed(n: int, other: int) -> int:
     return n - -(-PERCENT * (n + other) // (100 + PERCENT)) + 1
 
 
+def _bitmap(found: np.ndarray) -> np.ndarray:
+    """A bit per range of tokens: whether the set has an odd number of them.  Two
+    sets differ in at least as many tokens as their bitmaps do in bits."""
+    odd = np.bincount((found & np.uint64(64 * _BITMAP_LONGS - 1)).astype(np.int64), minlength=64 * _BITMAP_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 def _may_link(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether sizes allow a link through this token.  The smaller of two
     similar sets has a shared token among its ``INNER`` ones."""
@@ -95,18 +104,20 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document; last, compressed counts of all hashed shingles."""
     counts = np.zeros(1 << _COUNT_BITS, np.uint32)
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("name", pa.int64()), ("filters", pa.binary()), ("slice", pa.int32()), ("counts", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("name", pa.int64()), ("filters", pa.binary()), ("bitmap", pa.list_(pa.int64())), ("slice", pa.int32()), ("counts", pa.binary())])
     seen: set[int] = set()
     for batch in _numbered(batches):
-        n, names, filters = [0] * batch.num_rows, [None] * batch.num_rows, [None] * batch.num_rows
+        n = [0] * batch.num_rows
+        names, filters, bitmaps = ([None] * batch.num_rows for _ in range(3))
         for row, found, name in _sets(batch):
             n[row], names[row] = len(found), name
             if name not in seen:
                 seen.add(name)
                 filters[row] = b"".join(_prefix(mix(found + salt)).astype("<u4").tobytes() for salt in _ORDERS[1:])
+                bitmaps[row] = _bitmap(found)
                 np.add.at(counts, (found >> np.uint64(64 - _COUNT_BITS)).astype(np.int64), 1)
         none = pa.nulls(batch.num_rows)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(filters, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(filters, pa.binary()), pa.array(bitmaps, pa.list_(pa.int64())), none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
     for i, part in enumerate(np.split(counts, _COUNT_SLICES)):
         yield pa.RecordBatch.from_pylist([{"slice": i, "counts": zlib.compress(np.minimum(part, 255).astype(np.uint8).tobytes(), 1)}], schema)
 
@@ -173,14 +184,16 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     token, name, size = token[order], name[order].view(np.int64), size[order].astype(np.int64)
     keep = np.concatenate([[True], (token[1:] != token[:-1]) | (name[1:] != name[:-1])])
     token, name, size = token[keep], name[keep], size[keep]
-    pairs = []
+    starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+    lengths = np.diff(np.concatenate([starts, [len(token)]]))
+    long, first = np.repeat(lengths > NEIGHBOURS + 1, lengths), np.repeat(starts, lengths)
+    at = np.flatnonzero(long & (first != np.arange(len(token))) & _may_link(size, size[first]))
+    pairs = [np.stack([name[first[at]], name[at]], 1)]
     for step in range(1, NEIGHBOURS + 1):
-        at = np.flatnonzero((token[step:] == token[:-step]) & _may_link(size[step:], size[:-step]))
+        near = (token[step:] == token[:-step]) & _may_link(size[step:], size[:-step])
+        at = np.flatnonzero(near if step == 1 else near & ~long[step:])
         pairs.append(np.stack([name[at], name[at + step]], 1))
     pairs = np.unique(np.concatenate(pairs), axis=0)
-    starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
-    lengths = np.diff(np.concatenate([starts, [len(token)]]))
-    long = np.repeat(lengths > NEIGHBOURS + 1, lengths)
     token, name, size = token[long], name[long], size[long]
     for low in range(0, max(len(pairs), len(token)), 100_000):
         two, rest = pairs[low : low + 100_000], slice(low, low + 100_000)
@@ -278,7 +291,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     folder = run_folder(spark, "near-duplicates")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = rows.select("text")
-    rows.mapInArrow(_describe, "doc_id long, n long, name long, filters binary, slice int, counts binary").write.parquet(f"{folder}/sets")
+    rows.mapInArrow(_describe, "doc_id long, n long, name long, filters binary, bitmap array<long>, slice int, counts binary").write.parquet(f"{folder}/sets")
     stored = spark.read.parquet(f"{folder}/sets")
     counted = stored.where("slice is not null").select("slice", "counts").repartition("slice").mapInArrow(_frequent, "slice int, grades binary")
     graded = {r.slice: zlib.decompress(r.grades) for r in counted.collect()}
@@ -300,11 +313,16 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     # Longer groups: only members that neighbours left in different components.
     members = found.where("token is not null").join(roots.withColumnRenamed("name", "a"), "a", "left").select("token", "a", "size", F.coalesce("root", "a").alias("root"))
     split = members.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
-    members = members.join(split, "token").checkpoint()
+    bitmaps = described.where("filters is not null").groupBy(F.col("name").alias("a")).agg(F.first("n").alias("n"), F.first("bitmap").alias("bitmap"))
+    bits = [F.col("bitmap")[i].alias(f"bits{i}") for i in range(_BITMAP_LONGS)]
+    members = members.join(split, "token").join(bitmaps, "a").select("token", "a", "size", "root", "n", *bits).checkpoint()
     if members.limit(1).count():
         one, two = members.alias("one"), members.alias("two")
         apart: Column = F.expr("one.token = two.token and one.a < two.a and one.root <> two.root and abs((one.size & 127) - (two.size & 127)) <= 4 and (one.size | two.size) >= 128")
-        more = links(one.join(two, apart).select(F.col("one.a").alias("a"), F.col("two.a").alias("b")))
+        # Similar sets differ in at most this share of their tokens.
+        differ = " + ".join(f"bit_count(one.bits{i} ^ two.bits{i})" for i in range(_BITMAP_LONGS))
+        close = F.expr(f"{100 + PERCENT} * ({differ}) <= {100 - PERCENT} * (one.n + two.n)")
+        more = links(one.join(two, apart & close).select(F.col("one.a").alias("a"), F.col("two.a").alias("b")))
         if more.limit(1).count():
             roots = components(linked.union(more))
 
