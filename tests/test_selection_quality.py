@@ -64,3 +64,30 @@ def test_validation_rules_in_order(spark):
     assert got[1] == ["website", "name", "industry", "employee_count", "overview_text", "services_text",
                       "pain_hypotheses", "personalization_notes"]
     assert got[2] == ["website", "name", "overview_text", "pain_hypotheses"]
+
+
+def test_answers_to_a_common_name_are_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up companies, all of one name, which is asked for many times.
+    profiles = spark.range(300).selectExpr("concat('https://', id, '.example') website", "'A' name", "'ok' status")
+    requests = spark.range(400).selectExpr("'name' by", "if(id = 0, 'B', 'A') value")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = selection.lookup_companies(profiles, requests).groupBy("value", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert sum(r["count"] for r in found if r["value"] == "A") == 399 * 300
+    assert sum(r["count"] for r in found if r["value"] == "B") == 1
+    assert max(r["count"] for r in found) < 399 * 300 / 4
+
+
+def test_requests_repeated_very_often_keep_their_number(spark):
+    # Made-up requests around the number of answers that are repeated at once.
+    counts = {"a": selection.REPEATS - 1, "b": selection.REPEATS, "c": selection.REPEATS + 1, "d": 2 * selection.REPEATS + 5}
+    requests = spark.createDataFrame([(v, n) for v, n in counts.items()], "value string, n int").selectExpr(
+        "'name' by", "value", "explode(sequence(1, n)) i").drop("i")
+    profiles = spark.createDataFrame([("https://c.example", "c", "ok")], "website string, name string, status string")
+    found = selection.lookup_companies(profiles, requests).groupBy("value", "found").count().collect()
+    assert {(r["value"], r["found"]): r["count"] for r in found} == {(v, v == "c"): n for v, n in counts.items()}
