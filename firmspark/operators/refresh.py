@@ -72,8 +72,10 @@ def refresh_profiles(profiles: DataFrame, replies: DataFrame, news: DataFrame, a
     unfinished = profiles.where(~F.coalesce(F.col("status") == "ok", F.lit(False)))
     sites = unfinished.select(plain_site("website").alias("site")).distinct()
     answers = latest_syntheses(replies.join(sites, plain_site(replies["website"]) == sites["site"], "left_semi"))
-    open_site = F.when(~F.coalesce(F.col("status") == "ok", F.lit(False)), plain_site("website"))
-    rows = profiles.withColumns({"site": open_site, "news_site": site_key("website")}).join(answers, "site", "left")
+    rows = profiles.withColumns({"site": plain_site("website"), "news_site": site_key("website")})
+    # Finished profiles keep their key too, or they would all meet in one task.
+    answered_open = (F.col("site") == F.col("answer_site")) & ~F.coalesce(F.col("status") == "ok", F.lit(False))
+    rows = rows.join(answers.withColumnRenamed("site", "answer_site"), answered_open, "left")
     rows = rows.join(news_keywords(news).withColumnRenamed("site", "news_site"), "news_site", "left")
     said, answered = (lambda c: F.col("answer")[c]), F.col("answer").isNotNull()
 
@@ -142,7 +144,9 @@ def reprocess_generic_addresses(profiles: DataFrame, replies: DataFrame, hits: D
     sites = profiles.where(tried).select(plain_site("website").alias("site")).distinct()
     of_tried = lambda rows: rows.join(sites, plain_site(rows["website"]) == sites["site"], "left_semi")
     answers = address_answers(of_tried(replies.where("kind IN ('structured', 'page')")), of_tried(hits), profiles)
-    rows = profiles.withColumns({"tried": tried, "site": F.when(tried, plain_site("website"))}).join(answers, "site", "left")
+    rows = profiles.withColumns({"tried": tried, "site": plain_site("website")})
+    # Other profiles keep their key too, or they would all meet in one task.
+    rows = rows.join(answers.withColumnRenamed("site", "answer_site"), F.col("tried") & (F.col("site") == F.col("answer_site")), "left")
     best, found = F.col("best"), F.col("best").isNotNull()
     overview = F.when(~is_blank(best["overview"], WS_UNICODE), best["overview"])
     new = {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, sf_dir
 from firmspark.functions.lexicon import PREFECTURES
-from firmspark.operators import accuracy, fetching, pages, quality, refresh
+from firmspark.operators import accuracy, fetching, merge, pages, quality, refresh
 from firmspark.plans import queries
 from firmspark.sources.tables import read_table
 from firmspark.streaming import alerts
@@ -224,3 +224,24 @@ def test_alerts_are_raised_once(spark, tmp_path):
     hour = read_stored(spark, hours).collect()
     assert [(h.successes, h.rate_limited, h.alert) for h in hour] == [(3, 3, True)]
     assert spark.read.parquet(raised).count() == 1
+
+
+def test_unchanged_profiles_do_not_meet_in_one_task(spark):
+    # Made-up profiles, none of which an answer could change.
+    read = lambda t: read_table(spark, sf_dir("sf0.01"), t)
+    stored = {f.name: "cast(null as {})".format(f.dataType.simpleString()) for f in read("profiles").schema}
+    stored |= {"website": "concat('https://', id, '.example')", "status": "'ok'", "hq_address_raw": "'東京都港区芝1-2-3'"}
+    profiles = spark.range(4000).selectExpr(*[f"{v} as {c}" for c, v in stored.items()])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        refreshed = refresh.refresh_profiles(profiles, read("model_replies"), read("news_items").where("false"), merge.DEFAULT_AS_OF)
+        reprocessed = refresh.reprocess_generic_addresses(profiles, read("model_replies"), read("search_hits"))
+        for rows in (refreshed, reprocessed):
+            counts = [r["count"] for r in rows.select("website", F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+            assert sum(counts) == 4000 and max(counts) < 2000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
