@@ -8,7 +8,9 @@ import inspect
 import pytest
 
 from conftest import sf_dir
+from firmspark.operators import evidence, pages, quality
 from firmspark.plans import queries
+from firmspark.sources.tables import read_table
 
 JOBS = [
     name for name, fn in inspect.getmembers(queries, inspect.isfunction)
@@ -40,3 +42,13 @@ def test_filters_reach_the_scan(spark):
     assert "PushedFilters" in plan or "DataFilters" in plan
     formatted = queries.load_hits(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(kind)" in formatted or "EqualTo(kind,search)" in formatted
+
+
+def test_addresses_are_searched_once_per_text(spark):
+    read = lambda t: read_table(spark, sf_dir(), t)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    texts = pages.page_text(read("web_pages"), keep=("crawl_rank",))
+    candidates = evidence.address_candidates(read("search_hits"), texts, read("profiles"))
+    valid = candidates.where(quality.address_valid(candidates["address"], "strict"))
+    # One search in snippets, one in pages.
+    assert plan(valid).count(evidence.NEXT_FACT) == 2
