@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.lexicon import PREFECTURES
-from ..functions.text import WS_UNICODE, is_blank, plain_site, site_key, trim_ws
+from ..functions.lexicon import PREFECTURE_AHEAD, PREFECTURES
+from ..functions.text import WS_UNICODE, add_once, is_blank, plain_site, site_key, trim_ws
 from .address_search import address_in
 from .complete import hypotheses_for, news_keywords
 from .exchange import is_object, load_page_profiles, load_structured_profiles, message_content, string_list, vget, vtype, whole_number
@@ -27,7 +27,7 @@ ANSWER_TEXTS = [
 
 def _first_prefecture(address: Column) -> Column:
     """The prefecture whose full name begins first in an address."""
-    return F.nullif(F.regexp_extract(address, "|".join(PREFECTURES), 0), F.lit(""))
+    return F.nullif(F.regexp_extract(address, f"{PREFECTURE_AHEAD}(?:{'|'.join(PREFECTURES)})", 0), F.lit(""))
 
 
 def _stated_text(answer: Column, field: str) -> Column:
@@ -112,9 +112,9 @@ def address_answers(replies: DataFrame, hits: DataFrame, profiles: DataFrame) ->
 
     def candidates(rows: DataFrame, source: str, place: int, order: tuple, address: Column, overview: Column, employees: Column) -> DataFrame:
         keys = [c.alias(f"o{i}") for i, c in enumerate((F.lit(place), *order))]
-        return rows.select(
-            plain_site("website").alias("site"), F.struct(*keys).alias("order"), F.lit(source).alias("source"),
-            trim_ws(address, WS_UNICODE).alias("address"), overview.alias("overview"), employees.alias("employees"),
+        offered = rows.select("website", F.struct(*keys).alias("order"), address.alias("said"), overview.alias("overview"), employees.alias("employees"))
+        return add_once(offered, "address", trim_ws(F.col("said"), WS_UNICODE)).select(
+            plain_site("website").alias("site"), "order", F.lit(source).alias("source"), "address", "overview", "employees"
         )
 
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("long")

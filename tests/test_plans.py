@@ -8,7 +8,7 @@ import inspect
 import pytest
 
 from conftest import sf_dir
-from firmspark.operators import evidence, pages, quality
+from firmspark.operators import address_search, evidence, pages, quality, refresh
 from firmspark.plans import queries
 from firmspark.sources.tables import read_table
 
@@ -52,3 +52,9 @@ def test_addresses_are_searched_once_per_text(spark):
     valid = candidates.where(quality.address_valid(candidates["address"], "strict"))
     # One search in snippets, one in pages.
     assert plan(valid).count(evidence.NEXT_FACT) == 2
+
+
+def test_address_answers_are_searched_once(spark):
+    read = lambda t: read_table(spark, sf_dir(), t)
+    answers = refresh.address_answers(read("model_replies"), read("search_hits"), read("profiles"))
+    assert answers._jdf.queryExecution().optimizedPlan().toString().count(address_search.FULL_ADDRESS) == 1
