@@ -9,7 +9,7 @@ import pytest
 
 from conftest import sf_dir
 from firmspark.operators import address_search, evidence, pages, quality, refresh
-from firmspark.plans import queries
+from firmspark.plans import jobs, queries
 from firmspark.sources.tables import read_table
 
 JOBS = [
@@ -58,3 +58,10 @@ def test_address_answers_are_searched_once(spark):
     read = lambda t: read_table(spark, sf_dir(), t)
     answers = refresh.address_answers(read("model_replies"), read("search_hits"), read("profiles"))
     assert answers._jdf.queryExecution().optimizedPlan().toString().count(address_search.FULL_ADDRESS) == 1
+
+
+def test_address_repair_reads_its_evidence_once(spark):
+    tables = [read_table(spark, sf_dir(), t) for t in ("profiles", "search_hits", "web_pages", "place_words")]
+    repaired = jobs.repair_addresses(*tables)
+    assert "MapInPandas" not in repaired._jdf.queryExecution().optimizedPlan().toString()
+    assert repaired.where("patched").groupBy("location_source").count().count() > 1
