@@ -65,3 +65,8 @@ def test_address_repair_reads_its_evidence_once(spark):
     repaired = jobs.repair_addresses(*tables)
     assert "MapInPandas" not in repaired._jdf.queryExecution().optimizedPlan().toString()
     assert repaired.where("patched").groupBy("location_source").count().count() > 1
+
+
+def test_address_gain_reads_its_evidence_once(spark):
+    gain = queries.address_repair_gain(spark, sf_dir())
+    assert "MapInPandas" not in gain._jdf.queryExecution().optimizedPlan().toString()
