@@ -227,21 +227,23 @@ def test_alerts_are_raised_once(spark, tmp_path):
 
 
 def test_unchanged_profiles_do_not_meet_in_one_task(spark):
-    # Made-up profiles, none of which an answer could change.
+    # Made-up profiles that no answer changes, beside stored ones that some do.
     read = lambda t: read_table(spark, sf_dir("sf0.01"), t)
     stored = {f.name: "cast(null as {})".format(f.dataType.simpleString()) for f in read("profiles").schema}
     stored |= {"website": "concat('https://', id, '.example')", "status": "'ok'", "hq_address_raw": "'東京都港区芝1-2-3'"}
     profiles = spark.range(4000).selectExpr(*[f"{v} as {c}" for c, v in stored.items()])
+    profiles = profiles.unionByName(read("profiles"))
+    replies, hits, news = read("model_replies"), read("search_hits"), read("news_items").where("false")
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {k: spark.conf.get(k) for k in settings}
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        refreshed = refresh.refresh_profiles(profiles, read("model_replies"), read("news_items").where("false"), merge.DEFAULT_AS_OF)
-        reprocessed = refresh.reprocess_generic_addresses(profiles, read("model_replies"), read("search_hits"))
+        refreshed = refresh.refresh_profiles(profiles, replies, news, merge.DEFAULT_AS_OF)
+        reprocessed = refresh.reprocess_generic_addresses(profiles, replies, hits)
         for rows in (refreshed, reprocessed):
-            counts = [r["count"] for r in rows.select("website", F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-            assert sum(counts) == 4000 and max(counts) < 2000
+            counts = Counter(r.task for r in rows.select("hq_address_raw", F.spark_partition_id().alias("task")).collect())
+            assert sum(counts.values()) > 4000 and max(counts.values()) < 2000
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
