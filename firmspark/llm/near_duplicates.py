@@ -13,10 +13,12 @@ lost.
 Documents with equal sets are one member of the join.  In a group of documents
 that share a token, each is first paired with its nearest neighbours by hashed
 id, in a large group with the next one and a representative, which links near
-copies in linear time.  The other pairs of large groups are looked at only where
-two documents are still in different components, and only those whose bitmaps
-differ in few enough bits go on.  So neither copies nor near copies are expanded
-into all pairs, and no group is held by one task.
+copies in linear time.  Members of large groups that are still in different
+components are then paired with their next ones in an order of each token's own,
+so a member that differs from its first neighbours meets others.  The other pairs
+of large groups are looked at only where two documents are in different
+components even then, and only those whose bitmaps differ in few enough bits go
+on.  So neither copies nor near copies are expanded into all pairs.
 
 Words are runs of characters other than ASCII white space, A-Z read as a-z.  A
 text of one to four words has one shingle, its whole word sequence.  Null texts
@@ -32,7 +34,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_folder
@@ -284,6 +286,44 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """The rows with the names in ``column`` replaced by their roots, if any."""
+    further = roots.select(F.col("name").alias(column), F.col("root").alias("further"))
+    return rows.join(further, column, "left").withColumn(column, F.coalesce("further", column)).select(rows.columns)
+
+
+def _split(members: DataFrame) -> DataFrame:
+    """The members of groups that lie in several components."""
+    group = Window.partitionBy("token")
+    return members.withColumns({"low": F.min("root").over(group), "high": F.max("root").over(group)}).where("low < high").drop("low", "high")
+
+
+def _close() -> Column:
+    """Whether members ``one`` and ``two`` of a group may be similar and are not
+    linked yet.  Similar sets differ in at most a fixed share of their tokens."""
+    differ = " + ".join(f"bit_count(one.bits{i} ^ two.bits{i})" for i in range(_BITMAP_LONGS))
+    return F.expr(
+        "one.root <> two.root and abs((one.size & 127) - (two.size & 127)) <= 4 and (one.size | two.size) >= 128"
+        f" and {100 + PERCENT} * ({differ}) <= {100 - PERCENT} * (one.n + two.n)"
+    )
+
+
+def _next_pairs(members: DataFrame) -> DataFrame:
+    """Members paired with the next ones of other components, in an order of each
+    token's own: a few pairs per member."""
+    one = F.struct(*members.columns)
+    order = Window.partitionBy("token").orderBy(F.xxhash64("a", "token"))
+    ends = members.select(one.alias("one"), F.array(*[F.lead(one, k).over(order) for k in (1, 2)]).alias("next"))
+    ends = ends.select("one", F.explode("next").alias("two"))
+    return ends.where(_close()).select(F.least("one.a", "two.a").alias("a"), F.greatest("one.a", "two.a").alias("b"))
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of members that may still link components."""
+    one, two = members.alias("one"), members.alias("two")
+    return one.join(two, F.expr("one.token = two.token and one.a < two.a") & _close()).select(F.col("one.a").alias("a"), F.col("two.a").alias("b"))
+
+
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest ``doc_id`` that links reach from it, itself included."""
@@ -303,31 +343,27 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     packed.repartition("part").mapInArrow(_neighbours, "token long, a long, b long, size long").write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        passed = _tested(pairs.select("a", "b").distinct(), filters, _passes).checkpoint()
+    def links(passed: DataFrame) -> DataFrame:
         sets = texts.mapInArrow(_whole_sets(_name_bits(passed)), "name long, data binary").groupBy("name").agg(F.first("data").alias("data"))
         return _tested(passed, sets, _similar).checkpoint()
 
-    linked = links(found.where("token is null"))
-    roots = components(linked)
+    near = found.where("token is null").select("a", "b").distinct()
+    roots = components(links(_tested(near, filters, _passes).checkpoint()))
     # Longer groups: only members that neighbours left in different components.
-    members = found.where("token is not null").join(roots.withColumnRenamed("name", "a"), "a", "left").select("token", "a", "size", F.coalesce("root", "a").alias("root"))
-    split = members.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
+    members = _split(_follow(found.where("token is not null").select("token", "a", "size", F.col("a").alias("root")), "root", roots))
     bitmaps = described.where("filters is not null").groupBy(F.col("name").alias("a")).agg(F.first("n").alias("n"), F.first("bitmap").alias("bitmap"))
     bits = [F.col("bitmap")[i].alias(f"bits{i}") for i in range(_BITMAP_LONGS)]
-    members = members.join(split, "token").join(bitmaps, "a").select("token", "a", "size", "root", "n", *bits).checkpoint()
-    if members.limit(1).count():
-        one, two = members.alias("one"), members.alias("two")
-        apart: Column = F.expr("one.token = two.token and one.a < two.a and one.root <> two.root and abs((one.size & 127) - (two.size & 127)) <= 4 and (one.size | two.size) >= 128")
-        # Similar sets differ in at most this share of their tokens.
-        differ = " + ".join(f"bit_count(one.bits{i} ^ two.bits{i})" for i in range(_BITMAP_LONGS))
-        close = F.expr(f"{100 + PERCENT} * ({differ}) <= {100 - PERCENT} * (one.n + two.n)")
-        more = links(one.join(two, apart & close).select(F.col("one.a").alias("a"), F.col("two.a").alias("b")))
-        if more.limit(1).count():
-            roots = components(linked.union(more))
+    members = members.join(bitmaps, "a").select("token", "a", "size", "root", "n", *bits).checkpoint()
+    for pairs in (_next_pairs, _all_pairs):
+        close = pairs(members).distinct().checkpoint()
+        if close.limit(1).count():
+            # These links join components, so only their roots are looked at.
+            merged = components(_follow(_follow(links(close), "a", roots), "b", roots))
+            members = _split(_follow(members, "root", merged)).checkpoint()
+            roots = _follow(roots, "root", merged).union(merged.join(roots, "name", "left_anti")).checkpoint()
 
     ids = described.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("least"))
-    ids = ids.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
+    ids = _follow(ids.withColumn("root", F.col("name")), "root", roots)
     least = ids.groupBy("root").agg(F.min("least").alias("component_id"))
     named = ids.join(least, "root").select("name", "component_id")
     result = described.select("doc_id", "n", "name").join(named, "name", "left")

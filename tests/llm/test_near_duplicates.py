@@ -58,6 +58,27 @@ def test_made_up_near_copies(spark):
     check(spark, rows)
 
 
+def test_large_group_is_linked_by_few_pairs(spark, monkeypatch):
+    r = random.Random(11)
+    # Made-up near copies of one text, of which about half of all pairs are similar.
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(700):
+        text = list(base)
+        for at in r.sample(range(150), r.randrange(1, 6)):
+            text[at] = f"x{r.randrange(10**6)}"
+        rows.append((i, " ".join(text)))
+    compared, tested = [], nd._tested
+
+    def counted(pairs, payload, test):
+        compared.append(pairs.count())
+        return tested(pairs, payload, test)
+
+    monkeypatch.setattr(nd, "_tested", counted)
+    check(spark, rows)
+    assert sum(compared) < 12 * len(rows), compared
+
+
 def test_stored_documents(spark):
     check(spark, [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet").collect()])
 
