@@ -272,9 +272,10 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest ``name`` that each linked name reaches, as ``root``.
 
     Every round takes the smallest root among neighbours, then follows roots of
-    roots, so paths shrink by a factor each round."""
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    roots = both.groupBy(F.col("a").alias("name")).agg(F.least(F.min("b"), F.min("a")).alias("root")).checkpoint()
+    roots, so paths shrink by a factor each round.  The links are computed and
+    written once, then only the roots of each round."""
+    both = links.select(F.inline(F.expr("array(struct(a, b), struct(b as a, a as b))"))).distinct().checkpoint()
+    roots = both.groupBy(F.col("a").alias("name")).agg(F.least(F.min("b"), F.min("a")).alias("root"))
     while True:
         near = both.join(roots.select(F.col("name").alias("b"), "root"), "b").groupBy(F.col("a").alias("name")).agg(F.min("root").alias("near"))
         step = roots.join(near, "name").select("name", F.least("root", "near").alias("next"), "root")
@@ -345,7 +346,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
 
     def links(passed: DataFrame) -> DataFrame:
         sets = texts.mapInArrow(_whole_sets(_name_bits(passed)), "name long, data binary").groupBy("name").agg(F.first("data").alias("data"))
-        return _tested(passed, sets, _similar).checkpoint()
+        return _tested(passed, sets, _similar)
 
     near = found.where("token is null").select("a", "b").distinct()
     roots = components(links(_tested(near, filters, _passes).checkpoint()))

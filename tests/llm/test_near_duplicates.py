@@ -1,8 +1,10 @@
+import os
 import random
 import re
 
 from conftest import sf_dir
 from firmspark.llm import near_duplicates as nd
+from firmspark.session import run_folder
 
 
 def brute(rows):
@@ -85,3 +87,11 @@ def test_stored_documents(spark):
 
 def test_empty_table(spark):
     assert nd.link_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_components_write_links_and_roots_once(spark):
+    spark.sparkContext.setCheckpointDir(run_folder(spark, "components"))
+    roots = nd.components(spark.createDataFrame([(1, 2), (2, 1), (5, 4)], "a long, b long"))
+    # One round is enough here: the links, and its roots.
+    assert len(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:"))) == 2
+    assert {tuple(r) for r in roots.collect()} == {(1, 1), (2, 1), (4, 4), (5, 4)}
