confirm_facts: bring each text to its compatibility form only once

Symptom: confirm_facts took 1480 CPU seconds per GB of input (0.06 GB, six cores).
Evidence: the plan held six Python steps for three texts. Spark tested text and pattern for NULL before the join, and so normalised every snippet, page and address twice; addresses were also split twice to drop the missing ones.
Fix: the match counts as false where it is NULL, so nothing is tested in advance, and the address value is a column that the filter reads.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1273 -> 795 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 323 -> 323 MB; at 6 GB of input CPU 5686 -> 3155 s, shuffle 7.48 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 134 -> 84 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1263 -> 764 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 323 -> 323 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ..functions.text import WS_UNICODE, plain_site
+from ..functions.text import WS_UNICODE, add_once, plain_site
 from .pages import whole_text
 from .quality import split_addresses
 
@@ -43,7 +43,7 @@ def stated_facts(profiles: DataFrame) -> DataFrame:
     An address must not go on with a digit or a hyphen and a digit; a headcount
     stands right before 名 or 人 and is not the end of a longer number.
     """
-    place = split_addresses(profiles).select("website", F.concat("prefecture", F.nullif("rest", F.lit(""))).alias("value"))
+    place = add_once(split_addresses(profiles), "value", F.concat("prefecture", F.nullif("rest", F.lit(""))))
     addresses = place.where("value IS NOT NULL").select(
         "website", F.lit("hq_address_raw").alias("field"), "value",
         F.concat(_quoted(_plain(F.col("value"))), F.lit("(?!-?[0-9])")).alias("pattern"),
@@ -68,7 +68,10 @@ def confirm_facts(profiles: DataFrame, hits: DataFrame, pages: DataFrame) -> Dat
     evidence = snippets.select("site", F.lit("snippet").alias("kind"), _plain(F.col("snippet")).alias("text")).unionByName(
         whole_text(pages).select(plain_site("website").alias("site"), F.lit("page").alias("kind"), _plain(F.col("text")).alias("text"))
     )
-    confirming = facts.join(evidence, "site").where(F.regexp_like("text", F.col("pattern")))
+    # A plain condition would make Spark test text and pattern for NULL first,
+    # which works each of them out a second time, in Python.
+    states = F.coalesce(F.regexp_like("text", F.col("pattern")), F.lit(False))
+    confirming = facts.join(evidence, "site").where(states)
     counts = confirming.groupBy("website", "field").agg(
         F.count_if(F.col("kind") == "snippet").alias("snippets"), F.count_if(F.col("kind") == "page").alias("pages")
     )

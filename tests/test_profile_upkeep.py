@@ -77,6 +77,23 @@ def test_longer_numbers_confirm_nothing(spark):
     assert [(r.facts, r.confirmed_pct, r.met) for r in accuracy.fact_accuracy(got).collect()] == [(1, 100.0, True)] * 2
 
 
+def test_texts_are_composed_once_and_missing_ones_confirm_nothing(spark):
+    # Made-up companies: one stored twice, one without a site, one without texts.
+    profiles = spark.createDataFrame(
+        [("https://a.jp", "東京都港区芝1-1", 12), ("https://a.jp", "東京都港区芝1-1", 12), (None, "東京都港区芝1-1", 12), ("b.jp", None, 0), ("c.jp", "", 7)],
+        "website string, hq_address_raw string, employee_count long",
+    )
+    hits = spark.createDataFrame([("a.jp", "東京都港区芝1-1"), ("a.jp", None), (None, "12名"), ("c.jp", "")], "website string, snippet string")
+    html = spark.createDataFrame([(1, "a.jp", "success", "<p>12名"), (2, "a.jp", "success", None)], "page_id long, website string, status string, html string")
+    got = accuracy.confirm_facts(profiles, hits, html)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 3  # stored addresses, snippets and pages
+    assert sorted((r.website or "", r.field, r.snippets, r.pages) for r in got.collect()) == [
+        ("", "employee_count", 0, 0), ("", "hq_address_raw", 0, 0), ("c.jp", "employee_count", 0, 0),
+        *[("https://a.jp", "employee_count", 0, 2)] * 2, *[("https://a.jp", "hq_address_raw", 2, 0)] * 2,
+    ]
+
+
 @pytest.mark.parametrize("per_domain,overall", [(1, 100), (3, 7), (2, 10_000)])
 def test_fetches_keep_their_limits_in_the_shortest_time(spark, per_domain, overall):
     sites = [f"https://www.s{i % 40}.co.jp/{i}" for i in range(400)] + [f"http://big.example.com/{i}" for i in range(300)]
