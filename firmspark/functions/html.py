confirm_facts: read pages with less work per tag

Symptom: confirm_facts took 752 Python CPU seconds per GB of input (0.06 GB), more than twice its JVM time.
Evidence: a profile of the page reader showed most of its time in bookkeeping for each tag: the next tag was searched twice, open paragraphs looked for where none is open, and lists of open blocks checked for inline tags too.
Fix: the reader does each of these only where it can matter, and marks ignored text once at the end of a page.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1273 -> 795 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 323 -> 323 MB; at 6 GB of input CPU 5686 -> 3155 s, shuffle 7.48 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 134 -> 84 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1263 -> 764 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 323 -> 323 MB.

@@ -103,25 +103,32 @@ class _Builder:
         self.walls: list[int] = []
 
     def piece(self, piece: str | int) -> None:
-        top = self.open[-1] if self.open else -1
         self.page.pieces.append(piece)
-        self.page.ignored.append(top >= 0 and self.page.elements[top].ignored)
-        self.page.holder.append(top)
+        self.page.holder.append(self.open[-1] if self.open else -1)
 
     def close_to(self, depth: int) -> None:
         while len(self.open) > depth:
             element = self.page.elements[self.open[-1]]
-            if element.tag in _BLOCKS:
+            tag = element.tag
+            if tag in _BLOCKS:
                 self.piece(EDGE)
             element.end = len(self.page.pieces)
             self.open.pop()
-            self.depths[element.tag].pop()
-            for stops in (self.scopes, self.blocks, self.walls):
-                if stops and stops[-1] == len(self.open):
-                    stops.pop()
+            self.depths[tag].pop()
+            if tag in _BLOCKS:
+                self.blocks.pop()
+                if tag in _SCOPES:
+                    self.scopes.pop()
+                if tag not in _PASSED_BY_ITEMS:
+                    self.walls.pop()
 
     def _last(self, *tags: str) -> int:
-        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=-1)
+        last = -1
+        for tag in tags:
+            depths = self.depths[tag]
+            if depths and depths[-1] > last:
+                last = depths[-1]
+        return last
 
     def _close_in_scope(self, *tags: str, scope: int | None = None) -> None:
         depth = self._last(*tags)
@@ -134,7 +141,8 @@ class _Builder:
                 last = self.page.elements[self.open[self.walls[-1]]].tag
                 if last == tag == "li" or (tag != "li" and last in ("dd", "dt")):
                     self.close_to(self.walls[-1])
-            self._close_in_scope("p", scope=max(self.scopes[-1] if self.scopes else -1, self._last("button")))
+            if self.depths["p"]:
+                self._close_in_scope("p", scope=max(self.scopes[-1] if self.scopes else -1, self._last("button")))
             if tag in HEADINGS and self.open and self.page.elements[self.open[-1]].tag in HEADINGS:
                 self.close_to(len(self.open) - 1)
         elif tag in _CELLS or tag in ("tr", "tbody", "thead", "tfoot"):
@@ -185,7 +193,6 @@ def read_page(html: str, ignore: Collection[str] = CHROME_TAGS) -> Page:
     builder = _Builder(ignore)
     at, size = 0, len(html)
     while at < size:
-        opened = html.find("<", at + (html[at] == "<"))
         tag = _TAG.match(html, at) if html[at] == "<" else None
         if tag:
             at, name = tag.end(), tag[2].lower()
@@ -206,11 +213,14 @@ def read_page(html: str, ignore: Collection[str] = CHROME_TAGS) -> Page:
                 break
             at = stop + (3 if comment else 1)
         else:
+            opened = html.find("<", at + (html[at] == "<"))
             stop = opened if opened >= 0 else size
             builder.piece(unescape(html[at:stop]))
             at = stop
     builder.close_to(0)
-    return builder.page
+    page = builder.page
+    page.ignored = [holder >= 0 and page.elements[holder].ignored for holder in page.holder]
+    return page
 
 
 @dataclass(slots=True)

@@ -32,6 +32,18 @@ def test_reader_drops_chrome_and_keeps_blocks():
     assert list(around_keywords(page, ["所在地"])) == [(0, "所在地")]
 
 
+def test_reader_knows_what_holds_each_piece_of_broken_markup():
+    # Made-up markup: a list item and a cell left open, chrome inside chrome, text before and after all elements.
+    page = read_page("a<ul><li>b<li><nav>c<aside>d</nav>e</ul><table><tr><td><p>f<td>g</table>h<button><p>i</button>j")
+    texts = [(p, page.elements[h].tag if h >= 0 else None, skip) for p, h, skip in zip(page.pieces, page.holder, page.ignored, strict=True) if isinstance(p, str)]
+    assert texts == [
+        ("a", None, False), ("b", "li", False), ("c", "nav", True), ("d", "aside", True), ("e", "li", False),
+        ("f", "p", False), ("g", "td", False), ("h", None, False), ("i", "p", False), ("j", None, False),
+    ]
+    assert [page.text(e.begin, e.end) for e in page.elements if e.tag in ("li", "td", "button")] == ["b", "e", "f", "g", "i"]
+    assert read_page("").ignored == []
+
+
 @pytest.mark.parametrize("part", ["<p>x", "<div>", "<li>a", "<a b ", "<a b='", "<!--", "<![CDATA[", "</a ", "<table><td>", "<b>x", "<"])
 def test_unclosed_tags_are_read_in_linear_time(part):
     started = time.process_time()
