@@ -91,3 +91,21 @@ def test_requests_repeated_very_often_keep_their_number(spark):
     profiles = spark.createDataFrame([("https://c.example", "c", "ok")], "website string, name string, status string")
     found = selection.lookup_companies(profiles, requests).groupBy("value", "found").count().collect()
     assert {(r["value"], r["found"]): r["count"] for r in found} == {(v, v == "c"): n for v, n in counts.items()}
+
+
+def test_sites_and_names_are_looked_up_in_one_join(spark):
+    # Made-up profiles and requests: a name that is another company's site, missing values and an unknown kind of request.
+    profiles = spark.createDataFrame(
+        [("a.example", "A", "ok"), ("b.example", "a.example", None), ("c.example", None, "ok"), (None, "A", "ok")], "website string, name string, status string"
+    )
+    requests = spark.createDataFrame(
+        [("website", "a.example"), ("name", "a.example"), ("name", "A"), ("name", "A"), ("name", None), ("website", None), ("website", "A"), ("phone", "A"), (None, "A")],
+        "by string, value string",
+    )
+    found = selection.lookup_companies(profiles, requests)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("website", "a.example", True, "a.example", "A", "ok"), ("name", "a.example", True, "b.example", "a.example", None),
+        *[("name", "A", True, "a.example", "A", "ok"), ("name", "A", False, None, "A", "ok")] * 2,
+        ("name", None, False, None, None, None), ("website", None, False, None, None, None), ("website", "A", False, None, None, None),
+    ], key=str)
