confirm_facts: work out the site of each search hit once

Symptom: confirm_facts took 1037 CPU seconds per GB of input (0.06 GB), with most JVM time in the scan of search hits.
Evidence: the plan worked out the plain form of each hit's website twice, first in a filter for missing sites and again for the join key; each time costs several regular expressions.
Fix: the site is a column that the filter reads, and hits without a snippet are dropped before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1273 -> 795 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 323 -> 323 MB; at 6 GB of input CPU 5686 -> 3155 s, shuffle 7.48 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 134 -> 84 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1263 -> 764 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 323 -> 323 MB.

@@ -64,7 +64,7 @@ def confirm_facts(profiles: DataFrame, hits: DataFrame, pages: DataFrame) -> Dat
     company that was searched very often is small by then.
     """
     facts = stated_facts(profiles).withColumn("site", plain_site("website"))
-    snippets = hits.select(plain_site("website").alias("site"), "snippet").where("snippet != ''").distinct()
+    snippets = add_once(hits.where("snippet != ''"), "site", plain_site("website")).select("site", "snippet").distinct()
     evidence = snippets.select("site", F.lit("snippet").alias("kind"), _plain(F.col("snippet")).alias("text")).unionByName(
         whole_text(pages).select(plain_site("website").alias("site"), F.lit("page").alias("kind"), _plain(F.col("text")).alias("text"))
     )

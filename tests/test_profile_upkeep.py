@@ -88,6 +88,9 @@ def test_texts_are_composed_once_and_missing_ones_confirm_nothing(spark):
     got = accuracy.confirm_facts(profiles, hits, html)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 3  # stored addresses, snippets and pages
+    # Hits are filtered without working out their site, which is done once after it.
+    filters = [line for line in plan.splitlines() if "Filter" in line and "snippet" in line]
+    assert filters and not any("https" in line for line in filters)
     assert sorted((r.website or "", r.field, r.snippets, r.pages) for r in got.collect()) == [
         ("", "employee_count", 0, 0), ("", "hq_address_raw", 0, 0), ("c.jp", "employee_count", 0, 0),
         *[("https://a.jp", "employee_count", 0, 2)] * 2, *[("https://a.jp", "hq_address_raw", 2, 0)] * 2,
